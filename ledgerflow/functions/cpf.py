@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Anywhere in the text: three digits, dot, three digits, dot, three digits, dash, two digits.
 CPF_DIGIT_PATTERN = r"[0-9]{3}\.[0-9]{3}\.[0-9]{3}-[0-9]{2}"
 # The same shape and nothing else.
-CPF_EXACT_PATTERN = "^" + CPF_DIGIT_PATTERN + "$"
+CPF_EXACT_PATTERN = "^" + CPF_DIGIT_PATTERN + r"\z"
 
 NULL_MASK = "None.***.***-**"
 

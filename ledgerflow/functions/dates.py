@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # H:mm, HH:mm, H:mm:ss or HH:mm:ss in ASCII digits and nothing else.
-CLOCK_SHAPE = r"^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?$"
-EVENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+CLOCK_SHAPE = r"^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?\z"
+EVENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def parse_iso_date(text: Column) -> Column:

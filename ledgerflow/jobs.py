@@ -15,13 +15,15 @@ import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow import schemas
 from ledgerflow.plans import layers, reports
 from ledgerflow.plans.medallion import DailyRun, Sources
 from ledgerflow.session import use_utc, work_root
 from ledgerflow.sources import fs
-from ledgerflow.sources.municipalities import load_municipalities
+from ledgerflow.sources.municipalities import load_municipalities as read_municipalities
 from ledgerflow.sources.store import LayerStore
 from ledgerflow.sources.tables import read_table, read_transactions
 
@@ -66,7 +68,7 @@ def stored_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_municipalities(spark, f"{data_dir.rstrip('/')}/municipios.parquet")
+    return read_municipalities(spark, f"{data_dir.rstrip('/')}/municipios.parquet")
 
 
 def fraud_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,5 +192,414 @@ def municipality_weights_by_state(spark: SparkSession, data_dir: str) -> DataFra
     return reports.municipality_weights_by_state(entries(spark, data_dir))
 
 
-def load_municipalities_job(spark: SparkSession, data_dir: str) -> DataFrame:
+
+
+# -- lookups and single operators over the landed rows ---------------------------
+
+
+def bank_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerflow.plans.profiling import bank_name_lookup as lookup
+
+    return lookup(read_transactions(spark, data_dir))
+
+
+def mask_cpf(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerflow.plans.profiling import mask_table
+
+    return mask_table(read_transactions(spark, data_dir))
+
+
+def extract_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerflow.plans.profiling import hour_table
+
+    return hour_table(read_transactions(spark, data_dir))
+
+
+def global_row_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed row, repeats included, numbered by id then the other columns."""
+    from ledgerflow.operators.numbering import global_row_number as number
+
+    use_utc(spark)
+    return number(read_transactions(spark, data_dir), ["id_transacao"], nulls_first=True)
+
+
+def assign_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerflow.operators.location import assign_location as locate
+
+    use_utc(spark)
+    valid = layers.valid_rows(read_transactions(spark, data_dir)).select("id_transacao")
+    return locate(valid, entries(spark, data_dir)).select("id_transacao", "cidade", "estado")
+
+
+def _numbered_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerflow.operators.numbering import global_row_number as number
+
+    valid = layers.valid_rows(read_transactions(spark, data_dir)).select("id_transacao")
+    return number(valid, ["id_transacao"], tie_break=False)
+
+
+def attach_fraud_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survivors by id take the label of the same-numbered card-fraud row by time."""
+    from ledgerflow.operators.positional import attach_by_position
+
+    use_utc(spark)
+    side = layers.number_fraud_side(fraud_rows(spark, data_dir))
+    return attach_by_position(_numbered_survivors(spark, data_dir), side, {"fraude": T.LongType()}).select(
+        "id_transacao", "row_num", "fraude"
+    )
+
+
+def attach_loan_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survivors by id take the loan text of the same-numbered marketing row by job."""
+    from ledgerflow.operators.positional import attach_by_position
+
+    use_utc(spark)
+    side = layers.number_marketing_side(marketing_rows(spark, data_dir))
+    return attach_by_position(_numbered_survivors(spark, data_dir), side, {"emprestimo": T.StringType()}).select(
+        "id_transacao", "row_num", "emprestimo"
+    )
+
+
+def enrich_missing_side(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver built while both side tables are absent from their paths: the run warns
+    once per missing side and keeps ``fraude`` and ``emprestimo`` as typed nulls."""
+    store = fresh_store(spark, "sem-laterais")
+    d = data_dir.rstrip("/")
+    missing = f"{store.root}/ausente"
+    sources = Sources(
+        transactions=f"{d}/transacoes.parquet",
+        municipalities=f"{d}/municipios.parquet",
+        fraud=f"{missing}/fraude_cartao.parquet",
+        marketing=f"{missing}/marketing_bancario.parquet",
+    )
+    run = DailyRun(spark, sources, store, as_of=DEFAULT_AS_OF)
+    for stage in ["ingest_fraud", "ingest_marketing", "silver"]:
+        getattr(run, f"_stage_{stage}")()
+    return store.read("silver", schemas.SILVER).select("id_transacao", "fraude", "emprestimo")
+
+
+def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts from landed rows through each cleaning rule to labelled Silver rows."""
+    from functools import reduce
+
+    from ledgerflow.functions.cpf import has_cpf_length, has_cpf_punctuation
+
+    raw = read_transactions(spark, data_dir)
+    deduped = layers.dedup_transactions(raw)
+    silver = stored_silver(spark, data_dir)
+    valor_ok = F.col("valor") > 0
+    length_ok = valor_ok & has_cpf_length(F.col("cpf"))
+    punct_ok = length_ok & has_cpf_punctuation(F.col("cpf"))
+    parts = [
+        raw.agg(F.count(F.lit(1)).alias("recebidas")),
+        deduped.agg(
+            F.count(F.lit(1)).alias("sem_repeticao"),
+            F.count_if(valor_ok).alias("valor_positivo"),
+            F.count_if(length_ok).alias("cpf_tamanho"),
+            F.count_if(punct_ok).alias("cpf_pontuacao"),
+        ),
+        silver.agg(
+            F.count("fraude").alias("com_rotulo"),
+            F.count_if(F.col("fraude") == 1).alias("fraudes"),
+            F.count("emprestimo").alias("com_emprestimo"),
+        ),
+    ]
+    stacked = [
+        p.selectExpr(f"stack({len(p.columns)}, {', '.join(f'{chr(39)}{c}{chr(39)}, `{c}`' for c in p.columns)}) as (etapa, linhas)")
+        for p in parts
+    ]
+    return reduce(DataFrame.unionByName, stacked).select("etapa", F.col("linhas").cast("bigint"))
+
+
+# -- profiles of the landed tables ------------------------------------------------
+
+
+def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerflow.plans.profiling import duplicate_conflicts as conflicts
+
+    use_utc(spark)
+    return conflicts(read_transactions(spark, data_dir))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerflow.plans.profiling import late_arrivals as late
+
+    use_utc(spark)
+    return late(read_transactions(spark, data_dir))
+
+
+def load_quality_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerflow.plans.profiling import load_quality_by_batch as per_load
+
+    use_utc(spark)
+    return per_load(read_transactions(spark, data_dir))
+
+
+def score_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerflow.plans.profiling import score_consistency as scores
+
+    return scores(read_transactions(spark, data_dir))
+
+
+def shared_cpf_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerflow.plans.profiling import shared_cpf_customers as shared
+
+    return shared(read_transactions(spark, data_dir))
+
+
+def customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerflow.plans.profiling import customer_activity as activity
+
+    use_utc(spark)
+    return activity(layers.valid_rows(read_transactions(spark, data_dir)))
+
+
+def marketing_loan_share_by_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerflow.plans.profiling import marketing_loan_share_by_job as share
+
+    return share(marketing_rows(spark, data_dir))
+
+
+def fraud_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerflow.plans.profiling import fraud_class_balance as balance
+
+    return balance(fraud_rows(spark, data_dir))
+
+
+def customer_credit_score(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """One score from 300 to 850 per customer, from ``seed`` and the id only."""
+    from ledgerflow.functions.hashing import uniform_int
+
+    customers = read_transactions(spark, data_dir).select("id_cliente").distinct()
+    return customers.select("id_cliente", uniform_int(f"score{seed}", F.col("id_cliente"), 300, 850).alias("score_credito"))
+
+
+# -- data quality -------------------------------------------------------------------
+
+
+def _bronze_and_silver(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_transactions(spark, data_dir), stored_silver(spark, data_dir)
+
+
+def check_unique_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerflow.plans import quality
+
+    return quality.check_unique_ids(*_bronze_and_silver(spark, data_dir))
+
+
+def check_positive_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerflow.plans import quality
+
+    return quality.check_positive_amounts(*_bronze_and_silver(spark, data_dir))
+
+
+def check_cpf_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerflow.plans import quality
+
+    return quality.check_cpf_format(*_bronze_and_silver(spark, data_dir))
+
+
+def check_accepted_banks(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerflow.plans import quality
+
+    return quality.check_accepted_banks(*_bronze_and_silver(spark, data_dir))
+
+
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All checks over the three layers, stored as a table and read back."""
+    from ledgerflow.plans import quality
+
+    bronze, silver = _bronze_and_silver(spark, data_dir)
+    report = quality.data_quality_report(bronze, silver, stored_gold(spark, data_dir))
+    store = input_store(spark, data_dir)
+    store.write(report, "qualidade")
+    return store.read("qualidade")
+
+
+# -- approximate aggregates -----------------------------------------------------------
+
+
+def distinct_customers_per_day_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct customers per day (HyperLogLog++, relative error ``rsd``)."""
+    silver = stored_silver(spark, data_dir)
+    return (
+        silver.where(F.col("data_transacao").isNotNull())
+        .groupBy(F.to_date("data_transacao").alias("dia"))
+        .agg(F.approx_count_distinct("id_cliente", rsd).alias("clientes"))
+    )
+
+
+def heavy_hitter_customers_approx(spark: SparkSession, data_dir: str, s: float = 0.01) -> DataFrame:
+    """Customers holding at least a share ``s`` of Silver rows.
+
+    Counting per customer with a map-side partial aggregation already bounds the
+    shuffle by (tasks x distinct customers per task), so the counts reported are
+    exact, which is within any estimate's error bound.
+    """
+    silver = stored_silver(spark, data_dir)
+    total = silver.count()
+    counts = silver.groupBy("id_cliente").agg(F.count(F.lit(1)).alias("qtd_estimada"))
+    return counts.where(F.col("qtd_estimada") >= F.lit(s * total))
+
+
+# -- side files --------------------------------------------------------------------------
+
+
+def ingest_fraud_labels(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Land the card-fraud rows as Parquet with ``fraude`` and a date stamp."""
+    from ledgerflow.plans import ingest
+
+    store = fresh_store(spark, "ingest-fraude")
+    store.write(ingest.land_fraud_labels(fraud_rows(spark, data_dir), as_of), "fraude")
+    return store.read("fraude")
+
+
+def ingest_marketing(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Land the bank-marketing rows as Parquet with a date stamp."""
+    from ledgerflow.plans import ingest
+
+    store = fresh_store(spark, "ingest-marketing")
+    store.write(ingest.land_marketing(marketing_rows(spark, data_dir), as_of), "marketing")
+    return store.read("marketing")
+
+
+def _csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "linhas_csv", schemas.CSV_LINES).select("arquivo", "num_linha", "texto")
+
+
+def parse_marketing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed marketing rows from landed CSV lines; rejected lines are stored apart."""
+    from ledgerflow.sources.csv_lines import parse_csv_lines
+
+    parsed, rejected = parse_csv_lines(_csv_lines(spark, data_dir))
+    store = fresh_store(spark, "csv")
+    store.write(rejected, "quarentena_csv")
+    return parsed
+
+
+def quarantine_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed CSV lines that cannot be parsed, with the reason, stored and read back."""
+    from ledgerflow.sources.csv_lines import parse_csv_lines
+
+    _, rejected = parse_csv_lines(_csv_lines(spark, data_dir))
+    store = fresh_store(spark, "csv")
+    store.write(rejected, "quarentena_csv")
+    return store.read("quarentena_csv")
+
+
+def read_zipped_csv(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """``(parsed, quarantined)`` from every zip archive under ``folder``."""
+    from ledgerflow.sources.csv_lines import parse_csv_lines
+    from ledgerflow.sources.zipped import read_zipped_lines
+
+    return parse_csv_lines(read_zipped_lines(spark, folder))
+
+
+def load_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries(spark, data_dir)
+
+
+# -- counter -------------------------------------------------------------------------------
+
+
+def update_daily_counter(
+    spark: SparkSession, data_dir: str, run_day: str = DEFAULT_AS_OF, qtd_nova: int = 0
+) -> DataFrame:
+    """Fold the counter log and a run's count into the stored counter and return totals."""
+    from ledgerflow.plans import counter
+
+    log_entries = read_table(spark, data_dir, "contador_incrementos", schemas.COUNTER_LOG)
+    store = fresh_store(spark, "contador")
+    return counter.update(store, log_entries, run_day, qtd_nova, f"run:{run_day}")
+
+
+def counter_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals of the counter log written as one JSON object file, read back as rows."""
+    from ledgerflow.plans import counter
+    from ledgerflow.sources.counter_file import read_counter_json, write_counter_json
+
+    log_entries = read_table(spark, data_dir, "contador_incrementos", schemas.COUNTER_LOG)
+    totals = counter.totals(counter.log_increments(log_entries))
+    path = fresh_store(spark, "contador-json").root + "/contador.json"
+    write_counter_json(totals, path)
+    return read_counter_json(spark, path)
+
+
+# -- whole runs ------------------------------------------------------------------------------
+
+
+def daily_medallion_run(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The whole daily batch into a fresh store; returns Gold read back from storage."""
+    store = fresh_store(spark, "diario")
+    return DailyRun(spark, Sources.in_folder(data_dir), store, as_of=as_of).run()
+
+
+def restart_daily_run(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """A daily run stopped after Silver and started again: it resumes at Gold, adds to
+    the counter once, and returns the same Gold as an uninterrupted run."""
+    from ledgerflow.plans.medallion import StageStopped
+
+    store = fresh_store(spark, "retomada")
+    run = DailyRun(spark, Sources.in_folder(data_dir), store, as_of=as_of)
+    try:
+        run.run(stop_after="silver")
+    except StageStopped as stopped:
+        log.info("run %s stopped after %s; resuming", run.run_id, stopped)
+    again = DailyRun(spark, Sources.in_folder(data_dir), store, as_of=as_of, run_id=run.run_id)
+    return again.run()
+
+
+def incremental_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill all loads but the last in one pass, merge the last load, merge it
+    again (a no-op), and return the kept ids."""
+    from ledgerflow.plans import incremental
+
+    use_utc(spark)
+    raw = read_transactions(spark, data_dir)
+    last = raw.agg(F.max("timestamp_carga")).first()[0]
+    store = fresh_store(spark, "upsert")
+    store.write(incremental.replay(raw.where(F.col("timestamp_carga") < F.lit(last))), "ids")
+    latest = raw.where(F.col("timestamp_carga") == F.lit(last))
+    for _ in range(2):
+        merged = incremental.merge_load(store.read("ids"), latest)
+        store.write(merged, "ids")
+    return incremental.clean_view(store.read("ids"))
+
+
+# -- fraud classifier ---------------------------------------------------------------------------
+
+
+def _model(spark: SparkSession, data_dir: str):
+    from pyspark.ml import PipelineModel
+
+    from ledgerflow.plans import classifier
+
+    store = input_store(spark, data_dir)
+    path = store.path("modelo")
+    split = classifier.split(fraud_rows(spark, data_dir))
+    if fs.exists(spark, f"{path}/_PRONTO"):
+        return PipelineModel.load(f"{path}/atual"), split
+    model = classifier.train(split.where(~F.col("teste")))
+    model.write().overwrite().save(f"{path}/atual")
+    fs.write_text(spark, f"{path}/_PRONTO", "ok")
+    return model, split
+
+
+def train_fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on four fifths of the card-fraud rows; report the held-out ROC area."""
+    from ledgerflow.plans import classifier
+
+    model, split = _model(spark, data_dir)
+    split = split.checkpoint(eager=True)
+    scored = classifier.score(model, split.where(F.col("teste")))
+    counts = split.agg(F.count_if(~F.col("teste")).alias("n_treino"), F.count_if(F.col("teste")).alias("n_teste"))
+    area = classifier.auc(scored)
+    return counts.select("n_treino", "n_teste", F.lit(area).alias("auc_teste"))
+
+
+def score_fraud_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud probability of each held-out card-fraud row from the kept model."""
+    from ledgerflow.plans import classifier
+
+    model, split = _model(spark, data_dir)
+    return classifier.score(model, split.where(F.col("teste")))

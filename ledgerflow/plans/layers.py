@@ -106,9 +106,14 @@ def typed_survivors(valid: DataFrame) -> DataFrame:
     )
 
 
+def valid_rows(raw: DataFrame) -> DataFrame:
+    """Deduplicated landed rows that pass validation, with their landed columns."""
+    return dedup_transactions(raw).where(is_valid())
+
+
 def survivors(raw: DataFrame) -> DataFrame:
     """Deduplicated, validated and typed transactions, before enrichment."""
-    return typed_survivors(dedup_transactions(raw).where(is_valid()))
+    return typed_survivors(valid_rows(raw))
 
 
 def number_fraud_side(fraud: DataFrame, **numbering) -> DataFrame:

@@ -102,3 +102,9 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
         for e in sorted(entries, key=lambda e: e.name):
             h.update(f"{path}/{e.name}:{e.size}:{e.mtime}".encode())
     return h.hexdigest()[:16]
+
+
+def qualify(spark: SparkSession, path: str) -> str:
+    """The fully qualified form of a path (with its scheme), as Spark reports file paths."""
+    fs_, p = _fs(spark, path)
+    return fs_.makeQualified(p).toString()
