@@ -30,6 +30,8 @@ from ledgerflow.sources.tables import read_table, read_transactions
 log = logging.getLogger(__name__)
 
 DEFAULT_AS_OF = "2026-12-02"
+# Part of the stored layers' folder name: changing how layers are built gives new folders.
+LAYOUT_VERSION = 2
 PIPELINE_TABLES = ["transacoes", "municipios", "fraude_cartao", "marketing_bancario", "contador_incrementos"]
 
 
@@ -49,7 +51,7 @@ def fresh_store(spark: SparkSession, name: str) -> LayerStore:
 def input_store(spark: SparkSession, data_dir: str) -> LayerStore:
     """The store of layers built from this exact set of input files."""
     paths = [f"{data_dir.rstrip('/')}/{t}.parquet" for t in PIPELINE_TABLES]
-    return LayerStore(spark, f"{_root(spark)}/layers/{fs.fingerprint(spark, paths)}")
+    return LayerStore(spark, f"{_root(spark)}/layers/{fs.fingerprint(spark, paths)}-v{LAYOUT_VERSION}")
 
 
 def stored_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +62,20 @@ def stored_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("gold", schemas.GOLD)
 
 
+def stored_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per transaction id with its rejection reason (``motivo``, null when
+    valid), as stored by the daily build."""
+    store = input_store(spark, data_dir)
+    if not store.has("dedup"):
+        DailyRun(spark, Sources.in_folder(data_dir), store, as_of=DEFAULT_AS_OF, run_id="layers").run()
+    return store.read("dedup")
+
+
+def stored_valid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated landed rows that pass validation (Silver's survivors)."""
+    return stored_dedup(spark, data_dir).where(F.col("motivo").isNull()).drop("motivo")
+
+
 def stored_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     store = input_store(spark, data_dir)
     if not store.has("silver"):
@@ -227,14 +243,14 @@ def assign_location(spark: SparkSession, data_dir: str) -> DataFrame:
     from ledgerflow.operators.location import assign_location as locate
 
     use_utc(spark)
-    valid = layers.valid_rows(read_transactions(spark, data_dir)).select("id_transacao")
+    valid = stored_valid(spark, data_dir).select("id_transacao")
     return locate(valid, entries(spark, data_dir)).select("id_transacao", "cidade", "estado")
 
 
 def _numbered_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
     from ledgerflow.operators.numbering import global_row_number as number
 
-    valid = layers.valid_rows(read_transactions(spark, data_dir)).select("id_transacao")
+    valid = stored_valid(spark, data_dir).select("id_transacao")
     return number(valid, ["id_transacao"], tie_break=False)
 
 
@@ -285,7 +301,7 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     from ledgerflow.functions.cpf import has_cpf_length, has_cpf_punctuation
 
     raw = read_transactions(spark, data_dir)
-    deduped = layers.dedup_transactions(raw)
+    deduped = stored_dedup(spark, data_dir)
     silver = stored_silver(spark, data_dir)
     valor_ok = F.col("valor") > 0
     length_ok = valor_ok & has_cpf_length(F.col("cpf"))
@@ -351,7 +367,7 @@ def customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     from ledgerflow.plans.profiling import customer_activity as activity
 
     use_utc(spark)
-    return activity(layers.valid_rows(read_transactions(spark, data_dir)))
+    return activity(stored_valid(spark, data_dir))
 
 
 def marketing_loan_share_by_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,11 +13,18 @@ BROADCAST_MAX_ENTRIES = 200_000
 
 
 def index_entries(entries: DataFrame) -> tuple[DataFrame, int]:
-    """Entries ordered by id, numbered from 0; returns them with their count."""
-    numbered = global_row_number(entries, ["id"]).select(
+    """Entries ordered by id, numbered from 0; returns them with their count.  An
+    empty list becomes the single fallback entry."""
+    n = entries.count()
+    if n == 0:
+        entries = entries.sparkSession.createDataFrame(
+            [(None, "Desconhecido", "??")], "id bigint, cidade string, estado string"
+        )
+        n = 1
+    numbered = global_row_number(entries, ["id"], total=n).select(
         (F.col("row_num") - 1).alias("_entry"), "cidade", "estado"
     )
-    return numbered, numbered.count()
+    return numbered, n
 
 
 def assign_location(df: DataFrame, entries: DataFrame, key: str = "id_transacao", salt: str = "geo") -> DataFrame:
@@ -29,8 +36,6 @@ def assign_location(df: DataFrame, entries: DataFrame, key: str = "id_transacao"
     within ``BROADCAST_MAX_ENTRIES``, otherwise it is joined by shuffle.
     """
     indexed, n = index_entries(entries)
-    if n == 0:
-        raise ValueError("the municipality list is empty")
     tagged = df.withColumn("_entry", F.pmod(md5_int60(salt, F.col(key)), F.lit(n)))
     side = F.broadcast(indexed) if n <= BROADCAST_MAX_ENTRIES else indexed
     return tagged.join(side, on="_entry", how="left").drop("_entry")

@@ -40,16 +40,18 @@ def global_row_number(
     rows_per_partition: int = ROWS_PER_PARTITION,
     seed: int = 17,
     tie_break: bool = True,
+    total: int | None = None,
 ) -> DataFrame:
     """``df`` with a ``bigint`` column ``name``: the row's position from 1 in the order
     ``order_by`` ascending (nulls first unless told otherwise), then the remaining
     columns in table order as tie-breakers.  Pass ``tie_break=False`` when
-    ``order_by`` is already unique."""
+    ``order_by`` is already unique, and ``total`` when the row count is known."""
     order_cols = list(order_by)
     if tie_break:
         order_cols += [c for c in df.columns if c not in order_by]
     orders = ascending(order_cols, nulls_first)
-    total = df.count()
+    if total is None:
+        total = df.count()
     if total <= single_task_rows:
         return df.withColumn(name, F.row_number().over(Window.orderBy(*orders)).cast("bigint"))
 

@@ -131,6 +131,7 @@ def enrich(
     entries: DataFrame,
     fraud: DataFrame | None = None,
     marketing: DataFrame | None = None,
+    survivors_total: int | None = None,
     **numbering,
 ) -> DataFrame:
     """Location, fraud label and loan flag for typed survivors.
@@ -140,7 +141,7 @@ def enrich(
     a typed null column.
     """
     located = assign_location(typed, entries)
-    numbered = global_row_number(located, ["id_transacao"], tie_break=False, **numbering)
+    numbered = global_row_number(located, ["id_transacao"], tie_break=False, total=survivors_total, **numbering)
     with_fraud = attach_by_position(
         numbered,
         None if fraud is None else number_fraud_side(fraud, **numbering),

@@ -6,6 +6,7 @@ atomically (see ``ledgerflow.sources.store``).
 from __future__ import annotations
 
 import logging
+import time
 import uuid
 from dataclasses import dataclass, field
 
@@ -15,7 +16,14 @@ from pyspark.sql import functions as F
 from ledgerflow import schemas
 from ledgerflow.plans import counter as counter_plan
 from ledgerflow.plans import ingest
-from ledgerflow.plans.layers import build_bronze, build_gold, build_silver, dedup_transactions, quarantine
+from ledgerflow.plans.layers import (
+    build_bronze,
+    build_gold,
+    dedup_transactions,
+    enrich,
+    rejection_reason,
+    typed_survivors,
+)
 from ledgerflow.sources import fs
 from ledgerflow.sources.municipalities import load_municipalities
 from ledgerflow.sources.store import LayerStore
@@ -98,8 +106,10 @@ class DailyRun:
         """
         for stage in STAGES:
             if not self._done(stage):
+                started = time.time()
                 getattr(self, f"_stage_{stage}")()
                 self._finish(stage)
+                log.info("stage %s finished in %.2fs", stage, time.time() - started)
             if stage == stop_after:
                 raise StageStopped(stage)
         return self.store.read("gold", schemas.GOLD)
@@ -118,16 +128,25 @@ class DailyRun:
         self.store.write(build_bronze(self.raw()), "bronze", partition_by=["data_transacao"])
 
     def _stage_silver(self) -> None:
-        raw = self.raw()
-        entries = load_municipalities(self.spark, self.sources.municipalities)
+        # The deduplicated rows are stored once with their rejection reason; Silver,
+        # the quarantine and later profiles read them instead of recomputing the dedup.
+        checked = dedup_transactions(self.raw()).withColumn("motivo", rejection_reason())
+        counted = Observation("dedup_rows")
+        self.store.write(checked.observe(counted, F.count_if(F.col("motivo").isNull()).alias("valid")), "dedup")
+        deduped = self.store.read("dedup")
+        n_valid = counted.get["valid"]
+        entries = load_municipalities(self.spark, self.sources.municipalities, check_empty=False)
         fraud = self.landed_side("fraude", self.sources.fraud, schemas.FRAUD_CSV, "fraude_cartao")
         marketing = self.landed_side("marketing", self.sources.marketing, schemas.MARKETING_CSV, "marketing_bancario")
-        silver = build_silver(raw, entries, fraud, marketing, **self.numbering)
+        valid = deduped.where(F.col("motivo").isNull()).drop("motivo")
+        silver = enrich(
+            typed_survivors(valid), entries, fraud, marketing, survivors_total=n_valid, **self.numbering
+        ).select(*schemas.SILVER_COLUMNS)
         # The row count is gathered while writing, without a second job.
         seen = Observation("silver_rows")
         self.store.write(silver.observe(seen, F.count(F.lit(1)).alias("rows")), "silver")
         log.info("silver: %s valid rows", seen.get.get("rows"))
-        self.store.write(quarantine(dedup_transactions(raw)), "quarentena")
+        self.store.write(deduped.where(F.col("motivo").isNotNull()).select("id_transacao", "motivo"), "quarentena")
 
     def _stage_gold(self) -> None:
         silver = self.store.read("silver", schemas.SILVER)

@@ -27,5 +27,325 @@ def over_gold(body: str) -> str:
     return f"{silver},\ngold AS (\n{gold}\n)\n{body}"
 
 
+def layered(body: str) -> str:
+    """``body`` after the CTEs ``dedup``, ``valid``, ``entries``, ``silver`` and ``gold``."""
+    return over_gold(body)
+
+
+BANK_NAME_CASE = """CASE {c} WHEN '001' THEN 'Banco do Brasil' WHEN '237' THEN 'Bradesco'
+    WHEN '104' THEN 'Caixa Econômica Federal' WHEN '341' THEN 'Itaú Unibanco'
+    WHEN '033' THEN 'Santander' ELSE 'Desconhecido' END"""
+
+HOUR_CASE = """CASE WHEN regexp_full_match({c}, '([0-9]{{1,2}}):([0-9]{{2}})(:([0-9]{{2}}))?')
+    AND CAST(regexp_extract({c}, '^([0-9]+)', 1) AS INT) BETWEEN 0 AND 23
+    AND CAST(regexp_extract({c}, '^[0-9]+:([0-9]+)', 1) AS INT) BETWEEN 0 AND 59
+    AND coalesce(CAST(nullif(regexp_extract({c}, '^[0-9]+:[0-9]+:([0-9]+)', 1), '') AS INT), 0) BETWEEN 0 AND 59
+    THEN CAST(regexp_extract({c}, '^([0-9]+)', 1) AS INT) END"""
+
+MASK_CASE = """CASE WHEN {c} IS NULL THEN 'None.***.***-**'
+    WHEN length({c}) >= 11 THEN substr({c}, 1, 3) || '.***.***-' || right({c}, 2)
+    ELSE substr({c}, 1, 3) || '.***.***-**' END"""
+
+EVENT_TIME = """CASE WHEN regexp_full_match(substr(datahora, 1, 19), '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
+    THEN try_strptime(substr(datahora, 1, 19), '%Y-%m-%dT%H:%M:%S') END"""
+
+EVENT_DATE = """CASE WHEN regexp_full_match(substr(datahora, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    THEN CAST(try_strptime(substr(datahora, 1, 10), '%Y-%m-%d') AS DATE) END"""
+
+_RAW_ORDER = ", ".join(
+    f'"{c}" ASC NULLS FIRST'
+    for c in [
+        "id_transacao", "id_cliente", "cpf", "genero", "idade", "valor", "tipo", "banco_origem", "banco_destino",
+        "data_transacao", "hora_transacao", "datahora", "score_credito", "clima", "escolaridade", "profissao",
+        "timestamp_carga", "latitude", "longitude",
+    ]
+)
+GLOBAL_ROW_NUMBER_SQL = f"SELECT *, row_number() OVER (ORDER BY {_RAW_ORDER}) AS row_num FROM transacoes"
+
+BANK_NAME_LOOKUP_SQL = f"""
+SELECT codigo, {BANK_NAME_CASE.format(c='codigo')} AS nome
+FROM (SELECT banco_origem AS codigo FROM transacoes UNION SELECT banco_destino FROM transacoes)
+"""
+
+MASK_CPF_SQL = f"SELECT cpf, {MASK_CASE.format(c='cpf')} AS cpf_mascarado FROM (SELECT DISTINCT cpf FROM transacoes)"
+
+EXTRACT_HOUR_SQL = f"SELECT hora_transacao, {HOUR_CASE.format(c='hora_transacao')} AS hora FROM (SELECT DISTINCT hora_transacao FROM transacoes)"
+
+LATE_ARRIVALS_SQL = f"""
+SELECT CAST(timestamp_carga AS DATE) AS dia_carga,
+       CAST(date_diff('day', {EVENT_DATE}, CAST(timestamp_carga AS DATE)) AS INT) AS atraso_dias,
+       count(*) AS qtd
+FROM transacoes GROUP BY 1, 2
+"""
+
+LOAD_QUALITY_BY_BATCH_SQL = f"""
+SELECT timestamp_carga,
+       count(*) AS linhas,
+       count(*) - count(DISTINCT id_transacao) AS repetidas,
+       count(*) FILTER (WHERE valor IS NULL OR valor <= 0) AS valor_invalido,
+       count(*) FILTER (WHERE cpf IS NULL OR length(cpf) <> 14 OR NOT contains(cpf, '.') OR NOT contains(cpf, '-')) AS cpf_invalido,
+       count(*) FILTER (WHERE banco_origem IS NULL OR banco_origem NOT IN ('001', '237', '104', '341', '033')) AS banco_desconhecido,
+       count(*) FILTER (WHERE date_diff('day', {EVENT_DATE}, CAST(timestamp_carga AS DATE)) > 1) AS atrasadas
+FROM transacoes GROUP BY timestamp_carga
+"""
+
+SCORE_CONSISTENCY_SQL = """
+WITH s AS (
+    SELECT id_cliente, regexp_replace(score_credito, '^\\s+|\\s+$', '', 'g') AS v FROM transacoes
+)
+SELECT id_cliente, list_sort(list(DISTINCT v) FILTER (WHERE v IS NOT NULL)) AS valores, count(*) AS linhas
+FROM s GROUP BY id_cliente
+HAVING count(DISTINCT v) > 1
+"""
+
+SHARED_CPF_CUSTOMERS_SQL = """
+SELECT cpf, count(DISTINCT id_cliente) AS clientes, count(*) AS linhas
+FROM transacoes
+WHERE regexp_full_match(cpf, '[0-9]{3}\\.[0-9]{3}\\.[0-9]{3}-[0-9]{2}')
+GROUP BY cpf HAVING count(DISTINCT id_cliente) > 1
+"""
+
+MARKETING_LOAN_SHARE_BY_JOB_SQL = """
+SELECT job, count(*) AS qtd,
+       count(*) FILTER (WHERE loan = 'yes') AS com_emprestimo,
+       count(*) FILTER (WHERE loan = 'no') AS sem_emprestimo,
+       count(*) FILTER (WHERE loan IS NULL OR loan NOT IN ('yes', 'no')) AS outros,
+       CAST(count(*) FILTER (WHERE loan = 'yes') AS DOUBLE) / count(*) AS share
+FROM marketing_bancario GROUP BY job
+"""
+
+FRAUD_CLASS_BALANCE_SQL = """
+SELECT "Class", count(*) AS linhas,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM fraude_cartao d WHERE d."Class" = f."Class")) AS distintas,
+       avg("Amount") AS valor_medio, min("Time") AS tempo_min, max("Time") AS tempo_max
+FROM fraude_cartao f GROUP BY "Class"
+"""
+
+MUNICIPALITY_ENTRIES = """
+SELECT id,
+       CASE WHEN nome IS NULL OR microrregiao IS NULL OR microrregiao.mesorregiao IS NULL
+                 OR microrregiao.mesorregiao."UF" IS NULL OR microrregiao.mesorregiao."UF".sigla IS NULL
+            THEN 'Desconhecido' ELSE nome END AS cidade,
+       CASE WHEN nome IS NULL OR microrregiao IS NULL OR microrregiao.mesorregiao IS NULL
+                 OR microrregiao.mesorregiao."UF" IS NULL OR microrregiao.mesorregiao."UF".sigla IS NULL
+            THEN '??' ELSE microrregiao.mesorregiao."UF".sigla END AS estado
+FROM municipios
+"""
+
+MUNICIPALITY_WEIGHTS_BY_STATE_SQL = f"""
+SELECT estado, count(*) AS municipios, count(*) / sum(count(*)) OVER () AS peso
+FROM ({MUNICIPALITY_ENTRIES}) GROUP BY estado
+"""
+
+COUNTER_TOTALS_SQL = """
+SELECT dia, CAST(sum(coalesce(qtd, 0)) AS BIGINT) AS qtd
+FROM (SELECT DISTINCT ON (id_registro) * FROM contador_incrementos)
+GROUP BY dia
+"""
+
+UPDATE_DAILY_COUNTER_SQL = """
+SELECT dia, CAST(sum(qtd) AS BIGINT) AS qtd FROM (
+    SELECT dia, coalesce(qtd, 0) AS qtd FROM (SELECT DISTINCT ON (id_registro) * FROM contador_incrementos)
+    UNION ALL SELECT '2026-12-02', 0
+) GROUP BY dia
+"""
+
+INGEST_FRAUD_LABELS_SQL = """SELECT * EXCLUDE ("Class"), "Class" AS fraude, '2026-12-02' AS data_part FROM fraude_cartao"""
+
+INGEST_MARKETING_SQL = "SELECT *, '2026-12-02' AS data_part FROM marketing_bancario"
+
+BUILD_BRONZE_SQL = """
+SELECT id_transacao, id_cliente, cpf, genero, idade,
+       CAST(round(CAST(valor AS DOUBLE), 2) AS DECIMAL(12, 2)) AS valor,
+       tipo, banco_origem, banco_destino,
+       CASE WHEN regexp_full_match(data_transacao, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN CAST(try_strptime(data_transacao, '%Y-%m-%d') AS DATE) END AS data_transacao,
+       hora_transacao, datahora, score_credito, clima, escolaridade, profissao, timestamp_carga, latitude, longitude
+FROM transacoes
+"""
+
+# Reports over the gold view.
+GOLD_REPORTS = {
+    "report_headline": """
+SELECT count(*) AS total_transacoes, CAST(coalesce(sum(fraude), 0) AS BIGINT) AS total_fraudes,
+       100.0 * avg(fraude) AS taxa_fraude,
+       CASE WHEN count(fraude) > 0 THEN printf('%.2f', round(CAST(100.0 * avg(fraude) AS DECIMAL(38, 10)), 2)) || '%' END AS taxa_fraude_texto
+FROM gold""",
+    "daily_counts_by_fraud": "SELECT data_part, fraude, count(*) AS qtd FROM gold GROUP BY ALL",
+    "frauds_by_state": """
+SELECT estado, count(*) AS qtd_fraudes FROM gold WHERE fraude = 1 AND estado IS NOT NULL
+GROUP BY estado ORDER BY qtd_fraudes DESC, estado""",
+    "transactions_by_hour": f"""
+SELECT hora, count(*) AS qtd_transacoes FROM (SELECT {HOUR_CASE.format(c='hora_transacao')} AS hora FROM gold)
+WHERE hora IS NOT NULL GROUP BY hora ORDER BY hora""",
+    "avg_amount_by_state": """
+SELECT estado, CAST(sum(valor) AS DOUBLE) / count(valor) AS valor FROM gold WHERE estado IS NOT NULL
+GROUP BY estado ORDER BY estado""",
+    "distinct_bank_names": """
+SELECT banco_origem_nome AS banco_nome FROM gold UNION SELECT banco_destino_nome FROM gold""",
+    "top_fraud_banks": """
+SELECT banco_origem_nome AS "Banco", count(*) AS "Fraudes" FROM gold
+WHERE fraude = 1 AND banco_origem_nome IS NOT NULL
+GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 10""",
+    "payment_type_counts": "SELECT tipo, count(*) AS qtd FROM gold WHERE tipo IS NOT NULL GROUP BY tipo ORDER BY qtd DESC, tipo",
+    "geo_points": "SELECT id_transacao, latitude, longitude FROM gold WHERE latitude IS NOT NULL AND longitude IS NOT NULL",
+    "display_date_roundtrip": """
+SELECT id_transacao, data_transacao, data_part, CAST(try_strptime(data_transacao, '%d/%m/%Y') AS DATE) AS data_lida FROM gold""",
+    "daily_bank_volume": """
+SELECT data_part, banco_origem_nome, count(*) AS qtd, sum(valor) AS valor_total,
+       count(fraude) AS rotuladas, count(*) FILTER (WHERE fraude = 1) AS fraudes
+FROM gold GROUP BY ALL""",
+    "bank_flow_matrix": """
+SELECT banco_origem_nome, banco_destino_nome, count(*) AS qtd, sum(valor) AS valor_total FROM gold GROUP BY ALL""",
+    "fraud_by_state_city_rollup": """
+SELECT CASE grouping(estado, cidade) WHEN 0 THEN 'cidade' WHEN 1 THEN 'estado' ELSE 'total' END AS nivel,
+       estado, cidade, count(*) AS qtd, count(*) FILTER (WHERE fraude = 1) AS fraudes
+FROM gold GROUP BY ROLLUP (estado, cidade)""",
+    "gold_date_range_report": """
+SELECT data_part, count(*) AS qtd, count(*) FILTER (WHERE fraude = 1) AS fraudes, sum(valor) AS valor_total
+FROM gold WHERE data_part BETWEEN DATE '2026-11-10' AND DATE '2026-11-16' GROUP BY data_part""",
+    "fraud_rate_by_payment_type": """
+, t AS (
+    SELECT CASE WHEN tipo IS NULL THEN NULL
+                WHEN lower(trim(nfc_normalize(tipo))) = 'pix' THEN 'PIX'
+                WHEN lower(trim(nfc_normalize(tipo))) = 'cartão' THEN 'Cartão'
+                WHEN lower(trim(nfc_normalize(tipo))) = 'ted' THEN 'TED'
+                WHEN lower(trim(nfc_normalize(tipo))) = 'doc' THEN 'DOC'
+                ELSE 'Outro' END AS tipo, fraude
+    FROM gold
+)
+SELECT tipo, count(*) AS qtd, count(fraude) AS rotuladas, count(*) FILTER (WHERE fraude = 1) AS fraudes,
+       CASE WHEN count(fraude) > 0 THEN 100.0 * count(*) FILTER (WHERE fraude = 1) / count(fraude) END AS taxa
+FROM t GROUP BY tipo""",
+    "amount_box_stats": """
+, q AS (
+    SELECT banco_origem_nome, fraude, count(*) AS n,
+           quantile_cont(CAST(valor AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(valor AS DOUBLE), 0.5) AS mediana,
+           quantile_cont(CAST(valor AS DOUBLE), 0.75) AS q3
+    FROM gold WHERE valor IS NOT NULL GROUP BY ALL
+)
+SELECT q.banco_origem_nome, q.fraude, q.n, q.q1, q.mediana, q.q3,
+       min(CAST(g.valor AS DOUBLE)) FILTER (WHERE CAST(g.valor AS DOUBLE) >= q.q1 - 1.5 * (q.q3 - q.q1)) AS bigode_inferior,
+       max(CAST(g.valor AS DOUBLE)) FILTER (WHERE CAST(g.valor AS DOUBLE) <= q.q3 + 1.5 * (q.q3 - q.q1)) AS bigode_superior,
+       count(*) FILTER (WHERE CAST(g.valor AS DOUBLE) < q.q1 - 1.5 * (q.q3 - q.q1) OR CAST(g.valor AS DOUBLE) > q.q3 + 1.5 * (q.q3 - q.q1)) AS outliers
+FROM q JOIN gold g ON g.banco_origem_nome = q.banco_origem_nome AND g.fraude IS NOT DISTINCT FROM q.fraude AND g.valor IS NOT NULL
+GROUP BY ALL""",
+    "build_silver": "SELECT * FROM silver",
+    "build_gold": "SELECT * FROM gold",
+}
+
+LANDED = {
+    "dedup_transactions": "SELECT * FROM dedup",
+    "quarantine_invalid_transactions": """
+SELECT id_transacao, CASE WHEN valor IS NULL OR NOT valor > 0 THEN 'valor'
+                          WHEN cpf IS NULL OR length(cpf) <> 14 THEN 'cpf_tamanho'
+                          WHEN NOT contains(cpf, '.') OR NOT contains(cpf, '-') THEN 'cpf_pontuacao' END AS motivo
+FROM dedup WHERE NOT (coalesce(valor > 0, false) AND coalesce(length(cpf) = 14, false)
+                      AND coalesce(contains(cpf, '.') AND contains(cpf, '-'), false))""",
+    "assign_location": "SELECT id_transacao, cidade, estado FROM silver",
+    "attach_fraud_label": "SELECT s.id_transacao, n._row AS row_num, s.fraude FROM silver s JOIN numbered n USING (id_transacao)",
+    "attach_loan_flag": "SELECT s.id_transacao, n._row AS row_num, s.emprestimo FROM silver s JOIN numbered n USING (id_transacao)",
+    "cleaning_funnel": """
+SELECT * FROM (VALUES
+    ('recebidas', (SELECT count(*) FROM transacoes)),
+    ('sem_repeticao', (SELECT count(*) FROM dedup)),
+    ('valor_positivo', (SELECT count(*) FROM dedup WHERE valor > 0)),
+    ('cpf_tamanho', (SELECT count(*) FROM dedup WHERE valor > 0 AND length(cpf) = 14)),
+    ('cpf_pontuacao', (SELECT count(*) FROM silver)),
+    ('com_rotulo', (SELECT count(fraude) FROM silver)),
+    ('fraudes', (SELECT count(*) FROM silver WHERE fraude = 1)),
+    ('com_emprestimo', (SELECT count(emprestimo) FROM silver))
+) AS t(etapa, linhas)""",
+    "customer_activity": f"""
+SELECT v.id_cliente, count(*) AS qtd, sum(s.valor) AS valor_total,
+       CAST(sum(s.valor) AS DOUBLE) / count(*) AS valor_medio,
+       min({EVENT_TIME.replace('datahora', 'v.datahora')}) AS primeira,
+       max({EVENT_TIME.replace('datahora', 'v.datahora')}) AS ultima,
+       count(DISTINCT s.banco_origem_nome) AS bancos_origem
+FROM valid v JOIN silver s USING (id_transacao) GROUP BY v.id_cliente""",
+    "check_unique_ids": """
+SELECT 'bronze' AS camada, count(*) - (SELECT count(*) FROM (SELECT DISTINCT id_transacao FROM transacoes)) AS violacoes FROM transacoes
+UNION ALL SELECT 'silver', count(*) - count(DISTINCT id_transacao) FROM silver""",
+    "check_positive_amounts": """
+SELECT 'bronze' AS camada, count(*) FILTER (WHERE valor <= 0) AS violacoes FROM transacoes
+UNION ALL SELECT 'silver', count(*) FILTER (WHERE valor <= 0) FROM silver""",
+    "check_cpf_format": """
+SELECT 'bronze' AS camada,
+       count(*) FILTER (WHERE cpf IS NOT NULL AND NOT (contains(cpf, '.') AND contains(cpf, '-'))) AS sem_pontuacao,
+       count(*) FILTER (WHERE cpf IS NOT NULL AND NOT regexp_matches(cpf, '[0-9]{3}\\.[0-9]{3}\\.[0-9]{3}-[0-9]{2}')) AS fora_do_padrao
+FROM transacoes
+UNION ALL
+SELECT 'silver',
+       count(*) FILTER (WHERE cpf IS NOT NULL AND NOT (contains(cpf, '.') AND contains(cpf, '-'))),
+       count(*) FILTER (WHERE cpf IS NOT NULL AND NOT regexp_matches(cpf, '[0-9]{3}\\.[0-9]{3}\\.[0-9]{3}-[0-9]{2}'))
+FROM silver""",
+    "check_accepted_banks": """
+SELECT 'bronze' AS camada, 'banco_origem' AS coluna, count(*) FILTER (WHERE banco_origem IS NULL OR banco_origem NOT IN ('001','237','104','341','033')) AS violacoes FROM transacoes
+UNION ALL SELECT 'bronze', 'banco_destino', count(*) FILTER (WHERE banco_destino IS NULL OR banco_destino NOT IN ('001','237','104','341','033')) FROM transacoes
+UNION ALL SELECT 'silver', 'banco_origem_nome', count(*) FILTER (WHERE banco_origem_nome IS NULL OR banco_origem_nome NOT IN ('Banco do Brasil','Bradesco','Caixa Econômica Federal','Itaú Unibanco','Santander','Desconhecido')) FROM silver
+UNION ALL SELECT 'silver', 'banco_destino_nome', count(*) FILTER (WHERE banco_destino_nome IS NULL OR banco_destino_nome NOT IN ('Banco do Brasil','Bradesco','Caixa Econômica Federal','Itaú Unibanco','Santander','Desconhecido')) FROM silver""",
+}
+
+PLAIN = {
+    "bank_name_lookup": BANK_NAME_LOOKUP_SQL,
+    "mask_cpf": MASK_CPF_SQL,
+    "extract_hour": EXTRACT_HOUR_SQL,
+    "global_row_number": GLOBAL_ROW_NUMBER_SQL,
+    "late_arrivals": LATE_ARRIVALS_SQL,
+    "load_quality_by_batch": LOAD_QUALITY_BY_BATCH_SQL,
+    "score_consistency": SCORE_CONSISTENCY_SQL,
+    "shared_cpf_customers": SHARED_CPF_CUSTOMERS_SQL,
+    "marketing_loan_share_by_job": MARKETING_LOAN_SHARE_BY_JOB_SQL,
+    "fraud_class_balance": FRAUD_CLASS_BALANCE_SQL,
+    "municipality_weights_by_state": MUNICIPALITY_WEIGHTS_BY_STATE_SQL,
+    "load_municipalities": MUNICIPALITY_ENTRIES,
+    "update_daily_counter": UPDATE_DAILY_COUNTER_SQL,
+    "counter_json_roundtrip": COUNTER_TOTALS_SQL,
+    "ingest_fraud_labels": INGEST_FRAUD_LABELS_SQL,
+    "ingest_marketing": INGEST_MARKETING_SQL,
+    "build_bronze": BUILD_BRONZE_SQL,
+}
+
+
 def queries() -> dict[str, str]:
-    return {}
+    """Query name to DuckDB SQL over the landed tables registered as views."""
+    out = dict(PLAIN)
+    out.update({name: layered(body) for name, body in {**GOLD_REPORTS, **LANDED}.items()})
+    out["duplicate_conflicts"] = DUPLICATE_CONFLICTS
+    out["data_quality_report"] = layered(DATA_QUALITY_REPORT)
+    return out
+
+
+DUPLICATE_CONFLICTS = """
+WITH versions AS (
+    SELECT id_transacao, valor, count(*) AS c, min(timestamp_carga) AS f, max(timestamp_carga) AS l
+    FROM transacoes
+    GROUP BY id_transacao, id_cliente, cpf, genero, idade, valor, tipo, banco_origem, banco_destino, data_transacao,
+             hora_transacao, datahora, score_credito, clima, escolaridade, profissao, latitude, longitude
+)
+SELECT id_transacao, sum(c) AS copias, count(*) AS versoes, count(DISTINCT valor) AS valores,
+       min(f) AS primeira_carga, max(l) AS ultima_carga
+FROM versions GROUP BY id_transacao HAVING sum(c) > 1
+"""
+
+DATA_QUALITY_REPORT = """
+, checks AS (
+    SELECT 'bronze' AS camada, 'id_unico' AS verificacao, count(*) - (SELECT count(*) FROM (SELECT DISTINCT id_transacao FROM transacoes)) AS violacoes FROM transacoes
+    UNION ALL SELECT 'bronze', 'valor_positivo', count(*) FILTER (WHERE valor <= 0) FROM transacoes
+    UNION ALL SELECT 'bronze', 'cpf_pontuacao', count(*) FILTER (WHERE cpf IS NOT NULL AND NOT (contains(cpf, '.') AND contains(cpf, '-'))) FROM transacoes
+    UNION ALL SELECT 'bronze', 'cpf_padrao', count(*) FILTER (WHERE cpf IS NOT NULL AND NOT regexp_matches(cpf, '[0-9]{3}\\.[0-9]{3}\\.[0-9]{3}-[0-9]{2}')) FROM transacoes
+    UNION ALL SELECT 'bronze', 'banco_aceito', count(*) FILTER (WHERE banco_origem IS NULL OR banco_origem NOT IN ('001','237','104','341','033'))
+                                            + count(*) FILTER (WHERE banco_destino IS NULL OR banco_destino NOT IN ('001','237','104','341','033')) FROM transacoes
+    UNION ALL SELECT 'silver', 'id_unico', count(*) - count(DISTINCT id_transacao) FROM silver
+    UNION ALL SELECT 'silver', 'valor_positivo', count(*) FILTER (WHERE valor <= 0) FROM silver
+    UNION ALL SELECT 'silver', 'cpf_pontuacao', count(*) FILTER (WHERE cpf IS NOT NULL AND NOT (contains(cpf, '.') AND contains(cpf, '-'))) FROM silver
+    UNION ALL SELECT 'silver', 'cpf_padrao', count(*) FILTER (WHERE cpf IS NOT NULL AND NOT regexp_matches(cpf, '[0-9]{3}\\.[0-9]{3}\\.[0-9]{3}-[0-9]{2}')) FROM silver
+    UNION ALL SELECT 'silver', 'banco_aceito', count(*) FILTER (WHERE banco_origem_nome NOT IN ('Banco do Brasil','Bradesco','Caixa Econômica Federal','Itaú Unibanco','Santander','Desconhecido'))
+                                            + count(*) FILTER (WHERE banco_destino_nome NOT IN ('Banco do Brasil','Bradesco','Caixa Econômica Federal','Itaú Unibanco','Santander','Desconhecido')) FROM silver
+    UNION ALL SELECT 'gold', 'id_unico', count(*) - count(DISTINCT id_transacao) FROM gold
+    UNION ALL SELECT 'gold', 'valor_positivo', count(*) FILTER (WHERE valor <= 0) FROM gold
+    UNION ALL SELECT 'gold', 'banco_aceito', count(*) FILTER (WHERE banco_origem_nome NOT IN ('Banco do Brasil','Bradesco','Caixa Econômica Federal','Itaú Unibanco','Santander','Desconhecido'))
+                                          + count(*) FILTER (WHERE banco_destino_nome NOT IN ('Banco do Brasil','Bradesco','Caixa Econômica Federal','Itaú Unibanco','Santander','Desconhecido')) FROM gold
+)
+SELECT camada, verificacao, CAST(violacoes AS BIGINT) AS violacoes FROM checks
+"""

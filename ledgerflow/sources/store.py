@@ -22,6 +22,10 @@ log = logging.getLogger(__name__)
 
 _VERSION = re.compile(r"^v(\d{6})$")
 
+# Version folders never change once committed, so the DataFrame read from one
+# (with its file listing) can be reused by every later reader in the session.
+_READS: dict[tuple, DataFrame] = {}
+
 
 class LayerStore:
     """Stored layers under one root folder, one subfolder per layer name."""
@@ -77,6 +81,12 @@ class LayerStore:
         path = self.current(layer)
         if path is None:
             return None
+        key = (id(self.spark), path, schema.json() if schema is not None else None)
+        if key not in _READS:
+            _READS[key] = self._read(path, schema)
+        return _READS[key]
+
+    def _read(self, path: str, schema: T.StructType | None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
