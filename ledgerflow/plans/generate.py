@@ -1,0 +1,92 @@
+"""Synthetic landed transactions, made on the executors.
+
+Every value is derived from a hash of (seed, column, row number), so the rows do
+not depend on how the range is partitioned and a rerun with the same seed and
+``as_of`` makes the same table.  Distributions follow the original simulator:
+a new customer per row, amounts uniform on -1000 to 10000 with two decimals,
+events spread over the 30 days before ``as_of``, one credit score per customer.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerflow import schemas
+from ledgerflow.functions.hashing import md5_int60, uniform_int
+
+# Category values of the simulated columns, as the original simulator draws them.
+PAYMENT_TYPES = ["PIX", "TED", "DOC", "Cartão"]
+BANK_CODES = ["001", "237", "104", "341", "033"]
+GENDERS = ["Masculino", "Feminino", "Outro"]
+EDUCATION = [
+    "Ensino Médio",
+    "Técnico",
+    "Superior Incompleto",
+    "Superior Completo",
+    "Pós-graduação",
+    "Mestrado",
+    "Doutorado",
+]
+WEATHER = ["Ensolarado", "Chuva", "Nublado", "Tempestade", "Neve"]
+# A short list of job titles; the original drew free text from a name generator.
+JOBS = ["Analista", "Professor", "Engenheiro", "Vendedor", "Enfermeiro", "Motorista", "Advogado", "Contador"]
+
+WINDOW_SECONDS = 30 * 24 * 3600
+
+
+def _pick(values: list[str], salt: str, key: Column) -> Column:
+    return F.element_at(F.array(*[F.lit(v) for v in values]), (F.pmod(md5_int60(salt, key), F.lit(len(values))) + 1).cast("int"))
+
+
+def _uuid(salt: str, key: Column) -> Column:
+    h = F.md5(F.concat(F.lit(salt + ":"), key.cast("string")))
+    return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4), F.substring(h, 17, 4), F.substring(h, 21, 12))
+
+
+def cpf_text(base_digits: Column) -> Column:
+    """``ddd.ddd.ddd-dd`` from a 9-digit text, with the two check digits computed."""
+    digits = F.transform(F.sequence(F.lit(0), F.lit(8)), lambda i: F.substring(base_digits, i + 1, 1).cast("int"))
+    s1 = F.aggregate(F.transform(F.sequence(F.lit(0), F.lit(8)), lambda i: F.element_at(digits, i + 1) * (10 - i)), F.lit(0), lambda a, b: a + b)
+    d1 = F.when(F.lit(11) - F.pmod(s1, F.lit(11)) >= 10, F.lit(0)).otherwise(F.lit(11) - F.pmod(s1, F.lit(11)))
+    s2 = F.aggregate(F.transform(F.sequence(F.lit(0), F.lit(8)), lambda i: F.element_at(digits, i + 1) * (11 - i)), F.lit(0), lambda a, b: a + b) + d1 * 2
+    d2 = F.when(F.lit(11) - F.pmod(s2, F.lit(11)) >= 10, F.lit(0)).otherwise(F.lit(11) - F.pmod(s2, F.lit(11)))
+    return F.concat(
+        F.substring(base_digits, 1, 3), F.lit("."), F.substring(base_digits, 4, 3), F.lit("."),
+        F.substring(base_digits, 7, 3), F.lit("-"), d1.cast("string"), d2.cast("string"),
+    )
+
+
+def generate_transactions(spark: SparkSession, n: int, seed: int, as_of: dt.datetime, partitions: int | None = None) -> DataFrame:
+    """``n`` landed transaction rows with the landed schema."""
+    rows = spark.range(0, n, numPartitions=partitions) if partitions else spark.range(0, n)
+    key = F.concat(F.lit(f"{seed}:"), F.col("id").cast("string"))
+    cents = F.pmod(md5_int60("valor", key), F.lit(1_100_001)) - F.lit(100_000)
+    offset = F.pmod(md5_int60("quando", key), F.lit(WINDOW_SECONDS))
+    instant = F.timestamp_seconds(F.lit(int(as_of.replace(tzinfo=dt.timezone.utc).timestamp())) - offset)
+    customer = _uuid(f"{seed}:cliente", F.col("id"))
+    base = F.lpad(F.pmod(md5_int60("cpf", key), F.lit(1_000_000_000)).cast("string"), 9, "0")
+    out = rows.select(
+        _uuid(f"{seed}:transacao", F.col("id")).alias("id_transacao"),
+        customer.alias("id_cliente"),
+        cpf_text(base).alias("cpf"),
+        _pick(GENDERS, "genero", key).alias("genero"),
+        uniform_int("idade", key, 18, 90).alias("idade"),
+        (cents / 100).cast("float").alias("valor"),
+        _pick(PAYMENT_TYPES, "tipo", key).alias("tipo"),
+        _pick(BANK_CODES, "origem", key).alias("banco_origem"),
+        _pick(BANK_CODES, "destino", key).alias("banco_destino"),
+        F.date_format(instant, "yyyy-MM-dd").alias("data_transacao"),
+        F.date_format(instant, "HH:mm:ss").alias("hora_transacao"),
+        F.date_format(instant, "yyyy-MM-dd'T'HH:mm:ss").alias("datahora"),
+        uniform_int(f"{seed}:score", customer, 300, 850).cast("string").alias("score_credito"),
+        _pick(WEATHER, "clima", key).alias("clima"),
+        _pick(EDUCATION, "escolaridade", key).alias("escolaridade"),
+        _pick(JOBS, "profissao", key).alias("profissao"),
+        F.lit(as_of).cast("timestamp").alias("timestamp_carga"),
+        F.lit(None).cast("double").alias("latitude"),
+        F.lit(None).cast("double").alias("longitude"),
+    )
+    return out.select(*[F.col(f.name).cast(f.dataType) for f in schemas.RAW_TRANSACTIONS.fields])

@@ -1,0 +1,38 @@
+"""The transaction generator: same rows at any partitioning, valid shapes."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from ledgerflow import schemas
+from ledgerflow.functions.cpf import is_well_formed_cpf
+from ledgerflow.plans.generate import generate_transactions
+from ledgerflow.plans.layers import is_valid
+
+
+def _cpf_ok(cpf: str) -> bool:
+    d = [int(c) for c in cpf if c.isdigit()]
+    s1 = sum(d[i] * (10 - i) for i in range(9))
+    c1 = 0 if 11 - s1 % 11 >= 10 else 11 - s1 % 11
+    s2 = sum(d[i] * (11 - i) for i in range(9)) + c1 * 2
+    c2 = 0 if 11 - s2 % 11 >= 10 else 11 - s2 % 11
+    return d[9] == c1 and d[10] == c2
+
+
+def test_generator_is_repeatable_and_well_formed(spark):
+    as_of = dt.datetime(2026, 12, 2, 2, 0, 0)
+    a = generate_transactions(spark, 3000, seed=5, as_of=as_of, partitions=3)
+    b = generate_transactions(spark, 3000, seed=5, as_of=as_of, partitions=11)
+    assert [(f.name, f.dataType) for f in a.schema] == [(f.name, f.dataType) for f in schemas.RAW_TRANSACTIONS]
+    assert sorted(map(repr, map(tuple, a.collect()))) == sorted(map(repr, map(tuple, b.collect())))
+    rows = a.collect()
+    assert len({r["id_transacao"] for r in rows}) == 3000
+    assert all(_cpf_ok(r["cpf"]) for r in rows)
+    assert a.where(~is_well_formed_cpf(F.col("cpf"))).count() == 0
+    assert all(-1000 <= r["valor"] <= 10000 for r in rows)
+    share_valid = a.where(is_valid()).count() / 3000
+    assert 0.85 < share_valid < 0.96
+    days = {r["data_transacao"] for r in rows}
+    assert len(days) in (30, 31)
