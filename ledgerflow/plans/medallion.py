@@ -10,7 +10,7 @@ import time
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
@@ -131,10 +131,10 @@ class DailyRun:
         # The deduplicated rows are stored once with their rejection reason; Silver,
         # the quarantine and later profiles read them instead of recomputing the dedup.
         checked = dedup_transactions(self.raw()).withColumn("motivo", rejection_reason())
-        counted = Observation("dedup_rows")
-        self.store.write(checked.observe(counted, F.count_if(F.col("motivo").isNull()).alias("valid")), "dedup")
+        self.store.write(checked, "dedup")
         deduped = self.store.read("dedup")
-        n_valid = counted.get["valid"]
+        # Counting the stored rows scans one column of the written files.
+        n_valid = deduped.where(F.col("motivo").isNull()).count()
         entries = load_municipalities(self.spark, self.sources.municipalities, check_empty=False)
         fraud = self.landed_side("fraude", self.sources.fraud, schemas.FRAUD_CSV, "fraude_cartao")
         marketing = self.landed_side("marketing", self.sources.marketing, schemas.MARKETING_CSV, "marketing_bancario")
@@ -142,10 +142,8 @@ class DailyRun:
         silver = enrich(
             typed_survivors(valid), entries, fraud, marketing, survivors_total=n_valid, **self.numbering
         ).select(*schemas.SILVER_COLUMNS)
-        # The row count is gathered while writing, without a second job.
-        seen = Observation("silver_rows")
-        self.store.write(silver.observe(seen, F.count(F.lit(1)).alias("rows")), "silver")
-        log.info("silver: %s valid rows", seen.get.get("rows"))
+        self.store.write(silver, "silver")
+        log.info("silver: %s valid rows", n_valid)
         self.store.write(deduped.where(F.col("motivo").isNotNull()).select("id_transacao", "motivo"), "quarentena")
 
     def _stage_gold(self) -> None:
