@@ -566,20 +566,20 @@ def restart_daily_run(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_A
 
 
 def incremental_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill all loads but the last in one pass, merge the last load, merge it
-    again (a no-op), and return the kept ids."""
+    """Backfill every load but the last as the base, merge the last load as a delta,
+    merge it again (which changes nothing), and return the kept ids."""
     from ledgerflow.plans import incremental
 
     use_utc(spark)
     raw = read_transactions(spark, data_dir)
-    last = raw.agg(F.max("timestamp_carga")).first()[0]
-    store = fresh_store(spark, "upsert")
-    store.write(incremental.replay(raw.where(F.col("timestamp_carga") < F.lit(last))), "ids")
-    latest = raw.where(F.col("timestamp_carga") == F.lit(last))
+    stamps = [r[0] for r in raw.groupBy("timestamp_carga").count().orderBy("timestamp_carga").select("timestamp_carga").collect()]
+    table = incremental.IncrementalTable(fresh_store(spark, "upsert"))
+    if len(stamps) > 1:
+        table.backfill(raw.where(F.col("timestamp_carga") < F.lit(stamps[-1])), stamps[-2])
+    latest = raw.where(F.col("timestamp_carga") == F.lit(stamps[-1]))
     for _ in range(2):
-        merged = incremental.merge_load(store.read("ids"), latest)
-        store.write(merged, "ids")
-    return incremental.clean_view(store.read("ids"))
+        table.merge(latest, stamps[-1])
+    return incremental.clean_view(table.current())
 
 
 # -- fraud classifier ---------------------------------------------------------------------------

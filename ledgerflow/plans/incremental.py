@@ -1,9 +1,10 @@
 """Merging daily loads into a clean table keyed by transaction id.
 
-``merge_load`` is the daily step: the load's own repeats are reduced to one
-version per id, and those versions replace the stored ones.  ``replay`` computes
-the table that merging every load in order would give, in one aggregation; it
-is used to backfill history, after which ``merge_load`` takes one load a day.
+``merge_load`` states the daily step on DataFrames: the load's own repeats are
+reduced to one version per id, and those versions replace the stored ones.
+``replay`` computes the table that merging every load in order would give, in
+one aggregation.  ``IncrementalTable`` stores it: a base from a backfill plus
+one delta per merged load, resolved with ``replay`` when read.
 """
 
 from __future__ import annotations
@@ -50,3 +51,57 @@ def clean_view(stored: DataFrame) -> DataFrame:
         bank_name(F.col("banco_origem")).alias("banco_origem_nome"),
         bank_name(F.col("banco_destino")).alias("banco_destino_nome"),
     )
+
+
+class IncrementalTable:
+    """A clean table keyed by transaction id, stored as a base plus one delta per load.
+
+    Merging a load writes only that load's versions (one per id), so a daily
+    merge costs the size of the day, not of the table; merging the same load
+    again rewrites the same delta, so it is idempotent.  Reading resolves the
+    latest version of every id over base and deltas in one aggregation, and
+    ``compact`` folds the deltas into a new base when they pile up.  Each write
+    is a new committed version in the ``LayerStore``, so readers never see a
+    half-written delta or base.
+    """
+
+    def __init__(self, store):
+        self.store = store
+
+    @staticmethod
+    def _key(load_stamp) -> str:
+        return "delta-" + load_stamp.strftime("%Y%m%dT%H%M%S%f")
+
+    def _deltas(self) -> list[str]:
+        from ledgerflow.sources import fs
+
+        folded = self.store.marker("base_ate") or ""
+        names = sorted(e.name for e in fs.list_dir(self.store.spark, self.store.root) if e.name.startswith("delta-"))
+        return [n for n in names if n > folded and self.store.has(n)]
+
+    def merge(self, load: DataFrame, load_stamp) -> None:
+        """Merge one load (all rows sharing ``timestamp_carga == load_stamp``)."""
+        self.store.write(load_versions(load), self._key(load_stamp))
+
+    def backfill(self, loads: DataFrame, last_stamp) -> None:
+        """Store the result of merging every load up to ``last_stamp`` as the base."""
+        self.store.write(replay(loads), "base")
+        self.store.mark("base_ate", self._key(last_stamp))
+
+    def current(self) -> DataFrame:
+        """One row per id: its latest stored version."""
+        parts = [self.store.read(name) for name in ["base"] + self._deltas() if self.store.has(name)]
+        if not parts:
+            raise ValueError("nothing merged yet")
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        return replay(union)
+
+    def compact(self) -> None:
+        """Fold all deltas into a new base."""
+        deltas = self._deltas()
+        if not deltas:
+            return
+        self.store.write(self.current(), "base")
+        self.store.mark("base_ate", deltas[-1])

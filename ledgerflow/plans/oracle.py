@@ -150,6 +150,26 @@ SELECT dia, CAST(sum(qtd) AS BIGINT) AS qtd FROM (
 ) GROUP BY dia
 """
 
+_LATEST_ORDER = ", ".join(
+    f'"{c}" ASC NULLS LAST'
+    for c in [
+        "id_cliente", "cpf", "genero", "idade", "valor", "tipo", "banco_origem", "banco_destino",
+        "data_transacao", "hora_transacao", "datahora", "score_credito", "clima", "escolaridade", "profissao",
+        "timestamp_carga", "latitude", "longitude",
+    ]
+)
+INCREMENTAL_SILVER_UPSERT_SQL = f"""
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY id_transacao ORDER BY timestamp_carga DESC, {_LATEST_ORDER}) AS _rn
+    FROM transacoes
+)
+SELECT id_transacao, id_cliente, cpf, CAST(round(CAST(valor AS DOUBLE), 2) AS DECIMAL(12, 2)) AS valor, timestamp_carga,
+       {BANK_NAME_CASE.format(c='banco_origem')} AS banco_origem_nome,
+       {BANK_NAME_CASE.format(c='banco_destino')} AS banco_destino_nome
+FROM ranked
+WHERE _rn = 1 AND valor > 0 AND length(cpf) = 14 AND contains(cpf, '.') AND contains(cpf, '-')
+"""
+
 INGEST_FRAUD_LABELS_SQL = """SELECT * EXCLUDE ("Class"), "Class" AS fraude, '2026-12-02' AS data_part FROM fraude_cartao"""
 
 INGEST_MARKETING_SQL = "SELECT *, '2026-12-02' AS data_part FROM marketing_bancario"
@@ -304,6 +324,7 @@ PLAIN = {
     "ingest_fraud_labels": INGEST_FRAUD_LABELS_SQL,
     "ingest_marketing": INGEST_MARKETING_SQL,
     "build_bronze": BUILD_BRONZE_SQL,
+    "incremental_silver_upsert": INCREMENTAL_SILVER_UPSERT_SQL,
 }
 
 

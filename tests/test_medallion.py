@@ -86,3 +86,22 @@ def test_incremental_merge_equals_replay_and_is_idempotent(spark, small_dir):
     assert _rows(stored) == _rows(replayed)
     again = incremental.merge_load(stored, raw.where(F.col("timestamp_carga") == loads[5]))
     assert _rows(again) == _rows(stored)
+
+
+def test_incremental_table_merges_loads_as_deltas(spark, small_dir, tmp_path):
+    from ledgerflow.plans import incremental
+    from ledgerflow.sources.tables import read_transactions
+
+    raw = read_transactions(spark, small_dir)
+    stamps = [r[0] for r in raw.select("timestamp_carga").distinct().orderBy("timestamp_carga").collect()]
+    table = incremental.IncrementalTable(LayerStore(spark, str(tmp_path)))
+    table.backfill(raw.where(F.col("timestamp_carga") <= stamps[9]), stamps[9])
+    for stamp in stamps[10:14]:
+        table.merge(raw.where(F.col("timestamp_carga") == stamp), stamp)
+    table.merge(raw.where(F.col("timestamp_carga") == stamps[13]), stamps[13])
+    expected = _rows(incremental.replay(raw.where(F.col("timestamp_carga") <= stamps[13])))
+    assert _rows(table.current()) == expected
+    table.compact()
+    assert _rows(table.current()) == expected
+    table.merge(raw.where(F.col("timestamp_carga") == stamps[14]), stamps[14])
+    assert _rows(table.current()) == _rows(incremental.replay(raw.where(F.col("timestamp_carga") <= stamps[14])))
