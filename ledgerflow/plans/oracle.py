@@ -72,8 +72,8 @@ MASK_CPF_SQL = f"SELECT cpf, {MASK_CASE.format(c='cpf')} AS cpf_mascarado FROM (
 EXTRACT_HOUR_SQL = f"SELECT hora_transacao, {HOUR_CASE.format(c='hora_transacao')} AS hora FROM (SELECT DISTINCT hora_transacao FROM transacoes)"
 
 LATE_ARRIVALS_SQL = f"""
-SELECT CAST(timestamp_carga AS DATE) AS dia_carga,
-       CAST(date_diff('day', {EVENT_DATE}, CAST(timestamp_carga AS DATE)) AS INT) AS atraso_dias,
+SELECT CAST(timezone('UTC', timestamp_carga) AS DATE) AS dia_carga,
+       CAST(date_diff('day', {EVENT_DATE}, CAST(timezone('UTC', timestamp_carga) AS DATE)) AS INT) AS atraso_dias,
        count(*) AS qtd
 FROM transacoes GROUP BY 1, 2
 """
@@ -85,7 +85,7 @@ SELECT timestamp_carga,
        count(*) FILTER (WHERE valor IS NULL OR valor <= 0) AS valor_invalido,
        count(*) FILTER (WHERE cpf IS NULL OR length(cpf) <> 14 OR NOT contains(cpf, '.') OR NOT contains(cpf, '-')) AS cpf_invalido,
        count(*) FILTER (WHERE banco_origem IS NULL OR banco_origem NOT IN ('001', '237', '104', '341', '033')) AS banco_desconhecido,
-       count(*) FILTER (WHERE date_diff('day', {EVENT_DATE}, CAST(timestamp_carga AS DATE)) > 1) AS atrasadas
+       count(*) FILTER (WHERE date_diff('day', {EVENT_DATE}, CAST(timezone('UTC', timestamp_carga) AS DATE)) > 1) AS atrasadas
 FROM transacoes GROUP BY timestamp_carga
 """
 
@@ -328,9 +328,56 @@ PLAIN = {
 }
 
 
+CUSTOMER_CREDIT_SCORE_SQL = """
+SELECT id_cliente, CAST(300 + (('0x' || substr(md5('score42:' || id_cliente), 1, 15))::BIGINT) % 551 AS INT) AS score_credito
+FROM (SELECT DISTINCT id_cliente FROM transacoes)
+"""
+
+MISSING_SIDES = "SELECT id_transacao, CAST(NULL AS BIGINT) AS fraude, CAST(NULL AS VARCHAR) AS emprestimo FROM silver"
+
+
+_MARKETING = [
+    ("age", True), ("job", False), ("marital", False), ("education", False), ("default", False),
+    ("balance", True), ("housing", False), ("loan", False), ("contact", False), ("day", True),
+    ("month", False), ("duration", True), ("campaign", True), ("pdays", True), ("previous", True),
+    ("poutcome", False), ("deposit", False),
+]
+_FIELDS = """list_transform(regexp_extract_all({line}, '(?:^|,)("[^"]*"|[^,]*)', 1), lambda f: regexp_replace(f, '^"(.*)"$', '\\1'))"""
+_CSV_LINES = f"""
+WITH l AS (SELECT arquivo, num_linha, texto, regexp_replace(texto, '\\r$', '') AS line FROM linhas_csv),
+h AS (
+    SELECT arquivo, {_FIELDS.format(line="regexp_replace(line, '^\\x{FEFF}', '')")} AS header
+    FROM l WHERE num_linha = 1
+),
+d AS (
+    SELECT l.*, h.header, {_FIELDS.format(line="line")} AS fields
+    FROM l LEFT JOIN h USING (arquivo) WHERE num_linha > 1
+),
+v AS (
+    SELECT *, {", ".join(f"fields[list_position(header, '{c}')] AS \"_{c}\"" for c, _ in _MARKETING)},
+           CASE WHEN line = '' THEN 'vazia'
+                WHEN len(fields) <> 17 THEN 'campos'
+                WHEN NOT ({" AND ".join(f"coalesce(regexp_full_match(\"_{c}\", '-?[0-9]+'), false)" for c, i in _MARKETING if i)}) THEN 'inteiro'
+           END AS motivo
+    FROM d
+)
+"""
+PARSE_MARKETING_CSV_SQL = _CSV_LINES + f"""
+SELECT arquivo, num_linha, {", ".join((f'TRY_CAST("_{c}" AS BIGINT)' if i else f'"_{c}"') + f' AS "{c}"' for c, i in _MARKETING)}
+FROM v WHERE motivo IS NULL
+"""
+QUARANTINE_CSV_LINES_SQL = _CSV_LINES + "SELECT arquivo, num_linha, texto, motivo FROM v WHERE motivo IS NOT NULL"
+
+
 def queries() -> dict[str, str]:
     """Query name to DuckDB SQL over the landed tables registered as views."""
     out = dict(PLAIN)
+    out["customer_credit_score"] = CUSTOMER_CREDIT_SCORE_SQL
+    out["parse_marketing_csv"] = PARSE_MARKETING_CSV_SQL
+    out["quarantine_csv_lines"] = QUARANTINE_CSV_LINES_SQL
+    out["enrich_missing_side"] = layered(MISSING_SIDES)
+    out["daily_medallion_run"] = layered("SELECT * FROM gold")
+    out["restart_daily_run"] = layered("SELECT * FROM gold")
     out.update({name: layered(body) for name, body in {**GOLD_REPORTS, **LANDED}.items()})
     out["duplicate_conflicts"] = DUPLICATE_CONFLICTS
     out["data_quality_report"] = layered(DATA_QUALITY_REPORT)
