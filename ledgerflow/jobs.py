@@ -204,6 +204,14 @@ def gold_date_range_report(
     return reports.gold_date_range_report(stored_gold(spark, data_dir), inicio, fim)
 
 
+def fraud_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.fraud_rate_by_hour(stored_gold(spark, data_dir))
+
+
+def fraud_rate_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.fraud_rate_by_age_band(stored_gold(spark, data_dir))
+
+
 def municipality_weights_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.municipality_weights_by_state(entries(spark, data_dir))
 

@@ -2,7 +2,7 @@
 
 Every value is derived from a hash of (seed, column, row number), so the rows do
 not depend on how the range is partitioned and a rerun with the same seed and
-``as_of`` makes the same table.  Distributions follow the original simulator:
+``as_of`` makes the same table.  Distributions:
 a new customer per row, amounts uniform on -1000 to 10000 with two decimals,
 events spread over the 30 days before ``as_of``, one credit score per customer.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerflow import schemas
 from ledgerflow.functions.hashing import md5_int60, uniform_int
 
-# Category values of the simulated columns, as the original simulator draws them.
+# Category values of the simulated columns (the domains the pipeline knows).
 PAYMENT_TYPES = ["PIX", "TED", "DOC", "Cartão"]
 BANK_CODES = ["001", "237", "104", "341", "033"]
 GENDERS = ["Masculino", "Feminino", "Outro"]
@@ -31,7 +31,7 @@ EDUCATION = [
     "Doutorado",
 ]
 WEATHER = ["Ensolarado", "Chuva", "Nublado", "Tempestade", "Neve"]
-# A short list of job titles; the original drew free text from a name generator.
+# A short list of job titles; real job titles are free text.
 JOBS = ["Analista", "Professor", "Engenheiro", "Vendedor", "Enfermeiro", "Motorista", "Advogado", "Contador"]
 
 WINDOW_SECONDS = 30 * 24 * 3600

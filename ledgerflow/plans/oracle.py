@@ -250,6 +250,21 @@ SELECT q.banco_origem_nome, q.fraude, q.n, q.q1, q.mediana, q.q3,
        count(*) FILTER (WHERE CAST(g.valor AS DOUBLE) < q.q1 - 1.5 * (q.q3 - q.q1) OR CAST(g.valor AS DOUBLE) > q.q3 + 1.5 * (q.q3 - q.q1)) AS outliers
 FROM q JOIN gold g ON g.banco_origem_nome = q.banco_origem_nome AND g.fraude IS NOT DISTINCT FROM q.fraude AND g.valor IS NOT NULL
 GROUP BY ALL""",
+    "fraud_rate_by_hour": f"""
+, h AS (SELECT {HOUR_CASE.format(c='hora_transacao')} AS hora, fraude FROM gold)
+SELECT hora, count(*) AS qtd, count(fraude) AS rotuladas, count(*) FILTER (WHERE fraude = 1) AS fraudes,
+       CASE WHEN count(fraude) > 0 THEN 100.0 * count(*) FILTER (WHERE fraude = 1) / count(fraude) END AS taxa
+FROM h WHERE hora IS NOT NULL GROUP BY hora ORDER BY hora""",
+    "fraud_rate_by_age_band": """
+, b AS (
+    SELECT CASE WHEN idade BETWEEN 18 AND 25 THEN '18-25' WHEN idade BETWEEN 26 AND 35 THEN '26-35'
+                WHEN idade BETWEEN 36 AND 45 THEN '36-45' WHEN idade BETWEEN 46 AND 60 THEN '46-60'
+                WHEN idade BETWEEN 61 AND 120 THEN '61+' ELSE 'invalida' END AS faixa_etaria, fraude
+    FROM gold
+)
+SELECT faixa_etaria, count(*) AS qtd, count(fraude) AS rotuladas, count(*) FILTER (WHERE fraude = 1) AS fraudes,
+       CASE WHEN count(fraude) > 0 THEN 100.0 * count(*) FILTER (WHERE fraude = 1) / count(fraude) END AS taxa
+FROM b GROUP BY faixa_etaria""",
     "build_silver": "SELECT * FROM silver",
     "build_gold": "SELECT * FROM gold",
 }

@@ -323,3 +323,34 @@ def municipality_weights_by_state(entries: DataFrame) -> DataFrame:
     # One row per state: the total over this small aggregate is cheap.
     total = F.sum("municipios").over(Window.partitionBy(F.lit(1)))
     return per_state.select("estado", "municipios", (F.col("municipios") / total).cast("double").alias("peso"))
+
+
+def _rate_table(grouped) -> DataFrame:
+    agg = grouped.agg(
+        F.count(F.lit(1)).alias("qtd"),
+        F.count("fraude").alias("rotuladas"),
+        F.count_if(_is_fraud()).alias("fraudes"),
+    )
+    return agg.withColumn(
+        "taxa", F.when(F.col("rotuladas") > 0, F.lit(100.0) * F.col("fraudes") / F.col("rotuladas"))
+    )
+
+
+def fraud_rate_by_hour(gold: DataFrame) -> DataFrame:
+    """Rows, labelled rows, frauds and fraud rate per valid hour of day, by hour."""
+    hours = gold.select(extract_hour(F.col("hora_transacao")).alias("hora"), "fraude").where(F.col("hora").isNotNull())
+    return _rate_table(hours.groupBy("hora")).orderBy("hora")
+
+
+# Age bands of the customer at the transaction: inclusive bounds.
+AGE_BANDS = [("18-25", 18, 25), ("26-35", 26, 35), ("36-45", 36, 45), ("46-60", 46, 60), ("61+", 61, 120)]
+INVALID_AGE = "invalida"
+
+
+def fraud_rate_by_age_band(gold: DataFrame) -> DataFrame:
+    """Rows, labelled rows, frauds and fraud rate per age band; ages that are null,
+    under 18 or over 120 form the band 'invalida'."""
+    band = F.lit(INVALID_AGE)
+    for name, low, high in reversed(AGE_BANDS):
+        band = F.when(F.col("idade").between(low, high), F.lit(name)).otherwise(band)
+    return _rate_table(gold.select(band.alias("faixa_etaria"), "fraude").groupBy("faixa_etaria"))

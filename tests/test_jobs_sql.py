@@ -11,7 +11,7 @@ from ledgerflow.plans import oracle
 from .compare import diff, duckdb_for, rows_of_duckdb, rows_of_spark
 
 NAMES = sorted(oracle.queries())
-ORDERED = {"frauds_by_state", "top_fraud_banks", "transactions_by_hour", "avg_amount_by_state", "payment_type_counts"}
+ORDERED = {"frauds_by_state", "top_fraud_banks", "transactions_by_hour", "avg_amount_by_state", "payment_type_counts", "fraud_rate_by_hour"}
 
 
 @pytest.fixture(scope="module")
