@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
+from ledgerflow.functions.dates import load_stamp, split_datetime
 from ledgerflow.functions.hashing import md5_int60, uniform_int
 
 # Category values of the simulated columns (the domains the pipeline knows).
@@ -78,14 +79,12 @@ def generate_transactions(spark: SparkSession, n: int, seed: int, as_of: dt.date
         _pick(PAYMENT_TYPES, "tipo", key).alias("tipo"),
         _pick(BANK_CODES, "origem", key).alias("banco_origem"),
         _pick(BANK_CODES, "destino", key).alias("banco_destino"),
-        F.date_format(instant, "yyyy-MM-dd").alias("data_transacao"),
-        F.date_format(instant, "HH:mm:ss").alias("hora_transacao"),
-        F.date_format(instant, "yyyy-MM-dd'T'HH:mm:ss").alias("datahora"),
+        *[c.alias(name) for name, c in split_datetime(instant).items()],
         uniform_int(f"{seed}:score", customer, 300, 850).cast("string").alias("score_credito"),
         _pick(WEATHER, "clima", key).alias("clima"),
         _pick(EDUCATION, "escolaridade", key).alias("escolaridade"),
         _pick(JOBS, "profissao", key).alias("profissao"),
-        F.lit(as_of).cast("timestamp").alias("timestamp_carga"),
+        load_stamp(as_of).alias("timestamp_carga"),
         F.lit(None).cast("double").alias("latitude"),
         F.lit(None).cast("double").alias("longitude"),
     )
