@@ -511,12 +511,16 @@ def quarantine_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("quarentena_csv")
 
 
-def read_zipped_csv(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """``(parsed, quarantined)`` from every zip archive under ``folder``."""
+def read_zipped_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed marketing rows from every zip archive under ``folder``; the lines that
+    cannot be parsed are stored apart.  Archives are only read."""
     from ledgerflow.sources.csv_lines import parse_csv_lines
     from ledgerflow.sources.zipped import read_zipped_lines
 
-    return parse_csv_lines(read_zipped_lines(spark, folder))
+    parsed, rejected = parse_csv_lines(read_zipped_lines(spark, folder))
+    store = fresh_store(spark, "zip-quarentena")
+    store.write(rejected, "quarentena_csv")
+    return parsed
 
 
 def load_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,6 +67,7 @@ class DailyRun:
     as_of: str = "2026-12-02"
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
     numbering: dict = field(default_factory=dict)
+    _warned: set = field(default_factory=set)
 
     # -- inputs ---------------------------------------------------------------
     def raw(self) -> DataFrame:
@@ -76,7 +77,9 @@ class DailyRun:
 
     def side(self, path: str | None, schema, name: str) -> DataFrame | None:
         if path is None or not fs.exists(self.spark, path):
-            log.warning("side table %s is missing at %s; its columns stay null", name, path)
+            if name not in self._warned:
+                self._warned.add(name)
+                log.warning("side table %s is missing at %s; its columns stay null", name, path)
             return None
         return self.spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
 

@@ -105,3 +105,18 @@ def test_incremental_table_merges_loads_as_deltas(spark, small_dir, tmp_path):
     assert _rows(table.current()) == expected
     table.merge(raw.where(F.col("timestamp_carga") == stamps[14]), stamps[14])
     assert _rows(table.current()) == _rows(incremental.replay(raw.where(F.col("timestamp_carga") <= stamps[14])))
+
+
+def test_each_missing_side_warns_once(spark, small_dir, tmp_path, caplog):
+    import logging
+
+    sources = Sources.in_folder(small_dir)
+    sources.fraud = f"{tmp_path}/none/fraude_cartao.parquet"
+    sources.marketing = f"{tmp_path}/none/marketing_bancario.parquet"
+    run = DailyRun(spark, sources, LayerStore(spark, str(tmp_path / "s")))
+    with caplog.at_level(logging.WARNING, logger="ledgerflow.plans.medallion"):
+        for stage in ["ingest_fraud", "ingest_marketing", "silver"]:
+            getattr(run, f"_stage_{stage}")()
+    warnings = [r.getMessage() for r in caplog.records if r.levelno == logging.WARNING]
+    assert len(warnings) == 2
+    assert any("fraude_cartao" in w for w in warnings) and any("marketing_bancario" in w for w in warnings)
