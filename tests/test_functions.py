@@ -24,6 +24,7 @@ def apply(spark, fn, values, type_="string"):
 
 
 def test_mask_vectors(spark):
+    # Taxpayer numbers here are made up for the test.
     values = ["123.456.789-00", "123456789", None, "12345678901", "1234567890", "12", "", "ÁÉÍ.456.789-çã"]
     assert apply(spark, mask_cpf, values) == [
         "123.***.***-00",
@@ -44,6 +45,7 @@ def test_mask_twice_changes_the_null_text(spark):
 
 
 def test_cpf_checks(spark):
+    # Made-up taxpayer numbers, well and badly formed.
     values = ["123.456.789-00", "abc.def.ghi-jk", "123 456 789-00", "12345678901", " 123.456.789-00 ", "x123.456.789-00", None]
     df = one_column(spark, values).select(
         has_cpf_length(F.col("x")), has_cpf_punctuation(F.col("x")), is_well_formed_cpf(F.col("x")), contains_cpf_pattern(F.col("x"))

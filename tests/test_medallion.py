@@ -37,6 +37,7 @@ def test_restart_gives_one_uninterrupted_run(spark, small_dir, tmp_path, uninter
 
 
 def test_a_partial_version_is_never_read(spark, small_dir, tmp_path):
+    # A half-written version folder, made up for the test.
     store = LayerStore(spark, str(tmp_path))
     df = spark.createDataFrame([(1,)], "a int")
     store.write(df, "t")

@@ -123,3 +123,14 @@ def test_location_pairs_come_from_one_entry(spark):
     again = {r["id_transacao"]: r["cidade"] for r in assign_location(tx.repartition(7), entries).collect()}
     assert again == {r["id_transacao"]: r["cidade"] for r in got.collect()}
     assert got.count() == 400
+
+
+def test_silver_is_the_same_with_distributed_numbering(spark, small_dir):
+    from ledgerflow import jobs
+    from ledgerflow.plans.layers import build_silver
+
+    raw = jobs.read_transactions(spark, small_dir)
+    args = (raw, jobs.entries(spark, small_dir), jobs.fraud_rows(spark, small_dir), jobs.marketing_rows(spark, small_dir))
+    single = build_silver(*args)
+    spread = build_silver(*args, single_task_rows=50, rows_per_partition=120)
+    assert sorted(map(repr, map(tuple, spread.collect()))) == sorted(map(repr, map(tuple, single.collect())))

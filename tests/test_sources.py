@@ -29,6 +29,7 @@ def _lines(spark, files):
 
 
 def test_csv_lines_parse_and_quarantine(spark):
+    # Made-up CSV lines, including malformed ones.
     files = {
         "a/bank.csv": ["﻿" + HEADER + "\r", GOOD + "\r", GOOD + "\r", "\r", "1,2,3\r"],
         "b/bank.csv": [
@@ -92,6 +93,7 @@ def test_scan_layer_any_layout(spark, scratch, small_dir):
 
 
 def test_corrupt_file_raises(spark, scratch):
+    # A deliberately corrupt file, made up for the test.
     os.makedirs(f"{scratch}/bad")
     with open(f"{scratch}/bad/part-0.parquet", "wb") as f:
         f.write(b"not a parquet file")
@@ -138,6 +140,7 @@ def test_counter_update_is_additive_and_idempotent(spark, scratch):
 
 
 def test_municipality_fallbacks(spark, scratch):
+    # Made-up municipality records with broken paths.
     rows = [
         (1, "A", {"id": 1, "nome": "m", "mesorregiao": {"id": 1, "nome": "x", "UF": {"id": 1, "sigla": "SP", "nome": "S", "regiao": None}}}),
         (2, "B", None),
