@@ -37,24 +37,32 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+_ROOTS: dict[int, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for stored layers and checkpoints.
 
-    It is the session's ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder).  Only a local session without one gets a fresh temporary folder;
-    a cluster session must name a shared folder.
+    It is the session's ``spark.checkpoint.dir``, else the context's checkpoint
+    folder.  Only a local session without either gets a fresh temporary folder
+    (set as the context's checkpoint folder); a cluster session must name a
+    folder every executor can reach.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not is_local(spark):
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a folder shared by all executors"
-            )
-        root = tempfile.mkdtemp(prefix="ledgerflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        log.info("no checkpoint folder configured; using %s", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd-checkpoints")
-    return root.rstrip("/")
+    if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root.rstrip("/") + "/rdd-checkpoints")
+        return root.rstrip("/")
+    key = id(sc)
+    if key not in _ROOTS:
+        existing = sc.getCheckpointDir()
+        if existing:
+            _ROOTS[key] = existing.rstrip("/")
+        elif not is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        else:
+            _ROOTS[key] = tempfile.mkdtemp(prefix="ledgerflow-")
+            sc.setCheckpointDir(_ROOTS[key] + "/rdd-checkpoints")
+            log.info("no checkpoint folder configured; using %s", _ROOTS[key])
+    return _ROOTS[key]
