@@ -64,17 +64,23 @@ def check_accepted_banks(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 
 
 def _checks(layer: DataFrame, name: str, with_cpf: bool, bank_cols: list[str], allowed: list[str]) -> DataFrame:
-    parts = [
-        tag(repeated_keys(layer), verificacao="id_unico"),
-        tag(non_positive(layer), verificacao="valor_positivo"),
-    ]
+    """All checks of one layer in two passes: one aggregation for the row-level
+    checks and one grouping by id for repeated ids."""
+    cpf = F.col("cpf")
+    row_checks = {
+        "valor_positivo": F.count_if(F.col("valor") <= 0),
+        "banco_aceito": sum(
+            (F.count_if(F.col(c).isNull() | ~F.col(c).isin(allowed)) for c in bank_cols[1:]),
+            F.count_if(F.col(bank_cols[0]).isNull() | ~F.col(bank_cols[0]).isin(allowed)),
+        ),
+    }
     if with_cpf:
-        cpf = cpf_format(layer)
-        parts.append(cpf.select(F.lit("cpf_pontuacao").alias("verificacao"), F.col("sem_pontuacao").alias("violacoes")))
-        parts.append(cpf.select(F.lit("cpf_padrao").alias("verificacao"), F.col("fora_do_padrao").alias("violacoes")))
-    banks = outside_list(layer, bank_cols, allowed).agg(F.sum("violacoes").cast("bigint").alias("violacoes"))
-    parts.append(tag(banks, verificacao="banco_aceito"))
-    merged = reduce(DataFrame.unionByName, parts)
+        row_checks["cpf_pontuacao"] = F.count_if(cpf.isNotNull() & ~has_cpf_punctuation(cpf))
+        row_checks["cpf_padrao"] = F.count_if(cpf.isNotNull() & ~contains_cpf_pattern(cpf))
+    counts = layer.agg(*[v.cast("bigint").alias(k) for k, v in row_checks.items()])
+    pairs = ", ".join(f"'{k}', `{k}`" for k in row_checks)
+    stacked = counts.selectExpr(f"stack({len(row_checks)}, {pairs}) as (verificacao, violacoes)")
+    merged = tag(repeated_keys(layer), verificacao="id_unico").unionByName(stacked)
     return merged.select(F.lit(name).alias("camada"), "verificacao", F.col("violacoes").cast("bigint"))
 
 
