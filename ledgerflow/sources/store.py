@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -20,7 +21,9 @@ from ledgerflow.sources import fs
 
 log = logging.getLogger(__name__)
 
-_VERSION = re.compile(r"^v(\d{6})$")
+# ``v<sequence>-<writer>``: the writer suffix keeps two concurrent writers of the
+# same layer from sharing a folder; readers take the highest committed one.
+_VERSION = re.compile(r"^v(\d{6})(-[0-9a-f]+)?$")
 
 # Version folders never change once committed, so the DataFrame read from one
 # (with its file listing) can be reused by every later reader in the session.
@@ -37,24 +40,24 @@ class LayerStore:
     def path(self, layer: str) -> str:
         return f"{self.root}/{layer}"
 
-    def _versions(self, layer: str) -> list[tuple[int, str, bool]]:
+    def _versions(self, layer: str) -> list[tuple[int, str, str, bool]]:
         out = []
         for e in fs.list_dir(self.spark, self.path(layer)):
             m = _VERSION.match(e.name)
             if m and e.is_dir:
                 done = fs.exists(self.spark, f"{e.path}/_SUCCESS")
-                out.append((int(m.group(1)), e.path, done))
+                out.append((int(m.group(1)), e.name, e.path, done))
         return sorted(out)
 
     def current(self, layer: str) -> str | None:
         """Folder of the newest committed version, or None."""
-        done = [p for _, p, ok in self._versions(layer) if ok]
+        done = [p for _, _, p, ok in self._versions(layer) if ok]
         return done[-1] if done else None
 
     def next_version(self, layer: str) -> str:
         versions = self._versions(layer)
         n = versions[-1][0] + 1 if versions else 1
-        return f"{self.path(layer)}/v{n:06d}"
+        return f"{self.path(layer)}/v{n:06d}-{uuid.uuid4().hex[:8]}"
 
     def write(
         self,
