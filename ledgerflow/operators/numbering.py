@@ -12,7 +12,10 @@ sorts globally:
 3. give each row its partition's offset plus its index inside the partition.
 
 Rows equal in every ordering column are interchangeable, so the salt does not
-change the output when the order covers all columns.  Small inputs, up to
+change the output when the order covers all columns.  The salt makes the
+range-partitioning stage's output indeterminate; Spark then re-runs that whole
+stage rather than single tasks when an executor is lost, and once the
+checkpoint is written the layout no longer changes.  Small inputs, up to
 ``single_task_rows``, use the plain window, which is faster there.
 """
 
