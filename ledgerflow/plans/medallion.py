@@ -8,6 +8,7 @@ from __future__ import annotations
 import logging
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,9 @@ from ledgerflow.sources.store import LayerStore
 log = logging.getLogger(__name__)
 
 STAGES = ["ingest_fraud", "ingest_marketing", "bronze", "silver", "gold", "counter"]
+# Stages of one group do not read each other's output, so they run side by side
+# (Spark takes jobs from several threads); groups run in order.
+STAGE_GROUPS = [["ingest_fraud", "ingest_marketing", "bronze"], ["silver"], ["gold"], ["counter"]]
 
 
 @dataclass
@@ -101,22 +105,29 @@ class DailyRun:
         self.store.mark(f"{self.run_id}.{stage}")
 
     def run(self, stop_after: str | None = None) -> DataFrame:
-        """Run every unfinished stage in order and return the stored Gold rows.
+        """Run every unfinished stage and return the stored Gold rows.
 
         Finished stages are skipped, so calling ``run`` again after a failure
         resumes from the first unfinished stage.  ``stop_after`` raises
-        ``StageStopped`` once that stage is finished.
+        ``StageStopped`` once the group holding that stage is finished.
         """
-        for stage in STAGES:
-            if not self._done(stage):
-                started = time.time()
-                getattr(self, f"_stage_{stage}")()
-                self._finish(stage)
-                log.info("stage %s finished in %.2fs", stage, time.time() - started)
-            if stage == stop_after:
-                raise StageStopped(stage)
+        for group in STAGE_GROUPS:
+            todo = [stage for stage in group if not self._done(stage)]
+            if len(todo) > 1:
+                with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+                    list(pool.map(self._run_stage, todo))
+            elif todo:
+                self._run_stage(todo[0])
+            if stop_after in group:
+                raise StageStopped(stop_after)
         return self.store.read("gold", schemas.GOLD)
 
+    def _run_stage(self, stage: str) -> None:
+        started = time.time()
+        getattr(self, f"_stage_{stage}")()
+        self._finish(stage)
+        log.info("stage %s finished in %.2fs", stage, time.time() - started)
+
     def _stage_ingest_fraud(self) -> None:
         src = self.side(self.sources.fraud, schemas.FRAUD_CSV, "fraude_cartao")
         if src is not None:
