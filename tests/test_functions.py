@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import unicodedata
 from decimal import Decimal
 
 import pytest
@@ -146,13 +147,19 @@ def test_hash_is_repeatable_and_matches_md5(spark):
     assert len(set(scores)) > 400
 
 
-@pytest.mark.parametrize("value", ["PIX", " pix ", "Pix", "CARTÃO", "Cartão", "cartão", "Cartão", "ted", "Doc", "boleto", None])
-def test_payment_type_normalisation(spark, value):
+NFD_CARD = unicodedata.normalize("NFD", "Cartão")
+
+
+@pytest.mark.parametrize(
+    "value, expected",
+    [
+        ("PIX", "PIX"), (" pix ", "PIX"), ("Pix", "PIX"), ("CARTÃO", "Cartão"), ("Cartão", "Cartão"),
+        ("cartão", "Cartão"), (NFD_CARD, "Cartão"), (" " + NFD_CARD.upper() + "\t", "Cartão"),
+        ("ted", "TED"), ("Doc", "DOC"), ("boleto", "Outro"), (None, None),
+    ],
+)
+def test_payment_type_normalisation(spark, value, expected):
     from ledgerflow.plans.reports import _canonical_payment_type
 
     got = one_column(spark, [value]).select(_canonical_payment_type(F.col("x"))).first()[0]
-    expected = {
-        "PIX": "PIX", " pix ": "PIX", "Pix": "PIX", "CARTÃO": "Cartão", "Cartão": "Cartão", "cartão": "Cartão",
-        "Cartão": "Cartão", "ted": "TED", "Doc": "DOC", "boleto": "Outro", None: None,
-    }[value]
     assert got == expected
