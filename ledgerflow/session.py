@@ -10,21 +10,37 @@ from pyspark.sql import SparkSession
 log = logging.getLogger(__name__)
 
 
-def build_session(app_name: str = "ledgerflow", master: str | None = None) -> SparkSession:
-    """A session configured for these jobs: UTC, adaptive execution, no UI."""
+def build_session(
+    app_name: str = "ledgerflow",
+    master: str | None = None,
+    partition_bytes: str = "256m",
+    initial_shuffle_partitions: int | None = None,
+) -> SparkSession:
+    """A session configured for these jobs: UTC, adaptive execution, no UI.
+
+    ``partition_bytes`` sizes both scan splits and the partitions adaptive
+    execution coalesces shuffles into, so a task's input stays bounded whatever
+    the data size.  On a large cluster, set ``initial_shuffle_partitions`` high
+    (several per core) and let adaptive execution merge the small ones.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    spark = (
+    builder = (
         builder.config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", partition_bytes)
+        .config("spark.sql.files.maxPartitionBytes", partition_bytes)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
     )
-    return spark
+    if initial_shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(initial_shuffle_partitions)).config(
+            "spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(initial_shuffle_partitions)
+        )
+    return builder.getOrCreate()
 
 
 def use_utc(spark: SparkSession) -> None:
