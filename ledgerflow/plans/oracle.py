@@ -185,46 +185,60 @@ FROM transacoes
 """
 
 # Reports over the gold view.
-GOLD_REPORTS = {
-    "report_headline": """
+# Reports over the gold view, each after the layer CTEs.
+REPORT_HEADLINE_SQL = layered("""
 SELECT count(*) AS total_transacoes, CAST(coalesce(sum(fraude), 0) AS BIGINT) AS total_fraudes,
        100.0 * avg(fraude) AS taxa_fraude,
        CASE WHEN count(fraude) > 0 THEN printf('%.2f', round(CAST(100.0 * avg(fraude) AS DECIMAL(38, 10)), 2)) || '%' END AS taxa_fraude_texto
-FROM gold""",
-    "daily_counts_by_fraud": "SELECT data_part, fraude, count(*) AS qtd FROM gold GROUP BY ALL",
-    "frauds_by_state": """
+FROM gold""")
+
+DAILY_COUNTS_BY_FRAUD_SQL = layered("SELECT data_part, fraude, count(*) AS qtd FROM gold GROUP BY ALL")
+
+FRAUDS_BY_STATE_SQL = layered("""
 SELECT estado, count(*) AS qtd_fraudes FROM gold WHERE fraude = 1 AND estado IS NOT NULL
-GROUP BY estado ORDER BY qtd_fraudes DESC, estado""",
-    "transactions_by_hour": f"""
+GROUP BY estado ORDER BY qtd_fraudes DESC, estado""")
+
+TRANSACTIONS_BY_HOUR_SQL = layered(f"""
 SELECT hora, count(*) AS qtd_transacoes FROM (SELECT {HOUR_CASE.format(c='hora_transacao')} AS hora FROM gold)
-WHERE hora IS NOT NULL GROUP BY hora ORDER BY hora""",
-    "avg_amount_by_state": """
+WHERE hora IS NOT NULL GROUP BY hora ORDER BY hora""")
+
+AVG_AMOUNT_BY_STATE_SQL = layered("""
 SELECT estado, CAST(sum(valor) AS DOUBLE) / count(valor) AS valor FROM gold WHERE estado IS NOT NULL
-GROUP BY estado ORDER BY estado""",
-    "distinct_bank_names": """
-SELECT banco_origem_nome AS banco_nome FROM gold UNION SELECT banco_destino_nome FROM gold""",
-    "top_fraud_banks": """
+GROUP BY estado ORDER BY estado""")
+
+DISTINCT_BANK_NAMES_SQL = layered("""
+SELECT banco_origem_nome AS banco_nome FROM gold UNION SELECT banco_destino_nome FROM gold""")
+
+TOP_FRAUD_BANKS_SQL = layered("""
 SELECT banco_origem_nome AS "Banco", count(*) AS "Fraudes" FROM gold
 WHERE fraude = 1 AND banco_origem_nome IS NOT NULL
-GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 10""",
-    "payment_type_counts": "SELECT tipo, count(*) AS qtd FROM gold WHERE tipo IS NOT NULL GROUP BY tipo ORDER BY qtd DESC, tipo",
-    "geo_points": "SELECT id_transacao, latitude, longitude FROM gold WHERE latitude IS NOT NULL AND longitude IS NOT NULL",
-    "display_date_roundtrip": """
-SELECT id_transacao, data_transacao, data_part, CAST(try_strptime(data_transacao, '%d/%m/%Y') AS DATE) AS data_lida FROM gold""",
-    "daily_bank_volume": """
+GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 10""")
+
+PAYMENT_TYPE_COUNTS_SQL = layered("SELECT tipo, count(*) AS qtd FROM gold WHERE tipo IS NOT NULL GROUP BY tipo ORDER BY qtd DESC, tipo")
+
+GEO_POINTS_SQL = layered("SELECT id_transacao, latitude, longitude FROM gold WHERE latitude IS NOT NULL AND longitude IS NOT NULL")
+
+DISPLAY_DATE_ROUNDTRIP_SQL = layered("""
+SELECT id_transacao, data_transacao, data_part, CAST(try_strptime(data_transacao, '%d/%m/%Y') AS DATE) AS data_lida FROM gold""")
+
+DAILY_BANK_VOLUME_SQL = layered("""
 SELECT data_part, banco_origem_nome, count(*) AS qtd, sum(valor) AS valor_total,
        count(fraude) AS rotuladas, count(*) FILTER (WHERE fraude = 1) AS fraudes
-FROM gold GROUP BY ALL""",
-    "bank_flow_matrix": """
-SELECT banco_origem_nome, banco_destino_nome, count(*) AS qtd, sum(valor) AS valor_total FROM gold GROUP BY ALL""",
-    "fraud_by_state_city_rollup": """
+FROM gold GROUP BY ALL""")
+
+BANK_FLOW_MATRIX_SQL = layered("""
+SELECT banco_origem_nome, banco_destino_nome, count(*) AS qtd, sum(valor) AS valor_total FROM gold GROUP BY ALL""")
+
+FRAUD_BY_STATE_CITY_ROLLUP_SQL = layered("""
 SELECT CASE grouping(estado, cidade) WHEN 0 THEN 'cidade' WHEN 1 THEN 'estado' ELSE 'total' END AS nivel,
        estado, cidade, count(*) AS qtd, count(*) FILTER (WHERE fraude = 1) AS fraudes
-FROM gold GROUP BY ROLLUP (estado, cidade)""",
-    "gold_date_range_report": """
+FROM gold GROUP BY ROLLUP (estado, cidade)""")
+
+GOLD_DATE_RANGE_REPORT_SQL = layered("""
 SELECT data_part, count(*) AS qtd, count(*) FILTER (WHERE fraude = 1) AS fraudes, sum(valor) AS valor_total
-FROM gold WHERE data_part BETWEEN DATE '2026-11-10' AND DATE '2026-11-16' GROUP BY data_part""",
-    "fraud_rate_by_payment_type": """
+FROM gold WHERE data_part BETWEEN DATE '2026-11-10' AND DATE '2026-11-16' GROUP BY data_part""")
+
+FRAUD_RATE_BY_PAYMENT_TYPE_SQL = layered("""
 , t AS (
     SELECT CASE WHEN tipo IS NULL THEN NULL
                 WHEN lower(trim(nfc_normalize(tipo))) = 'pix' THEN 'PIX'
@@ -236,8 +250,9 @@ FROM gold WHERE data_part BETWEEN DATE '2026-11-10' AND DATE '2026-11-16' GROUP
 )
 SELECT tipo, count(*) AS qtd, count(fraude) AS rotuladas, count(*) FILTER (WHERE fraude = 1) AS fraudes,
        CASE WHEN count(fraude) > 0 THEN 100.0 * count(*) FILTER (WHERE fraude = 1) / count(fraude) END AS taxa
-FROM t GROUP BY tipo""",
-    "amount_box_stats": """
+FROM t GROUP BY tipo""")
+
+AMOUNT_BOX_STATS_SQL = layered("""
 , q AS (
     SELECT banco_origem_nome, fraude, count(*) AS n,
            quantile_cont(CAST(valor AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(valor AS DOUBLE), 0.5) AS mediana,
@@ -249,13 +264,15 @@ SELECT q.banco_origem_nome, q.fraude, q.n, q.q1, q.mediana, q.q3,
        max(CAST(g.valor AS DOUBLE)) FILTER (WHERE CAST(g.valor AS DOUBLE) <= q.q3 + 1.5 * (q.q3 - q.q1)) AS bigode_superior,
        count(*) FILTER (WHERE CAST(g.valor AS DOUBLE) < q.q1 - 1.5 * (q.q3 - q.q1) OR CAST(g.valor AS DOUBLE) > q.q3 + 1.5 * (q.q3 - q.q1)) AS outliers
 FROM q JOIN gold g ON g.banco_origem_nome = q.banco_origem_nome AND g.fraude IS NOT DISTINCT FROM q.fraude AND g.valor IS NOT NULL
-GROUP BY ALL""",
-    "fraud_rate_by_hour": f"""
+GROUP BY ALL""")
+
+FRAUD_RATE_BY_HOUR_SQL = layered(f"""
 , h AS (SELECT {HOUR_CASE.format(c='hora_transacao')} AS hora, fraude FROM gold)
 SELECT hora, count(*) AS qtd, count(fraude) AS rotuladas, count(*) FILTER (WHERE fraude = 1) AS fraudes,
        CASE WHEN count(fraude) > 0 THEN 100.0 * count(*) FILTER (WHERE fraude = 1) / count(fraude) END AS taxa
-FROM h WHERE hora IS NOT NULL GROUP BY hora ORDER BY hora""",
-    "fraud_rate_by_age_band": """
+FROM h WHERE hora IS NOT NULL GROUP BY hora ORDER BY hora""")
+
+FRAUD_RATE_BY_AGE_BAND_SQL = layered("""
 , b AS (
     SELECT CASE WHEN idade BETWEEN 18 AND 25 THEN '18-25' WHEN idade BETWEEN 26 AND 35 THEN '26-35'
                 WHEN idade BETWEEN 36 AND 45 THEN '36-45' WHEN idade BETWEEN 46 AND 60 THEN '46-60'
@@ -264,23 +281,30 @@ FROM h WHERE hora IS NOT NULL GROUP BY hora ORDER BY hora""",
 )
 SELECT faixa_etaria, count(*) AS qtd, count(fraude) AS rotuladas, count(*) FILTER (WHERE fraude = 1) AS fraudes,
        CASE WHEN count(fraude) > 0 THEN 100.0 * count(*) FILTER (WHERE fraude = 1) / count(fraude) END AS taxa
-FROM b GROUP BY faixa_etaria""",
-    "build_silver": "SELECT * FROM silver",
-    "build_gold": "SELECT * FROM gold",
-}
-
-LANDED = {
-    "dedup_transactions": "SELECT * FROM dedup",
-    "quarantine_invalid_transactions": """
+FROM b GROUP BY faixa_etaria""")
+
+BUILD_SILVER_SQL = layered("SELECT * FROM silver")
+
+BUILD_GOLD_SQL = layered("SELECT * FROM gold")
+
+
+# Queries over the dedup, valid, silver and gold views.
+DEDUP_TRANSACTIONS_SQL = layered("SELECT * FROM dedup")
+
+QUARANTINE_INVALID_TRANSACTIONS_SQL = layered("""
 SELECT id_transacao, CASE WHEN valor IS NULL OR NOT valor > 0 THEN 'valor'
                           WHEN cpf IS NULL OR length(cpf) <> 14 THEN 'cpf_tamanho'
                           WHEN NOT contains(cpf, '.') OR NOT contains(cpf, '-') THEN 'cpf_pontuacao' END AS motivo
 FROM dedup WHERE NOT (coalesce(valor > 0, false) AND coalesce(length(cpf) = 14, false)
-                      AND coalesce(contains(cpf, '.') AND contains(cpf, '-'), false))""",
-    "assign_location": "SELECT id_transacao, cidade, estado FROM silver",
-    "attach_fraud_label": "SELECT s.id_transacao, n._row AS row_num, s.fraude FROM silver s JOIN numbered n USING (id_transacao)",
-    "attach_loan_flag": "SELECT s.id_transacao, n._row AS row_num, s.emprestimo FROM silver s JOIN numbered n USING (id_transacao)",
-    "cleaning_funnel": """
+                      AND coalesce(contains(cpf, '.') AND contains(cpf, '-'), false))""")
+
+ASSIGN_LOCATION_SQL = layered("SELECT id_transacao, cidade, estado FROM silver")
+
+ATTACH_FRAUD_LABEL_SQL = layered("SELECT s.id_transacao, n._row AS row_num, s.fraude FROM silver s JOIN numbered n USING (id_transacao)")
+
+ATTACH_LOAN_FLAG_SQL = layered("SELECT s.id_transacao, n._row AS row_num, s.emprestimo FROM silver s JOIN numbered n USING (id_transacao)")
+
+CLEANING_FUNNEL_SQL = layered("""
 SELECT * FROM (VALUES
     ('recebidas', (SELECT count(*) FROM transacoes)),
     ('sem_repeticao', (SELECT count(*) FROM dedup)),
@@ -290,21 +314,25 @@ SELECT * FROM (VALUES
     ('com_rotulo', (SELECT count(fraude) FROM silver)),
     ('fraudes', (SELECT count(*) FROM silver WHERE fraude = 1)),
     ('com_emprestimo', (SELECT count(emprestimo) FROM silver))
-) AS t(etapa, linhas)""",
-    "customer_activity": f"""
+) AS t(etapa, linhas)""")
+
+CUSTOMER_ACTIVITY_SQL = layered(f"""
 SELECT v.id_cliente, count(*) AS qtd, sum(s.valor) AS valor_total,
        CAST(sum(s.valor) AS DOUBLE) / count(*) AS valor_medio,
        min({EVENT_TIME.replace('datahora', 'v.datahora')}) AS primeira,
        max({EVENT_TIME.replace('datahora', 'v.datahora')}) AS ultima,
        count(DISTINCT s.banco_origem_nome) AS bancos_origem
-FROM valid v JOIN silver s USING (id_transacao) GROUP BY v.id_cliente""",
-    "check_unique_ids": """
+FROM valid v JOIN silver s USING (id_transacao) GROUP BY v.id_cliente""")
+
+CHECK_UNIQUE_IDS_SQL = layered("""
 SELECT 'bronze' AS camada, count(*) - (SELECT count(*) FROM (SELECT DISTINCT id_transacao FROM transacoes)) AS violacoes FROM transacoes
-UNION ALL SELECT 'silver', count(*) - count(DISTINCT id_transacao) FROM silver""",
-    "check_positive_amounts": """
+UNION ALL SELECT 'silver', count(*) - count(DISTINCT id_transacao) FROM silver""")
+
+CHECK_POSITIVE_AMOUNTS_SQL = layered("""
 SELECT 'bronze' AS camada, count(*) FILTER (WHERE valor <= 0) AS violacoes FROM transacoes
-UNION ALL SELECT 'silver', count(*) FILTER (WHERE valor <= 0) FROM silver""",
-    "check_cpf_format": """
+UNION ALL SELECT 'silver', count(*) FILTER (WHERE valor <= 0) FROM silver""")
+
+CHECK_CPF_FORMAT_SQL = layered("""
 SELECT 'bronze' AS camada,
        count(*) FILTER (WHERE cpf IS NOT NULL AND NOT (contains(cpf, '.') AND contains(cpf, '-'))) AS sem_pontuacao,
        count(*) FILTER (WHERE cpf IS NOT NULL AND NOT regexp_matches(cpf, '[0-9]{3}\\.[0-9]{3}\\.[0-9]{3}-[0-9]{2}')) AS fora_do_padrao
@@ -313,34 +341,15 @@ UNION ALL
 SELECT 'silver',
        count(*) FILTER (WHERE cpf IS NOT NULL AND NOT (contains(cpf, '.') AND contains(cpf, '-'))),
        count(*) FILTER (WHERE cpf IS NOT NULL AND NOT regexp_matches(cpf, '[0-9]{3}\\.[0-9]{3}\\.[0-9]{3}-[0-9]{2}'))
-FROM silver""",
-    "check_accepted_banks": """
+FROM silver""")
+
+CHECK_ACCEPTED_BANKS_SQL = layered("""
 SELECT 'bronze' AS camada, 'banco_origem' AS coluna, count(*) FILTER (WHERE banco_origem IS NULL OR banco_origem NOT IN ('001','237','104','341','033')) AS violacoes FROM transacoes
 UNION ALL SELECT 'bronze', 'banco_destino', count(*) FILTER (WHERE banco_destino IS NULL OR banco_destino NOT IN ('001','237','104','341','033')) FROM transacoes
 UNION ALL SELECT 'silver', 'banco_origem_nome', count(*) FILTER (WHERE banco_origem_nome IS NULL OR banco_origem_nome NOT IN ('Banco do Brasil','Bradesco','Caixa Econômica Federal','Itaú Unibanco','Santander','Desconhecido')) FROM silver
-UNION ALL SELECT 'silver', 'banco_destino_nome', count(*) FILTER (WHERE banco_destino_nome IS NULL OR banco_destino_nome NOT IN ('Banco do Brasil','Bradesco','Caixa Econômica Federal','Itaú Unibanco','Santander','Desconhecido')) FROM silver""",
-}
-
-PLAIN = {
-    "bank_name_lookup": BANK_NAME_LOOKUP_SQL,
-    "mask_cpf": MASK_CPF_SQL,
-    "extract_hour": EXTRACT_HOUR_SQL,
-    "global_row_number": GLOBAL_ROW_NUMBER_SQL,
-    "late_arrivals": LATE_ARRIVALS_SQL,
-    "load_quality_by_batch": LOAD_QUALITY_BY_BATCH_SQL,
-    "score_consistency": SCORE_CONSISTENCY_SQL,
-    "shared_cpf_customers": SHARED_CPF_CUSTOMERS_SQL,
-    "marketing_loan_share_by_job": MARKETING_LOAN_SHARE_BY_JOB_SQL,
-    "fraud_class_balance": FRAUD_CLASS_BALANCE_SQL,
-    "municipality_weights_by_state": MUNICIPALITY_WEIGHTS_BY_STATE_SQL,
-    "load_municipalities": MUNICIPALITY_ENTRIES,
-    "update_daily_counter": UPDATE_DAILY_COUNTER_SQL,
-    "counter_json_roundtrip": COUNTER_TOTALS_SQL,
-    "ingest_fraud_labels": INGEST_FRAUD_LABELS_SQL,
-    "ingest_marketing": INGEST_MARKETING_SQL,
-    "build_bronze": BUILD_BRONZE_SQL,
-    "incremental_silver_upsert": INCREMENTAL_SILVER_UPSERT_SQL,
-}
+UNION ALL SELECT 'silver', 'banco_destino_nome', count(*) FILTER (WHERE banco_destino_nome IS NULL OR banco_destino_nome NOT IN ('Banco do Brasil','Bradesco','Caixa Econômica Federal','Itaú Unibanco','Santander','Desconhecido')) FROM silver""")
+
+
 
 
 CUSTOMER_CREDIT_SCORE_SQL = """
@@ -348,7 +357,7 @@ SELECT id_cliente, CAST(300 + (('0x' || substr(md5('score42:' || id_cliente), 1,
 FROM (SELECT DISTINCT id_cliente FROM transacoes)
 """
 
-MISSING_SIDES = "SELECT id_transacao, CAST(NULL AS BIGINT) AS fraude, CAST(NULL AS VARCHAR) AS emprestimo FROM silver"
+_MISSING_SIDE_COLUMNS = "SELECT id_transacao, CAST(NULL AS BIGINT) AS fraude, CAST(NULL AS VARCHAR) AS emprestimo FROM silver"
 
 
 _MARKETING = [
@@ -384,22 +393,7 @@ FROM v WHERE motivo IS NULL
 QUARANTINE_CSV_LINES_SQL = _CSV_LINES + "SELECT arquivo, num_linha, texto, motivo FROM v WHERE motivo IS NOT NULL"
 
 
-def queries() -> dict[str, str]:
-    """Query name to DuckDB SQL over the landed tables registered as views."""
-    out = dict(PLAIN)
-    out["customer_credit_score"] = CUSTOMER_CREDIT_SCORE_SQL
-    out["parse_marketing_csv"] = PARSE_MARKETING_CSV_SQL
-    out["quarantine_csv_lines"] = QUARANTINE_CSV_LINES_SQL
-    out["enrich_missing_side"] = layered(MISSING_SIDES)
-    out["daily_medallion_run"] = layered("SELECT * FROM gold")
-    out["restart_daily_run"] = layered("SELECT * FROM gold")
-    out.update({name: layered(body) for name, body in {**GOLD_REPORTS, **LANDED}.items()})
-    out["duplicate_conflicts"] = DUPLICATE_CONFLICTS
-    out["data_quality_report"] = layered(DATA_QUALITY_REPORT)
-    return out
-
-
-DUPLICATE_CONFLICTS = """
+DUPLICATE_CONFLICTS_SQL = """
 WITH versions AS (
     SELECT id_transacao, valor, count(*) AS c, min(timestamp_carga) AS f, max(timestamp_carga) AS l
     FROM transacoes
@@ -411,7 +405,7 @@ SELECT id_transacao, sum(c) AS copias, count(*) AS versoes, count(DISTINCT valor
 FROM versions GROUP BY id_transacao HAVING sum(c) > 1
 """
 
-DATA_QUALITY_REPORT = """
+_DATA_QUALITY_CHECKS = """
 , checks AS (
     SELECT 'bronze' AS camada, 'id_unico' AS verificacao, count(*) - (SELECT count(*) FROM (SELECT DISTINCT id_transacao FROM transacoes)) AS violacoes FROM transacoes
     UNION ALL SELECT 'bronze', 'valor_positivo', count(*) FILTER (WHERE valor <= 0) FROM transacoes
@@ -432,3 +426,74 @@ DATA_QUALITY_REPORT = """
 )
 SELECT camada, verificacao, CAST(violacoes AS BIGINT) AS violacoes FROM checks
 """
+
+
+ENRICH_MISSING_SIDE_SQL = layered(_MISSING_SIDE_COLUMNS)
+DAILY_MEDALLION_RUN_SQL = layered("SELECT * FROM gold")
+RESTART_DAILY_RUN_SQL = DAILY_MEDALLION_RUN_SQL
+DATA_QUALITY_REPORT_SQL = layered(_DATA_QUALITY_CHECKS)
+LOAD_MUNICIPALITIES_SQL = MUNICIPALITY_ENTRIES
+COUNTER_JSON_ROUNDTRIP_SQL = COUNTER_TOTALS_SQL
+
+
+def queries() -> dict[str, str]:
+    """Query name to DuckDB SQL over the landed tables registered as views."""
+    return {
+        "report_headline": REPORT_HEADLINE_SQL,
+        "daily_counts_by_fraud": DAILY_COUNTS_BY_FRAUD_SQL,
+        "frauds_by_state": FRAUDS_BY_STATE_SQL,
+        "transactions_by_hour": TRANSACTIONS_BY_HOUR_SQL,
+        "avg_amount_by_state": AVG_AMOUNT_BY_STATE_SQL,
+        "distinct_bank_names": DISTINCT_BANK_NAMES_SQL,
+        "top_fraud_banks": TOP_FRAUD_BANKS_SQL,
+        "payment_type_counts": PAYMENT_TYPE_COUNTS_SQL,
+        "geo_points": GEO_POINTS_SQL,
+        "display_date_roundtrip": DISPLAY_DATE_ROUNDTRIP_SQL,
+        "daily_bank_volume": DAILY_BANK_VOLUME_SQL,
+        "bank_flow_matrix": BANK_FLOW_MATRIX_SQL,
+        "fraud_by_state_city_rollup": FRAUD_BY_STATE_CITY_ROLLUP_SQL,
+        "gold_date_range_report": GOLD_DATE_RANGE_REPORT_SQL,
+        "fraud_rate_by_payment_type": FRAUD_RATE_BY_PAYMENT_TYPE_SQL,
+        "amount_box_stats": AMOUNT_BOX_STATS_SQL,
+        "fraud_rate_by_hour": FRAUD_RATE_BY_HOUR_SQL,
+        "fraud_rate_by_age_band": FRAUD_RATE_BY_AGE_BAND_SQL,
+        "build_silver": BUILD_SILVER_SQL,
+        "build_gold": BUILD_GOLD_SQL,
+        "dedup_transactions": DEDUP_TRANSACTIONS_SQL,
+        "quarantine_invalid_transactions": QUARANTINE_INVALID_TRANSACTIONS_SQL,
+        "assign_location": ASSIGN_LOCATION_SQL,
+        "attach_fraud_label": ATTACH_FRAUD_LABEL_SQL,
+        "attach_loan_flag": ATTACH_LOAN_FLAG_SQL,
+        "cleaning_funnel": CLEANING_FUNNEL_SQL,
+        "customer_activity": CUSTOMER_ACTIVITY_SQL,
+        "check_unique_ids": CHECK_UNIQUE_IDS_SQL,
+        "check_positive_amounts": CHECK_POSITIVE_AMOUNTS_SQL,
+        "check_cpf_format": CHECK_CPF_FORMAT_SQL,
+        "check_accepted_banks": CHECK_ACCEPTED_BANKS_SQL,
+        "bank_name_lookup": BANK_NAME_LOOKUP_SQL,
+        "mask_cpf": MASK_CPF_SQL,
+        "extract_hour": EXTRACT_HOUR_SQL,
+        "global_row_number": GLOBAL_ROW_NUMBER_SQL,
+        "late_arrivals": LATE_ARRIVALS_SQL,
+        "load_quality_by_batch": LOAD_QUALITY_BY_BATCH_SQL,
+        "score_consistency": SCORE_CONSISTENCY_SQL,
+        "shared_cpf_customers": SHARED_CPF_CUSTOMERS_SQL,
+        "marketing_loan_share_by_job": MARKETING_LOAN_SHARE_BY_JOB_SQL,
+        "fraud_class_balance": FRAUD_CLASS_BALANCE_SQL,
+        "municipality_weights_by_state": MUNICIPALITY_WEIGHTS_BY_STATE_SQL,
+        "load_municipalities": LOAD_MUNICIPALITIES_SQL,
+        "update_daily_counter": UPDATE_DAILY_COUNTER_SQL,
+        "counter_json_roundtrip": COUNTER_JSON_ROUNDTRIP_SQL,
+        "ingest_fraud_labels": INGEST_FRAUD_LABELS_SQL,
+        "ingest_marketing": INGEST_MARKETING_SQL,
+        "build_bronze": BUILD_BRONZE_SQL,
+        "incremental_silver_upsert": INCREMENTAL_SILVER_UPSERT_SQL,
+        "customer_credit_score": CUSTOMER_CREDIT_SCORE_SQL,
+        "parse_marketing_csv": PARSE_MARKETING_CSV_SQL,
+        "quarantine_csv_lines": QUARANTINE_CSV_LINES_SQL,
+        "enrich_missing_side": ENRICH_MISSING_SIDE_SQL,
+        "daily_medallion_run": DAILY_MEDALLION_RUN_SQL,
+        "restart_daily_run": RESTART_DAILY_RUN_SQL,
+        "duplicate_conflicts": DUPLICATE_CONFLICTS_SQL,
+        "data_quality_report": DATA_QUALITY_REPORT_SQL,
+    }
