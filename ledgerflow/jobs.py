@@ -585,6 +585,8 @@ def incremental_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     raw = read_transactions(spark, data_dir)
     stamps = [r[0] for r in raw.groupBy("timestamp_carga").count().orderBy("timestamp_carga").select("timestamp_carga").collect()]
+    if not stamps:
+        return incremental.clean_view(raw)
     table = incremental.IncrementalTable(fresh_store(spark, "upsert"))
     if len(stamps) > 1:
         table.backfill(raw.where(F.col("timestamp_carga") < F.lit(stamps[-1])), stamps[-2])

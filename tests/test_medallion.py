@@ -121,3 +121,18 @@ def test_each_missing_side_warns_once(spark, small_dir, tmp_path, caplog):
     warnings = [r.getMessage() for r in caplog.records if r.levelno == logging.WARNING]
     assert len(warnings) == 2
     assert any("fraude_cartao" in w for w in warnings) and any("marketing_bancario" in w for w in warnings)
+
+
+def test_jobs_accept_an_empty_landing(spark, small_dir, tmp_path):
+    import shutil
+
+    folder = tmp_path / "vazio"
+    folder.mkdir()
+    for name in ["municipios", "fraude_cartao", "marketing_bancario", "contador_incrementos", "linhas_csv"]:
+        shutil.copy(f"{small_dir}/{name}.parquet", folder / f"{name}.parquet")
+    spark.createDataFrame([], schemas.RAW_TRANSACTIONS).coalesce(1).write.parquet(str(folder / "transacoes.parquet"))
+    d = str(folder)
+    assert jobs.incremental_silver_upsert(spark, d).count() == 0
+    assert jobs.daily_medallion_run(spark, d).count() == 0
+    assert jobs.report_headline(spark, d).first()["total_transacoes"] == 0
+    assert jobs.top_fraud_banks(spark, d).count() == 0
