@@ -134,3 +134,20 @@ def test_silver_is_the_same_with_distributed_numbering(spark, small_dir):
     single = build_silver(*args)
     spread = build_silver(*args, single_task_rows=50, rows_per_partition=120)
     assert sorted(map(repr, map(tuple, spread.collect()))) == sorted(map(repr, map(tuple, single.collect())))
+
+
+def test_numbering_property(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    row = st.tuples(st.sampled_from(["a", "b", "é", None]), st.one_of(st.none(), st.integers(-3, 3)))
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(st.lists(row, min_size=1, max_size=120))
+    def check(rows):
+        df = spark.createDataFrame(rows, "k string, n int")
+        got = global_row_number(df, ["k"], single_task_rows=10, rows_per_partition=15)
+        expected = _expected_numbers(df, ["k", "n"])
+        assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, map(tuple, expected.collect())))
+
+    check()

@@ -171,3 +171,19 @@ def test_partitioned_write_replaces_days(spark, scratch):
     store.write(days, "t", partition_by=["d"])
     store.write(days.where("v = 2"), "t", partition_by=["d"])
     assert [r["v"] for r in store.read("t").collect()] == [2]
+
+
+def test_concurrent_writers_never_share_a_version(spark, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    store = LayerStore(spark, f"{scratch}/c")
+
+    def write(i):
+        store.write(spark.range(100).withColumn("writer", F.lit(i)), "t")
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(write, range(4)))
+    versions = [e.name for e in os.scandir(f"{scratch}/c/t")]
+    assert len(versions) == 4 and len(set(versions)) == 4
+    got = store.read("t").collect()
+    assert len(got) == 100 and len({r["writer"] for r in got}) == 1
