@@ -247,9 +247,19 @@ def amount_box_stats(gold: DataFrame) -> DataFrame:
 
 
 def _whiskers(values: DataFrame, quart: DataFrame, keys: list[str]) -> DataFrame:
+    """Whiskers and outlier counts from per-group quartiles.
+
+    The quartiles travel with the fences in one broadcast (one row per group: at
+    most six bank names by three labels), and the groups keep them as grouping
+    columns, so the quartiles are computed once and no join follows.
+    """
     iqr = F.col("q3") - F.col("q1")
     fences = quart.select(
         *[F.col(k).alias(f"_{k}") for k in keys],
+        "n",
+        "q1",
+        "mediana",
+        "q3",
         (F.col("q1") - 1.5 * iqr).alias("_lo"),
         (F.col("q3") + 1.5 * iqr).alias("_hi"),
     )
@@ -258,24 +268,13 @@ def _whiskers(values: DataFrame, quart: DataFrame, keys: list[str]) -> DataFrame
         c = F.col(k).eqNullSafe(F.col(f"_{k}"))
         cond = c if cond is None else cond & c
     joined = values.join(F.broadcast(fences), cond)
-    whisk = joined.groupBy(*keys).agg(
+    return joined.groupBy(*keys, "n", "q1", "mediana", "q3").agg(
         F.min(F.when(F.col("v") >= F.col("_lo"), F.col("v"))).alias("bigode_inferior"),
         F.max(F.when(F.col("v") <= F.col("_hi"), F.col("v"))).alias("bigode_superior"),
         F.sum(F.when((F.col("v") < F.col("_lo")) | (F.col("v") > F.col("_hi")), F.col("w")).otherwise(0))
         .cast("bigint")
         .alias("outliers"),
     )
-    out = quart.join(whisk, [quart[k].eqNullSafe(whisk[k]) for k in keys]).select(
-        *[quart[k] for k in keys],
-        "n",
-        "q1",
-        "mediana",
-        "q3",
-        "bigode_inferior",
-        "bigode_superior",
-        "outliers",
-    )
-    return out
 
 
 def amount_box_stats_approx(gold: DataFrame, accuracy: int = 10_000) -> DataFrame:
