@@ -40,22 +40,25 @@ class LayerStore:
     def path(self, layer: str) -> str:
         return f"{self.root}/{layer}"
 
-    def _versions(self, layer: str) -> list[tuple[int, str, str, bool]]:
+    def _version_dirs(self, layer: str) -> list[tuple[int, str, str]]:
+        """Version folders as (sequence, name, path), oldest first."""
         out = []
         for e in fs.list_dir(self.spark, self.path(layer)):
             m = _VERSION.match(e.name)
             if m and e.is_dir:
-                done = fs.exists(self.spark, f"{e.path}/_SUCCESS")
-                out.append((int(m.group(1)), e.name, e.path, done))
+                out.append((int(m.group(1)), e.name, e.path))
         return sorted(out)
 
     def current(self, layer: str) -> str | None:
-        """Folder of the newest committed version, or None."""
-        done = [p for _, _, p, ok in self._versions(layer) if ok]
-        return done[-1] if done else None
+        """Folder of the newest committed version, or None.  Versions are checked
+        from the newest down, so the cost does not grow with the history."""
+        for _, _, path in reversed(self._version_dirs(layer)):
+            if fs.exists(self.spark, f"{path}/_SUCCESS"):
+                return path
+        return None
 
     def next_version(self, layer: str) -> str:
-        versions = self._versions(layer)
+        versions = self._version_dirs(layer)
         n = versions[-1][0] + 1 if versions else 1
         return f"{self.path(layer)}/v{n:06d}-{uuid.uuid4().hex[:8]}"
 
