@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import contamination, language, mixing, nearest, quality, url_filter
+from ledgerflow.llm import contamination, language, mixing, nearest, quality, shingle_join, url_filter
 from ledgerflow.llm.samples import fold
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -49,6 +49,13 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target", taken.alias("taken"), "mix.copies")
 
 
+def join_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to, and its number of links."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = shingle_join.similar_groups(docs)
+    return found.select("doc_id", F.col("near.group").alias("class_id"), F.col("near.n_links").alias("n_links"), F.col("near.first").alias("kept"))
+
+
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from the labelled ones outside the held-out fold."""
     docs = _table(spark, folder, "documents").select("doc_id", "text", "lang").withColumn("held_out", _in_fold("doc_id", 3, 1))
