@@ -237,7 +237,8 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", min_
     covered = F.aggregate(long, F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
     kept = found.withColumn(mark, F.struct(long.alias("spans"), (covered / F.greatest(F.col(f"{mark}.n_words"), F.lit(1))).alias("share")))
     kept = kept.filter(F.col(f"{mark}.share") <= max_share)
-    return kept.withColumn(text, F.when(F.size(f"{mark}.spans") > 0, cut(F.col(text), F.col(f"{mark}.spans"))).otherwise(F.col(text))).drop(mark)
+    leaky = F.size(f"{mark}.spans") > 0
+    return kept.withColumn(text, F.when(leaky, cut(F.when(leaky, F.col(text)), F.col(f"{mark}.spans"))).otherwise(F.col(text))).drop(mark)
 
 
 def _without(text: bytes | None, spans: list[dict]) -> bytes | None:

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import contamination, language, mixing, nearest, quality, shingle_join, url_filter
+from ledgerflow.llm import contamination, language, mixing, nearest, quality, repeats, shingle_join, url_filter
 from ledgerflow.llm.samples import fold
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -29,6 +29,14 @@ def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
     return url_filter.judge(pages, URL_RULES).select("page_id", "filter.*")
 
 
+def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that occur more than once."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = repeats.find_repeats(docs).withColumn("digest", repeats.removal_digest(F.col("text"), F.col("repeats")))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    return found.select("doc_id", n_bytes.alias("n_bytes"), "digest.*")
+
+
 def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat passages of benchmark items, and of which."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
