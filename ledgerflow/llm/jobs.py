@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import contamination, language, mixing, nearest, quality, repeats, shingle_join, url_filter
+from ledgerflow.llm import contamination, language, mixing, nearest, quality, repeats, shingle_join, text_model, url_filter
 from ledgerflow.llm.samples import fold
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -85,3 +85,10 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.fit(docs.filter(~F.col("held_out")).join(labels, "doc_id"))
     scored = quality.score(docs, model, into="score")
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def score_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is, by plain counts and by a model of the other documents."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", _in_fold("doc_id", 7, 2))
+    scored = text_model.score_texts(docs.withColumn("learn", ~F.col("held_out")), "learn")
+    return scored.select("doc_id", "held_out", "model.*")
