@@ -65,16 +65,13 @@ def parts(text: np.ndarray, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray, n
     return grams[anchor[start]].view(np.int64), byte_hash.substrings(sums, start, stop).view(np.int64), start, stop
 
 
-_PART = "struct<h: bigint, p: bigint, start: int, stop: int>"
-
-
-@arrow_udf(f"array<{_PART}>")
+@arrow_udf("struct<h: array<bigint>, p: array<bigint>, start: array<int>, stop: array<int>>")
 def _parts_of(column: pa.Array) -> pa.Array:
     data, at = byte_column(column)
     found = [parts(data[a:b]) for a, b in zip(at[:-1], at[1:])]
     columns = [np.concatenate([f[k] for f in found]).astype(t) for k, t in enumerate((np.int64, np.int64, np.int32, np.int32))]
-    offsets = np.concatenate([[0], np.cumsum([len(f[0]) for f in found])]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays([pa.array(c) for c in columns], ["h", "p", "start", "stop"]))
+    offsets = pa.array(np.concatenate([[0], np.cumsum([len(f[0]) for f in found])]).astype(np.int32))
+    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, pa.array(c)) for c in columns], ["h", "p", "start", "stop"])
 
 
 _CUT = pa.list_(pa.struct([("h", pa.int64()), ("again", pa.bool_()), ("bytes", pa.binary()), ("owner", pa.int64()), ("owner_p", pa.int64()), ("shift", pa.int32())]))
@@ -162,7 +159,7 @@ def find_repeats(docs: DataFrame, text: str = "text", into: str = "repeats") ->
     texts = texts.withColumn("no", F.monotonically_increasing_id()).checkpoint()
 
     # Parts whose anchor another part has too, each with all its places.
-    places = texts.select("no", F.inline("parts"))
+    places = texts.select("no", F.inline(F.arrays_zip("parts.h", "parts.p", "parts.start", "parts.stop")))
     shared = places.groupBy("h").agg(F.count("*").alias("n")).filter("n > 1").select("h")
     places = places.join(shared, "h").checkpoint()
     distinct = places.groupBy("h", "p").agg(F.count("*").alias("n"), F.min(F.struct("no", "start", "stop")).alias("at"))
