@@ -15,8 +15,10 @@ import numpy as np
 
 from ledgerflow.llm import byte_hash
 
-SLOT_BITS = 21
+SLOT_BITS = 20
 CONTEXTS = 5
+#: Words handled in one go; each makes about 70 choices.
+CHUNK = 6000
 TRUST = 12
 #: Sets of weights, by what the longest context has seen and, in four steps, the next one.
 GATES = TRUST * 4
@@ -70,8 +72,8 @@ class WordModel:
     def log10(self, data: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Log10 probability of every word."""
         out = np.zeros(len(at) - 1)
-        for low in range(0, len(out), 20000):
-            ends = at[low : low + 20001]
+        for low in range(0, len(out), CHUNK):
+            ends = at[low : low + CHUNK + 1]
             slots, made, word = _bits(data[ends[0] : ends[-1]], ends - ends[0])
             votes = np.stack([self.vote[k][slots[k]] for k in range(CONTEXTS)]).astype(np.float32)
             trust = np.stack([self.trust[k][slots[k]] for k in range(CONTEXTS)])
@@ -92,10 +94,10 @@ def fit(data: np.ndarray, at: np.ndarray, times: np.ndarray, weight: np.ndarray,
     """Learn from words seen ``times`` times each.  A word that stands for others like it counts
     ``weight`` times as much."""
     yes, seen = np.zeros((CONTEXTS, 1 << SLOT_BITS), np.float32), np.zeros((CONTEXTS, 1 << SLOT_BITS), np.float32)
-    for low in range(0, len(times), 50000):
-        ends = at[low : low + 50001]
+    for low in range(0, len(times), CHUNK):
+        ends = at[low : low + CHUNK + 1]
         slots, made, word = _bits(data[ends[0] : ends[-1]], ends - ends[0])
-        mass = (times * weight)[low : low + 50000][word].astype(np.float32)
+        mass = (times * weight)[low : low + CHUNK][word].astype(np.float32)
         for k in range(CONTEXTS):
             np.add.at(seen[k], slots[k], mass)
             np.add.at(yes[k], slots[k][made], mass[made])
@@ -127,6 +129,7 @@ def fit(data: np.ndarray, at: np.ndarray, times: np.ndarray, weight: np.ndarray,
             count = np.bincount(cell, minlength=GATES * 34).reshape(GATES, 34)
             hits = np.bincount(cell, made, minlength=GATES * 34).reshape(GATES, 34)
             model.fix += (hits - count * model.fix) / (count + 200)
-    model.vote, model.trust = voted(yes, seen).astype(np.float16), trusted(seen)
+    model.vote = np.stack([voted(y, n).astype(np.float16) for y, n in zip(yes, seen)])
+    model.trust = np.stack([trusted(n) for n in seen])
     model.weights, model.fix = model.weights.astype(np.float32), model.fix.astype(np.float32)
     return model
