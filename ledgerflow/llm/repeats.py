@@ -40,6 +40,11 @@ LONGER_GRAM = 180
 #: Text that a task sorts in one go.
 SHARD_BYTES = 1 << 20
 
+# What the functions that run in tasks return.
+PARTS = "struct<h: array<bigint>, p: array<bigint>, start: array<int>, stop: array<int>>"
+CUT_PARTS = "array<struct<h: bigint, again: boolean, bytes: binary, owner: bigint, owner_p: bigint, shift: int>>"
+DIGEST = "struct<n_removed: bigint, n_spans: bigint, kept_sha256: string>"
+
 
 def parts(text: np.ndarray, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The text's parts: hash of the anchor, hash of the part, its start and its end."""
@@ -65,7 +70,6 @@ def parts(text: np.ndarray, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray, n
     return grams[anchor[start]].view(np.int64), byte_hash.substrings(sums, start, stop).view(np.int64), start, stop
 
 
-@arrow_udf("struct<h: array<bigint>, p: array<bigint>, start: array<int>, stop: array<int>>")
 def _parts_of(column: pa.Array) -> pa.Array:
     data, at = byte_column(column)
     found = [parts(data[a:b]) for a, b in zip(at[:-1], at[1:])]
@@ -77,7 +81,6 @@ def _parts_of(column: pa.Array) -> pa.Array:
 _CUT = pa.list_(pa.struct([("h", pa.int64()), ("again", pa.bool_()), ("bytes", pa.binary()), ("owner", pa.int64()), ("owner_p", pa.int64()), ("shift", pa.int32())]))
 
 
-@arrow_udf("array<struct<h: bigint, again: boolean, bytes: binary, owner: bigint, owner_p: bigint, shift: int>>")
 def _cut_parts(column: pa.Array, wanted: pa.Array) -> pa.Array:
     """The bytes of the wanted parts of each text; parts of crowded anchors fall into smaller
     ones, filed under longer anchors."""
@@ -154,7 +157,7 @@ def find_repeats(docs: DataFrame, text: str = "text", into: str = "repeats") ->
     work_root(docs.sparkSession)
     long = F.octet_length(F.col(text)) >= WINDOW
     digest = F.unhex(F.md5(F.col(text)))
-    described = docs.filter(long).select(digest.alias("id"), F.octet_length(F.col(text)).alias("size"), _parts_of(F.col(text)).alias("parts"))
+    described = docs.filter(long).select(digest.alias("id"), F.octet_length(F.col(text)).alias("size"), arrow_udf(_parts_of, PARTS)(F.col(text)).alias("parts"))
     texts = described.groupBy("id").agg(F.count("*").alias("copies"), F.first("size").alias("size"), F.first("parts").alias("parts"))
     texts = texts.withColumn("no", F.monotonically_increasing_id()).checkpoint()
 
@@ -168,7 +171,7 @@ def find_repeats(docs: DataFrame, text: str = "text", into: str = "repeats") ->
     wanted = wanted.join(texts.select("no", "id"), "no").select("id", "wanted")
 
     one = docs.filter(long).select(digest.alias("id"), F.col(text).alias("text")).dropDuplicates(["id"])
-    cut = one.join(wanted, "id").select(F.inline(_cut_parts("text", "wanted")))
+    cut = one.join(wanted, "id").select(F.inline(arrow_udf(_cut_parts, CUT_PARTS)("text", "wanted")))
     covered = cut.repartition("h").sortWithinPartitions("h").mapInArrow(_search_shard, "h bigint, p bigint, low bigint, high bigint")
 
     ranges = places.join(covered, ["h", "p"]).select("no", (F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high")).alias("end"))
@@ -199,7 +202,6 @@ def _rest(text: bytes, ranges: list[tuple[int, int]]) -> bytes:
     return b"".join([*out, text[at:]])
 
 
-@arrow_udf("struct<n_removed: bigint, n_spans: bigint, kept_sha256: string>")
 def _digest(column: pa.Array, ranges: pa.Array) -> pa.Array:
     rows = []
     for text, found in zip(column.cast(pa.binary()), ranges):
@@ -213,10 +215,9 @@ def removal_digest(text: Column, ranges: Column) -> Column:
     """How many bytes and maximal runs the ranges remove, and the SHA-256 of the bytes left."""
     none = F.struct(F.lit(0).cast("bigint").alias("n_removed"), F.lit(0).cast("bigint").alias("n_spans"), F.sha2(F.coalesce(text, F.lit("")), 256).alias("kept_sha256"))
     # Python functions see every row; the others' texts are kept from them.
-    return F.when(ranges.isNull(), none).otherwise(_digest(F.when(ranges.isNotNull(), text), ranges))
+    return F.when(ranges.isNull(), none).otherwise(arrow_udf(_digest, DIGEST)(F.when(ranges.isNotNull(), text), ranges))
 
 
-@arrow_udf("string")
 def _text_left(column: pa.Array, ranges: pa.Array) -> pa.Array:
     rows = [_rest(text.as_py() or b"", _merge(found.as_py() or [])).decode(errors="ignore") for text, found in zip(column.cast(pa.binary()), ranges)]
     return pa.array(rows, pa.string())
@@ -227,5 +228,5 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     document of which nothing but white space is left goes too; others, null and short
     texts included, stay as they are."""
     found = find_repeats(docs, text, into="_repeats")
-    left = found.withColumn(text, F.when(F.col("_repeats").isNull(), F.col(text)).otherwise(_text_left(F.when(F.col("_repeats").isNotNull(), F.col(text)), F.col("_repeats"))))
+    left = found.withColumn(text, F.when(F.col("_repeats").isNull(), F.col(text)).otherwise(arrow_udf(_text_left, "string")(F.when(F.col("_repeats").isNotNull(), F.col(text)), F.col("_repeats"))))
     return left.filter(F.col("_repeats").isNull() | F.col(text).rlike(r"\S")).drop("_repeats")
