@@ -589,7 +589,7 @@ def incremental_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         return incremental.clean_view(raw)
     table = incremental.IncrementalTable(fresh_store(spark, "upsert"))
     if len(stamps) > 1:
-        table.backfill(raw.where(F.col("timestamp_carga") < F.lit(stamps[-1])), stamps[-2])
+        table.backfill(raw.where(F.col("timestamp_carga") < F.lit(stamps[-1])))
     latest = raw.where(F.col("timestamp_carga") == F.lit(stamps[-1]))
     for _ in range(2):
         table.merge(latest, stamps[-1])
@@ -606,7 +606,8 @@ def _model(spark: SparkSession, data_dir: str):
 
     store = input_store(spark, data_dir)
     path = store.path("modelo")
-    split = classifier.split(fraud_rows(spark, data_dir))
+    # Training passes over the rows many times; they are split and numbered once.
+    split = classifier.split(fraud_rows(spark, data_dir)).checkpoint()
     if fs.exists(spark, f"{path}/_PRONTO"):
         return PipelineModel.load(f"{path}/atual"), split
     model = classifier.train(split.where(~F.col("teste")))
@@ -620,7 +621,6 @@ def train_fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     from ledgerflow.plans import classifier
 
     model, split = _model(spark, data_dir)
-    split = split.checkpoint(eager=True)
     scored = classifier.score(model, split.where(F.col("teste")))
     counts = split.agg(F.count_if(~F.col("teste")).alias("n_treino"), F.count_if(F.col("teste")).alias("n_teste"))
     area = classifier.auc(scored)

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.hashing import md5_int60
 from ledgerflow.operators.numbering import global_row_number
 
-# Above this many entries the list is joined with a shuffle instead of broadcast.
-BROADCAST_MAX_ENTRIES = 200_000
-
 
 def index_entries(entries: DataFrame) -> tuple[DataFrame, int]:
     """Entries ordered by id, numbered from 0; returns them with their count.  An
@@ -31,11 +28,7 @@ def assign_location(df: DataFrame, entries: DataFrame, key: str = "id_transacao"
     """Adds ``cidade`` and ``estado`` from one entry: number ``h mod n`` in id order,
     with ``h`` the 60-bit MD5 number of ``"geo:" + key``.  City and state always
     come from the same entry, so a state's share tends to its share of entries.
-
-    The entry list is counted first; it is broadcast only when that count is
-    within ``BROADCAST_MAX_ENTRIES``, otherwise it is joined by shuffle.
     """
     indexed, n = index_entries(entries)
     tagged = df.withColumn("_entry", F.pmod(md5_int60(salt, F.col(key)), F.lit(n)))
-    side = F.broadcast(indexed) if n <= BROADCAST_MAX_ENTRIES else indexed
-    return tagged.join(side, on="_entry", how="left").drop("_entry")
+    return tagged.join(indexed, on="_entry", how="left").drop("_entry")

@@ -15,23 +15,20 @@ Rows equal in every ordering column are interchangeable, so the salt does not
 change the output when the order covers all columns.  The salt makes the
 range-partitioning stage's output indeterminate; Spark then re-runs that whole
 stage rather than single tasks when an executor is lost, and once the
-checkpoint is written the layout no longer changes.  Small inputs, up to
-``single_task_rows``, use the plain window, which is faster there.
+checkpoint is written the layout no longer changes.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.ordering import ascending
 from ledgerflow.session import work_root
 
-SINGLE_TASK_ROWS = 2_000_000
 ROWS_PER_PARTITION = 2_000_000
-MAX_PARTITIONS = 100_000
 
 
 def global_row_number(
@@ -39,7 +36,6 @@ def global_row_number(
     order_by: list[str],
     name: str = "row_num",
     nulls_first: bool = True,
-    single_task_rows: int = SINGLE_TASK_ROWS,
     rows_per_partition: int = ROWS_PER_PARTITION,
     seed: int = 17,
     tie_break: bool = True,
@@ -55,12 +51,8 @@ def global_row_number(
     orders = ascending(order_cols, nulls_first)
     if total is None:
         total = df.count()
-    if total <= single_task_rows:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*orders)).cast("bigint"))
-
-    spark = df.sparkSession
-    work_root(spark)  # makes sure the checkpoint folder is set
-    parts = min(MAX_PARTITIONS, max(2, math.ceil(total / rows_per_partition)))
+    work_root(df.sparkSession)  # makes sure the checkpoint folder is set
+    parts = max(1, math.ceil(total / rows_per_partition))
     salted = df.withColumn("_salt", F.rand(seed))
     by = orders + [F.col("_salt").asc()]
     laid_out = salted.repartitionByRange(parts, *by).sortWithinPartitions(*by).checkpoint(eager=True)
@@ -72,5 +64,5 @@ def global_row_number(
     for p in range(max(counts, default=-1) + 1):
         offsets.append(running)
         running += counts.get(p, 0)
-    offset_of = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_pid") + 1)
+    offset_of = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets or [0]]), F.col("_pid") + 1)
     return indexed.withColumn(name, offset_of + F.col("_idx") + 1).drop("_salt", "_pid", "_idx")

@@ -53,5 +53,5 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def auc(scored: DataFrame) -> float:
     """Area under the ROC curve of ``prob`` against ``classe``."""
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="prob", labelCol="_label", metricName="areaUnderROC")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="prob", labelCol="_label", metricName="areaUnderROC", numBins=0)
     return evaluator.evaluate(scored.withColumn("_label", F.col("classe").cast("double")))

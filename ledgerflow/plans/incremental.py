@@ -75,18 +75,24 @@ class IncrementalTable:
     def _deltas(self) -> list[str]:
         from ledgerflow.sources import fs
 
-        folded = self.store.marker("base_ate") or ""
         names = sorted(e.name for e in fs.list_dir(self.store.spark, self.store.root) if e.name.startswith("delta-"))
-        return [n for n in names if n > folded and self.store.has(n)]
+        return [n for n in names if n not in self._folded() and self.store.has(n)]
+
+    def _folded(self) -> set[str]:
+        """Deltas that the base holds already."""
+        return set((self.store.marker("base_deltas") or "").split())
 
     def merge(self, load: DataFrame, load_stamp) -> None:
         """Merge one load (all rows sharing ``timestamp_carga == load_stamp``)."""
-        self.store.write(load_versions(load), self._key(load_stamp))
-
-    def backfill(self, loads: DataFrame, last_stamp) -> None:
-        """Store the result of merging every load up to ``last_stamp`` as the base."""
+        name = self._key(load_stamp)
+        self.store.write(load_versions(load), name)
+        if name in self._folded():  # delivered again after it was folded
+            self.store.mark("base_deltas", " ".join(sorted(self._folded() - {name})))
+
+    def backfill(self, loads: DataFrame) -> None:
+        """Store the result of merging every given load as the base.  Loads that arrive
+        later are merged by their own stamp, older ones than the base's too."""
         self.store.write(replay(loads), "base")
-        self.store.mark("base_ate", self._key(last_stamp))
 
     def current(self) -> DataFrame:
         """One row per id: its latest stored version."""
@@ -104,4 +110,4 @@ class IncrementalTable:
         if not deltas:
             return
         self.store.write(self.current(), "base")
-        self.store.mark("base_ate", deltas[-1])
+        self.store.mark("base_deltas", " ".join(sorted(self._folded() | set(deltas))))

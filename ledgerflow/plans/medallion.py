@@ -11,6 +11,8 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,11 +87,19 @@ class DailyRun:
                 self._warned.add(name)
                 log.warning("side table %s is missing at %s; its columns stay null", name, path)
             return None
+        try:
+            self.spark.read.option("mergeSchema", "true").parquet(path)  # reads the footers of all files
+        except (PySparkException, Py4JJavaError) as error:
+            if name not in self._warned:
+                self._warned.add(name)
+                log.warning("side table %s at %s cannot be read; its columns stay null: %s", name, path, str(error)[:200])
+            return None
         return self.spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
 
     def landed_side(self, layer: str, source: str | None, schema, name: str) -> DataFrame | None:
-        """The landed copy of a side table when this run stored one, else its source."""
-        stored = self.store.read(layer)
+        """The landed copy of a side table when this run stored one, else its source.  Without
+        a readable source nothing was landed today, and an earlier run's copy is not used."""
+        stored = self.store.read(layer) if self.side(source, schema, name) is not None else None
         if stored is not None:
             cols = [f.name for f in schema.fields]
             if layer == "fraude":

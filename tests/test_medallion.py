@@ -11,6 +11,7 @@ from ledgerflow import jobs, schemas
 from ledgerflow.plans import counter
 from ledgerflow.plans.medallion import DailyRun, Sources, StageStopped
 from ledgerflow.sources.store import LayerStore
+from ledgerflow.sources.tables import read_transactions
 
 
 def _rows(df):
@@ -96,7 +97,7 @@ def test_incremental_table_merges_loads_as_deltas(spark, small_dir, tmp_path):
     raw = read_transactions(spark, small_dir)
     stamps = [r[0] for r in raw.select("timestamp_carga").distinct().orderBy("timestamp_carga").collect()]
     table = incremental.IncrementalTable(LayerStore(spark, str(tmp_path)))
-    table.backfill(raw.where(F.col("timestamp_carga") <= stamps[9]), stamps[9])
+    table.backfill(raw.where(F.col("timestamp_carga") <= stamps[9]))
     for stamp in stamps[10:14]:
         table.merge(raw.where(F.col("timestamp_carga") == stamp), stamp)
     table.merge(raw.where(F.col("timestamp_carga") == stamps[13]), stamps[13])
@@ -136,3 +137,31 @@ def test_jobs_accept_an_empty_landing(spark, small_dir, tmp_path):
     assert jobs.daily_medallion_run(spark, d).count() == 0
     assert jobs.report_headline(spark, d).first()["total_transacoes"] == 0
     assert jobs.top_fraud_banks(spark, d).count() == 0
+
+
+def test_late_load_is_merged_after_the_base(spark, small_dir, tmp_path):
+    from ledgerflow.plans import incremental
+
+    raw = read_transactions(spark, small_dir)
+    stamps = sorted(r[0] for r in raw.select("timestamp_carga").distinct().collect())
+    late, later = raw.where(F.col("timestamp_carga") == stamps[2]), raw.where(F.col("timestamp_carga") == stamps[5])
+    table = incremental.IncrementalTable(LayerStore(spark, str(tmp_path)))
+    table.backfill(later)
+    table.merge(late, stamps[2])
+    ids = lambda df: {r[0] for r in df.select("id_transacao").collect()}
+    assert ids(table.current()) == ids(late) | ids(later)
+    table.compact()
+    assert ids(table.current()) == ids(late) | ids(later)
+
+
+def test_second_run_without_fraud_file_uses_no_older_labels(spark, small_dir, tmp_path):
+    import dataclasses
+
+    store = LayerStore(spark, str(tmp_path / "store"))
+    broken = tmp_path / "fraude.parquet"
+    broken.write_bytes(b"not a Parquet file, made up for this test")
+    full = Sources.in_folder(small_dir)
+    labelled = lambda sources: DailyRun(spark, sources, store).run().where("fraude is not null").count()
+    assert labelled(full) > 0
+    assert labelled(dataclasses.replace(full, fraud=str(tmp_path / "missing.parquet"))) == 0
+    assert labelled(dataclasses.replace(full, fraud=str(broken))) == 0

@@ -57,7 +57,7 @@ def test_distributed_numbering_equals_the_plain_window(spark):
         rows.append((rnd.choice(["a", "b", None, "c"]), rnd.choice([None, 1, 2, 3]), f"x{rnd.randint(0, 50)}"))
     rows += [("hot", 1, "same")] * 1200  # a group of copies holding a quarter of the rows
     df = spark.createDataFrame(rows, "k string, n int, s string")
-    got = global_row_number(df, ["k"], single_task_rows=100, rows_per_partition=250)
+    got = global_row_number(df, ["k"], rows_per_partition=250)
     expected = _expected_numbers(df, ["k", "n", "s"])
     assert got.count() == df.count()
     numbers = [r[0] for r in got.select("row_num").collect()]
@@ -67,7 +67,7 @@ def test_distributed_numbering_equals_the_plain_window(spark):
 
 def test_distributed_numbering_plan_has_no_single_partition_window(spark):
     df = spark.range(5000).select((F.col("id") % 97).alias("k"), F.col("id"))
-    got = global_row_number(df, ["k"], single_task_rows=100, rows_per_partition=500)
+    got = global_row_number(df, ["k"], rows_per_partition=500)
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan and "Window" not in plan
 
@@ -132,7 +132,7 @@ def test_silver_is_the_same_with_distributed_numbering(spark, small_dir):
     raw = jobs.read_transactions(spark, small_dir)
     args = (raw, jobs.entries(spark, small_dir), jobs.fraud_rows(spark, small_dir), jobs.marketing_rows(spark, small_dir))
     single = build_silver(*args)
-    spread = build_silver(*args, single_task_rows=50, rows_per_partition=120)
+    spread = build_silver(*args, rows_per_partition=120)
     assert sorted(map(repr, map(tuple, spread.collect()))) == sorted(map(repr, map(tuple, single.collect())))
 
 
@@ -146,7 +146,7 @@ def test_numbering_property(spark):
     @given(st.lists(row, min_size=1, max_size=120))
     def check(rows):
         df = spark.createDataFrame(rows, "k string, n int")
-        got = global_row_number(df, ["k"], single_task_rows=10, rows_per_partition=15)
+        got = global_row_number(df, ["k"], rows_per_partition=15)
         expected = _expected_numbers(df, ["k", "n"])
         assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, map(tuple, expected.collect())))
 

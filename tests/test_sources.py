@@ -187,3 +187,13 @@ def test_concurrent_writers_never_share_a_version(spark, scratch):
     assert len(versions) == 4 and len(set(versions)) == 4
     got = store.read("t").collect()
     assert len(got) == 100 and len({r["writer"] for r in got}) == 1
+
+
+def test_stray_quotes_split_only_outside_quotes(spark):
+    """Made-up lines with a quote that never closes, in the first, a middle and the last field."""
+    from ledgerflow.sources.csv_lines import split_fields
+
+    lines = ['3"0,b,c', 'a,b"x,c', 'a,b,ye"s', 'a,"b,c",d', '"a",b,""', "a,b,c"]
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, x string")
+    got = [r.f for r in rows.select("i", split_fields(rows.x).alias("f")).orderBy("i").collect()]
+    assert got == [['3"0,b,c'], ["a", 'b"x,c'], ["a", "b", 'ye"s'], ["a", "b,c", "d"], ["a", "b", ""], ["a", "b", "c"]]
