@@ -41,7 +41,7 @@ LONGER_GRAM = 180
 SHARD_BYTES = 1 << 20
 
 # What the functions that run in tasks return.
-PARTS = "struct<h: array<bigint>, p: array<bigint>, start: array<int>, stop: array<int>>"
+PARTS = "struct<h: array<bigint>, p: array<bigint>, start: array<int>>"
 CUT_PARTS = "array<struct<h: bigint, again: boolean, bytes: binary, owner: bigint, owner_p: bigint, shift: int>>"
 DIGEST = "struct<n_removed: bigint, n_spans: bigint, kept_sha256: string>"
 
@@ -73,9 +73,9 @@ def parts(text: np.ndarray, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray, n
 def _parts_of(column: pa.Array) -> pa.Array:
     data, at = byte_column(column)
     found = [parts(data[a:b]) for a, b in zip(at[:-1], at[1:])]
-    columns = [np.concatenate([f[k] for f in found]).astype(t) for k, t in enumerate((np.int64, np.int64, np.int32, np.int32))]
+    columns = [np.concatenate([f[k] for f in found]).astype(t) for k, t in enumerate((np.int64, np.int64, np.int32))]
     offsets = pa.array(np.concatenate([[0], np.cumsum([len(f[0]) for f in found])]).astype(np.int32))
-    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, pa.array(c)) for c in columns], ["h", "p", "start", "stop"])
+    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, pa.array(c)) for c in columns], ["h", "p", "start"])
 
 
 _CUT = pa.list_(pa.struct([("h", pa.int64()), ("again", pa.bool_()), ("bytes", pa.binary()), ("owner", pa.int64()), ("owner_p", pa.int64()), ("shift", pa.int32())]))
@@ -162,7 +162,10 @@ def find_repeats(docs: DataFrame, text: str = "text", into: str = "repeats") ->
     texts = texts.withColumn("no", F.monotonically_increasing_id()).checkpoint()
 
     # Parts whose anchor another part has too, each with all its places.
-    places = texts.select("no", F.inline(F.arrays_zip("parts.h", "parts.p", "parts.start", "parts.stop")))
+    # A part ends with the last window before the next part's first.
+    following = F.slice("parts.start", 2, F.greatest(F.size("parts.start"), F.lit(1)))
+    places = texts.select("no", "size", F.inline(F.arrays_zip("parts.h", "parts.p", "parts.start", following))).toDF("no", "size", "h", "p", "start", "next")
+    places = places.select("no", "h", "p", "start", F.coalesce(F.col("next") + WINDOW - 1, "size").alias("stop"))
     shared = places.groupBy("h").agg(F.count("*").alias("n")).filter("n > 1").select("h")
     places = places.join(shared, "h").checkpoint()
     distinct = places.groupBy("h", "p").agg(F.count("*").alias("n"), F.min(F.struct("no", "start", "stop")).alias("at"))
