@@ -29,6 +29,10 @@ def assign_location(df: DataFrame, entries: DataFrame, key: str = "id_transacao"
     with ``h`` the 60-bit MD5 number of ``"geo:" + key``.  City and state always
     come from the same entry, so a state's share tends to its share of entries.
     """
-    indexed, n = index_entries(entries)
+    return locate(df, *index_entries(entries), key=key, salt=salt)
+
+
+def locate(df: DataFrame, indexed: DataFrame, n: int, key: str = "id_transacao", salt: str = "geo") -> DataFrame:
+    """As ``assign_location``, with the result of ``index_entries`` at hand."""
     tagged = df.withColumn("_entry", F.pmod(md5_int60(salt, F.col(key)), F.lit(n)))
     return tagged.join(indexed, on="_entry", how="left").drop("_entry")

@@ -18,16 +18,11 @@ from ledgerflow.functions.money import to_cents
 from ledgerflow.operators.dedup import first_per_key
 from ledgerflow.operators.location import assign_location
 from ledgerflow.operators.numbering import global_row_number
-from ledgerflow.operators.positional import attach_by_position, number_side
+from ledgerflow.operators.positional import number_side
 
 # --- Bronze ---------------------------------------------------------------
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Bind columns by name and cast each to the declared type."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
 def build_bronze(raw: DataFrame) -> DataFrame:
     """Landed rows, typed: amounts as exact cents, the transaction day as a date
     (null when not a real ``yyyy-MM-dd`` date).  Repeats stay; nothing is trimmed,
@@ -134,25 +129,41 @@ def enrich(
     survivors_total: int | None = None,
     **numbering,
 ) -> DataFrame:
-    """Location, fraud label and loan flag for typed survivors.
-
-    Survivors are numbered from 1 by ``id_transacao`` and take ``fraude`` and
-    ``emprestimo`` from the side rows with the same number; a missing side gives
-    a typed null column.
-    """
-    located = assign_location(typed, entries)
-    numbered = global_row_number(located, ["id_transacao"], tie_break=False, total=survivors_total, **numbering)
-    with_fraud = attach_by_position(
-        numbered,
+    """Location, fraud label and loan flag for typed survivors; a missing side gives a
+    typed null column."""
+    return attach_labels(
+        assign_location(typed, entries),
         None if fraud is None else number_fraud_side(fraud, **numbering),
-        {"fraude": T.LongType()},
-    )
-    with_loan = attach_by_position(
-        with_fraud,
         None if marketing is None else number_marketing_side(marketing, **numbering),
-        {"emprestimo": T.StringType()},
+        total=survivors_total,
+        **numbering,
     )
-    return with_loan
+
+
+def attach_labels(
+    rows: DataFrame,
+    fraud_side: DataFrame | None,
+    loan_side: DataFrame | None,
+    after: int = 0,
+    total: int | None = None,
+    **numbering,
+) -> DataFrame:
+    """``rows`` with ``fraude`` and ``emprestimo`` from the numbered side rows of the same
+    position, null past a side's end.  Rows are numbered by ``id_transacao`` from
+    ``after + 1``; each id must occur once.
+
+    Only ids are sorted and numbered.  At most as many of them find a label as the sides
+    have rows, and just those are joined back to the full rows.
+    """
+    types = {"fraude": T.LongType(), "emprestimo": T.StringType()}
+    sides = [side for side in (fraud_side, loan_side) if side is not None]
+    if sides:
+        ids = global_row_number(rows.select("id_transacao"), ["id_transacao"], tie_break=False, total=total, **numbering)
+        ids = ids.select(F.col("id_transacao").alias("_id"), (F.col("row_num") + after).alias("row_num"))
+        labels = sides[0] if len(sides) == 1 else sides[0].join(sides[1], "row_num", "full")
+        labelled = ids.join(labels, "row_num").drop("row_num")
+        rows = rows.join(labelled, rows["id_transacao"].eqNullSafe(labelled["_id"]), "left").drop("_id")
+    return rows.withColumns({c: (F.col(c) if c in rows.columns else F.lit(None)).cast(t) for c, t in types.items()})
 
 
 def build_silver(

@@ -41,6 +41,12 @@ def list_dir(spark: SparkSession, path: str) -> list[FileInfo]:
     return out
 
 
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern with ``*``."""
+    fs, p = _fs(spark, pattern)
+    return [st.getPath().toString() for st in fs.globStatus(p) or []]
+
+
 def status(spark: SparkSession, path: str) -> FileInfo | None:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
