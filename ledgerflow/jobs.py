@@ -11,6 +11,7 @@ the day's Gold would.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import uuid
 
@@ -48,6 +49,13 @@ def fresh_store(spark: SparkSession, name: str) -> LayerStore:
     return LayerStore(spark, f"{_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}")
 
 
+def lasting_store(spark: SparkSession, name: str, data_dir: str) -> LayerStore:
+    """The store that every run of a job on this folder shares: each run replaces the tables
+    that the one before it left."""
+    folder = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return LayerStore(spark, f"{_root(spark)}/tables/{name}-{folder}")
+
+
 def input_store(spark: SparkSession, data_dir: str) -> LayerStore:
     """The store of layers built from this exact set of input files."""
     paths = [f"{data_dir.rstrip('/')}/{t}.parquet" for t in PIPELINE_TABLES]
@@ -113,7 +121,7 @@ def quarantine_invalid_transactions(spark: SparkSession, data_dir: str) -> DataF
 
 def build_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the landed rows and store them partitioned by day, replacing the table."""
-    store = fresh_store(spark, "bronze")
+    store = lasting_store(spark, "diario", data_dir)
     bronze = layers.build_bronze(read_transactions(spark, data_dir))
     store.write(bronze, "bronze", partition_by=["data_transacao"])
     return store.read("bronze", schemas.BRONZE)
@@ -454,16 +462,10 @@ def distinct_customers_per_day_approx(spark: SparkSession, data_dir: str, rsd: f
 
 
 def heavy_hitter_customers_approx(spark: SparkSession, data_dir: str, s: float = 0.01) -> DataFrame:
-    """Customers holding at least a share ``s`` of Silver rows.
+    """Customers holding at least a share ``s`` of Silver rows, with their counts."""
+    from ledgerflow.operators.frequent import frequent_values
 
-    Counting per customer with a map-side partial aggregation already bounds the
-    shuffle by (tasks x distinct customers per task), so the counts reported are
-    exact, which is within any estimate's error bound.
-    """
-    silver = stored_silver(spark, data_dir)
-    total = silver.count()
-    counts = silver.groupBy("id_cliente").agg(F.count(F.lit(1)).alias("qtd_estimada"))
-    return counts.where(F.col("qtd_estimada") >= F.lit(s * total))
+    return frequent_values(stored_silver(spark, data_dir), "id_cliente", s, "qtd_estimada")
 
 
 # -- side files --------------------------------------------------------------------------
@@ -473,7 +475,7 @@ def ingest_fraud_labels(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
     """Land the card-fraud rows as Parquet with ``fraude`` and a date stamp."""
     from ledgerflow.plans import ingest
 
-    store = fresh_store(spark, "ingest-fraude")
+    store = lasting_store(spark, "diario", data_dir)
     store.write(ingest.land_fraud_labels(fraud_rows(spark, data_dir), as_of), "fraude")
     return store.read("fraude")
 
@@ -482,7 +484,7 @@ def ingest_marketing(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS
     """Land the bank-marketing rows as Parquet with a date stamp."""
     from ledgerflow.plans import ingest
 
-    store = fresh_store(spark, "ingest-marketing")
+    store = lasting_store(spark, "diario", data_dir)
     store.write(ingest.land_marketing(marketing_rows(spark, data_dir), as_of), "marketing")
     return store.read("marketing")
 
@@ -537,8 +539,8 @@ def update_daily_counter(
     from ledgerflow.plans import counter
 
     log_entries = read_table(spark, data_dir, "contador_incrementos", schemas.COUNTER_LOG)
-    store = fresh_store(spark, "contador")
-    return counter.update(store, log_entries, run_day, qtd_nova, f"run:{run_day}")
+    store = lasting_store(spark, "contador", data_dir)
+    return counter.update(store, log_entries, run_day, qtd_nova, f"run:{uuid.uuid4().hex}")
 
 
 def counter_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -557,8 +559,8 @@ def counter_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_medallion_run(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The whole daily batch into a fresh store; returns Gold read back from storage."""
-    store = fresh_store(spark, "diario")
+    """The whole daily batch over the layers of the run before; returns Gold read back from storage."""
+    store = lasting_store(spark, "diario", data_dir)
     return DailyRun(spark, Sources.in_folder(data_dir), store, as_of=as_of).run()
 
 
@@ -567,32 +569,29 @@ def restart_daily_run(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_A
     the counter once, and returns the same Gold as an uninterrupted run."""
     from ledgerflow.plans.medallion import StageStopped
 
-    store = fresh_store(spark, "retomada")
+    store = lasting_store(spark, "retomada", data_dir)
     run = DailyRun(spark, Sources.in_folder(data_dir), store, as_of=as_of)
     try:
         run.run(stop_after="silver")
     except StageStopped as stopped:
         log.info("run %s stopped after %s; resuming", run.run_id, stopped)
-    again = DailyRun(spark, Sources.in_folder(data_dir), store, as_of=as_of, run_id=run.run_id)
+    again = DailyRun(spark, Sources.in_folder(data_dir), store, as_of=as_of)
     return again.run()
 
 
 def incremental_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill every load but the last as the base, merge the last load as a delta,
-    merge it again (which changes nothing), and return the kept ids."""
+    """Merge each load in ascending order, the last one twice (which changes nothing), and
+    return the kept ids."""
     from ledgerflow.plans import incremental
 
     use_utc(spark)
     raw = read_transactions(spark, data_dir)
-    stamps = [r[0] for r in raw.groupBy("timestamp_carga").count().orderBy("timestamp_carga").select("timestamp_carga").collect()]
+    stamps = [r[0] for r in raw.select("timestamp_carga").distinct().orderBy("timestamp_carga").collect()]
     if not stamps:
         return incremental.clean_view(raw)
     table = incremental.IncrementalTable(fresh_store(spark, "upsert"))
-    if len(stamps) > 1:
-        table.backfill(raw.where(F.col("timestamp_carga") < F.lit(stamps[-1])))
-    latest = raw.where(F.col("timestamp_carga") == F.lit(stamps[-1]))
-    for _ in range(2):
-        table.merge(latest, stamps[-1])
+    for stamp in [*stamps, stamps[-1]]:
+        table.merge(raw.where(F.col("timestamp_carga") == F.lit(stamp)), stamp)
     return incremental.clean_view(table.current())
 
 

@@ -53,14 +53,18 @@ def clean_view(stored: DataFrame) -> DataFrame:
     )
 
 
+#: Deltas that may pile up before they are folded into the base.
+MAX_DELTAS = 10
+
+
 class IncrementalTable:
     """A clean table keyed by transaction id, stored as a base plus one delta per load.
 
     Merging a load writes only that load's versions (one per id), so a daily
     merge costs the size of the day, not of the table; merging the same load
     again rewrites the same delta, so it is idempotent.  Reading resolves the
-    latest version of every id over base and deltas in one aggregation, and
-    ``compact`` folds the deltas into a new base when they pile up.  Each write
+    latest version of every id over base and deltas in one aggregation; once
+    ``MAX_DELTAS`` have piled up, a merge folds them into a new base.  Each write
     is a new committed version in the ``LayerStore``, so readers never see a
     half-written delta or base.
     """
@@ -76,7 +80,8 @@ class IncrementalTable:
         from ledgerflow.sources import fs
 
         names = sorted(e.name for e in fs.list_dir(self.store.spark, self.store.root) if e.name.startswith("delta-"))
-        return [n for n in names if n not in self._folded() and self.store.has(n)]
+        folded = self._folded()
+        return [n for n in names if n not in folded and self.store.has(n)]
 
     def _folded(self) -> set[str]:
         """Deltas that the base holds already."""
@@ -88,6 +93,8 @@ class IncrementalTable:
         self.store.write(load_versions(load), name)
         if name in self._folded():  # delivered again after it was folded
             self.store.mark("base_deltas", " ".join(sorted(self._folded() - {name})))
+        if len(self._deltas()) >= MAX_DELTAS:
+            self.compact()
 
     def backfill(self, loads: DataFrame) -> None:
         """Store the result of merging every given load as the base.  Loads that arrive

@@ -38,6 +38,9 @@ STAGES = ["ingest_fraud", "ingest_marketing", "bronze", "silver", "gold", "count
 # (Spark takes jobs from several threads); groups run in order.
 STAGE_GROUPS = [["ingest_fraud", "ingest_marketing", "bronze"], ["silver"], ["gold"], ["counter"]]
 
+# The store's marker of the run that is not finished yet: its day and id.
+OPEN_RUN = "aberta"
+
 
 @dataclass
 class Sources:
@@ -71,7 +74,7 @@ class DailyRun:
     sources: Sources
     store: LayerStore
     as_of: str = "2026-12-02"
-    run_id: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
+    run_id: str | None = None
     numbering: dict = field(default_factory=dict)
     _warned: set = field(default_factory=set)
 
@@ -117,10 +120,14 @@ class DailyRun:
     def run(self, stop_after: str | None = None) -> DataFrame:
         """Run every unfinished stage and return the stored Gold rows.
 
-        Finished stages are skipped, so calling ``run`` again after a failure
-        resumes from the first unfinished stage.  ``stop_after`` raises
-        ``StageStopped`` once the group holding that stage is finished.
+        The store remembers a run until it is finished.  A run for the same day that starts
+        on it then goes on at the first unfinished stage, whatever process it starts in.
+        ``stop_after`` raises ``StageStopped`` once the group holding that stage is finished.
         """
+        if self.run_id is None:
+            day, _, unfinished = (self.store.marker(OPEN_RUN) or "").partition(" ")
+            self.run_id = unfinished if unfinished and day == self.as_of else uuid.uuid4().hex[:12]
+        self.store.mark(OPEN_RUN, f"{self.as_of} {self.run_id}")
         for group in STAGE_GROUPS:
             todo = [stage for stage in group if not self._done(stage)]
             if len(todo) > 1:
@@ -130,6 +137,7 @@ class DailyRun:
                 self._run_stage(todo[0])
             if stop_after in group:
                 raise StageStopped(stop_after)
+        self.store.mark(OPEN_RUN, "")
         return self.store.read("gold", schemas.GOLD)
 
     def _run_stage(self, stage: str) -> None:

@@ -42,7 +42,10 @@ def hour_table(raw: DataFrame) -> DataFrame:
 
 def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     """Ids delivered more than once: copies, distinct versions ignoring the load
-    stamp, distinct non-null amounts and the first and last load."""
+    stamp, distinct non-null amounts and the first and last load.  Repeated ids are found by
+    a count of ids alone, so only their rows are compared column by column."""
+    repeated = raw.groupBy("id_transacao").count().where("count > 1").select(F.col("id_transacao").alias("_id"))
+    raw = raw.join(repeated, raw["id_transacao"].eqNullSafe(repeated["_id"]), "left_semi")
     version_cols = [c for c in raw.columns if c != "timestamp_carga"]
     versions = raw.groupBy(*version_cols).agg(
         F.count(F.lit(1)).alias("_c"),
@@ -56,7 +59,7 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
         F.min("_first").alias("primeira_carga"),
         F.max("_last").alias("ultima_carga"),
     )
-    return per_id.where(F.col("copias") > 1)
+    return per_id
 
 
 def late_arrivals(raw: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ their own group where the null carries meaning (an unlabelled transaction).
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -216,64 +216,73 @@ def fraud_rate_by_payment_type(gold: DataFrame) -> DataFrame:
     )
 
 
-def amount_box_stats(gold: DataFrame) -> DataFrame:
-    """Box-plot statistics of amounts per (sending bank, fraud label).
+BOX_KEYS = ["banco_origem_nome", "fraude"]
+QUARTILES = {"q1": 0.25, "mediana": 0.5, "q3": 0.75}
+#: Width of the ranges that amounts are counted in; one holds at most 10,000 different cents.
+AMOUNT_RANGE = 100.0
+
+
+def _amounts(gold: DataFrame) -> DataFrame:
+    return gold.where(F.col("valor").isNotNull()).select(*BOX_KEYS, F.col("valor").cast("double").alias("v"))
 
-    Amounts are first counted per distinct value within each group (a partial
-    aggregation that bounds the data by distinct cents, not rows).  Exact
-    quartiles interpolate at ``p(n-1)`` over those weighted values; the whisker
-    pass joins the per-group fences back, broadcast since there is one row per
-    group.
-    """
-    keys = ["banco_origem_nome", "fraude"]
-    values = (
-        gold.where(F.col("valor").isNotNull())
-        .select(*keys, F.col("valor").cast("double").alias("v"))
-        .groupBy(*keys, "v")
-        .agg(F.count(F.lit(1)).alias("w"))
-    )
-    quart = values.groupBy(*keys).agg(
-        F.sum("w").cast("bigint").alias("n"),
-        F.percentile(F.col("v"), [0.25, 0.5, 0.75], F.col("w")).alias("_q"),
-    )
-    quart = quart.select(
-        *keys,
-        "n",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("mediana"),
-        F.col("_q")[2].alias("q3"),
-    )
-    return _whiskers(values, quart, keys)
 
+def _match(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on ``keys``, null equal to null; ``right`` adds its other columns."""
+    right = right.withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return left.join(right, same).drop(*[f"_{k}" for k in keys])
 
-def _whiskers(values: DataFrame, quart: DataFrame, keys: list[str]) -> DataFrame:
-    """Whiskers and outlier counts from per-group quartiles.
 
-    The quartiles travel with the fences in one broadcast (one row per group: at
-    most six bank names by three labels), and the groups keep them as grouping
-    columns, so the quartiles are computed once and no join follows.
+def amount_box_stats(gold: DataFrame) -> DataFrame:
+    """Box-plot statistics of amounts per (sending bank, fraud label), with exact quartiles
+    that interpolate at ``p(n-1)``."""
+    values = _amounts(gold).groupBy(*BOX_KEYS, "v").agg(F.count("*").alias("w"))
+    return _whiskers(values, _exact_quartiles(values))
+
+
+def _exact_quartiles(values: DataFrame) -> DataFrame:
+    """Quartiles per group of amounts ``v`` that occur ``w`` times.
+
+    Groups are few and large, so no task gets a whole one.  Counts per range of amounts tell
+    which ranges hold the ranks next to a quartile, and only amounts in those are ranked.
     """
-    iqr = F.col("q3") - F.col("q1")
-    fences = quart.select(
-        *[F.col(k).alias(f"_{k}") for k in keys],
-        "n",
-        "q1",
-        "mediana",
-        "q3",
-        (F.col("q1") - 1.5 * iqr).alias("_lo"),
-        (F.col("q3") + 1.5 * iqr).alias("_hi"),
+    ranged = values.withColumn("range", F.floor(F.col("v") / AMOUNT_RANGE))
+    group = Window.partitionBy(*BOX_KEYS)
+    ranges = ranged.groupBy(*BOX_KEYS, "range").agg(F.sum("w").alias("size"))
+    ranges = ranges.withColumns(
+        {"n": F.sum("size").over(group), "before": F.sum("size").over(group.orderBy("range")) - F.col("size")}
     )
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_{k}"))
-        cond = c if cond is None else cond & c
-    joined = values.join(F.broadcast(fences), cond)
-    return joined.groupBy(*keys, "n", "q1", "mediana", "q3").agg(
-        F.min(F.when(F.col("v") >= F.col("_lo"), F.col("v"))).alias("bigode_inferior"),
-        F.max(F.when(F.col("v") <= F.col("_hi"), F.col("v"))).alias("bigode_superior"),
-        F.sum(F.when((F.col("v") < F.col("_lo")) | (F.col("v") > F.col("_hi")), F.col("w")).otherwise(0))
-        .cast("bigint")
-        .alias("outliers"),
+    position = {name: F.lit(p) * (F.col("n") - 1) for name, p in QUARTILES.items()}
+    holds = F.lit(False)
+    for at in position.values():
+        holds |= (F.col("before") <= F.ceil(at)) & (F.col("before") + F.col("size") > F.floor(at))
+    ranked = _match(ranged, ranges.where(holds).drop("size"), [*BOX_KEYS, "range"])
+    in_range = Window.partitionBy(*BOX_KEYS, "range").orderBy("v")
+    ranked = ranked.withColumn("stop", F.col("before") + F.sum("w").over(in_range))
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("stop")) & (rank >= F.col("stop") - F.col("w")), F.col("v")))
+
+    ends = [
+        value_at(side(at)).alias(f"{name}_{side.__name__}") for name, at in position.items() for side in (F.floor, F.ceil)
+    ]
+    found = ranked.groupBy(*BOX_KEYS, "n").agg(*ends)
+    between = []
+    for name, at in position.items():
+        low, high, part = F.col(f"{name}_floor"), F.col(f"{name}_ceil"), at - F.floor(at)
+        between.append(((1 - part) * low + part * high).alias(name))
+    return found.select(*BOX_KEYS, "n", *between)
+
+
+def _whiskers(values: DataFrame, quartiles: DataFrame) -> DataFrame:
+    """Whiskers and outlier counts of amounts ``v`` with weights ``w``, in one pass that
+    carries each group's quartiles along."""
+    v, reach = F.col("v"), 1.5 * (F.col("q3") - F.col("q1"))
+    low, high = F.col("q1") - reach, F.col("q3") + reach
+    return _match(values, quartiles, BOX_KEYS).groupBy(*BOX_KEYS, "n", *QUARTILES).agg(
+        F.min(F.when(v >= low, v)).alias("bigode_inferior"),
+        F.max(F.when(v <= high, v)).alias("bigode_superior"),
+        F.sum(F.when((v < low) | (v > high), F.col("w")).otherwise(0)).cast("bigint").alias("outliers"),
     )
 
 
@@ -281,26 +290,12 @@ def amount_box_stats_approx(gold: DataFrame, accuracy: int = 10_000) -> DataFram
     """As ``amount_box_stats`` with quartiles from ``percentile_approx``: each is a
     value of its group whose rank is within ``n/accuracy`` of the exact position.
     Whiskers and outliers follow from the reported quartiles exactly."""
-    keys = ["banco_origem_nome", "fraude"]
-    values = (
-        gold.where(F.col("valor").isNotNull())
-        .select(*keys, F.col("valor").cast("double").alias("v"))
-        .groupBy(*keys, "v")
-        .agg(F.count(F.lit(1)).alias("w"))
-    )
-    rows = gold.where(F.col("valor").isNotNull()).select(*keys, F.col("valor").cast("double").alias("v"))
-    quart = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("v", [0.25, 0.5, 0.75], accuracy).alias("_q"),
-    )
-    quart = quart.select(
-        *keys,
-        "n",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("mediana"),
-        F.col("_q")[2].alias("q3"),
+    rows = _amounts(gold)
+    found = rows.groupBy(*BOX_KEYS).agg(
+        F.count("*").alias("n"), F.percentile_approx("v", list(QUARTILES.values()), accuracy).alias("q")
     )
-    return _whiskers(values, quart, keys)
+    quartiles = found.select(*BOX_KEYS, "n", *[F.col("q")[i].alias(name) for i, name in enumerate(QUARTILES)])
+    return _whiskers(rows.withColumn("w", F.lit(1)), quartiles)
 
 
 def amount_deciles_by_state_approx(gold: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -53,7 +53,7 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-_ROOTS: dict[int, str] = {}
+_ROOTS: dict[str, str] = {}
 
 
 def work_root(spark: SparkSession) -> str:
@@ -70,7 +70,7 @@ def work_root(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(root.rstrip("/") + "/rdd-checkpoints")
         return root.rstrip("/")
-    key = id(sc)
+    key = sc.applicationId
     if key not in _ROOTS:
         existing = sc.getCheckpointDir()
         if existing:

@@ -25,9 +25,9 @@ log = logging.getLogger(__name__)
 # same layer from sharing a folder; readers take the highest committed one.
 _VERSION = re.compile(r"^v(\d{6})(-[0-9a-f]+)?$")
 
-# Version folders never change once committed, so the DataFrame read from one
-# (with its file listing) can be reused by every later reader in the session.
-_READS: dict[tuple, DataFrame] = {}
+# Version folders never change once committed, so the DataFrame read from one (with its
+# file listing) serves every later reader in the session, until a newer version replaces it.
+_READS: dict[tuple, tuple[str, DataFrame]] = {}
 
 
 class LayerStore:
@@ -87,10 +87,10 @@ class LayerStore:
         path = self.current(layer)
         if path is None:
             return None
-        key = (id(self.spark), path, schema.json() if schema is not None else None)
-        if key not in _READS:
-            _READS[key] = self._read(path, schema)
-        return _READS[key]
+        key = (id(self.spark), self.path(layer), schema.json() if schema is not None else None)
+        if key not in _READS or _READS[key][0] != path:
+            _READS[key] = (path, self._read(path, schema))
+        return _READS[key][1]
 
     def _read(self, path: str, schema: T.StructType | None) -> DataFrame:
         reader = self.spark.read

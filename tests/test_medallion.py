@@ -21,7 +21,7 @@ def _rows(df):
 @pytest.fixture(scope="module")
 def uninterrupted(spark, small_dir, tmp_path_factory):
     store = LayerStore(spark, str(tmp_path_factory.mktemp("full")))
-    gold = DailyRun(spark, Sources.in_folder(small_dir), store, run_id="r1").run()
+    gold = DailyRun(spark, Sources.in_folder(small_dir), store).run()
     return _rows(gold), dict(counter.totals(counter.read_ledger(store)).collect()), gold.count()
 
 
@@ -30,8 +30,8 @@ def test_restart_gives_one_uninterrupted_run(spark, small_dir, tmp_path, uninter
     gold_rows, totals, n = uninterrupted
     store = LayerStore(spark, str(tmp_path))
     with pytest.raises(StageStopped):
-        DailyRun(spark, Sources.in_folder(small_dir), store, run_id="r1").run(stop_after=stop_after)
-    again = DailyRun(spark, Sources.in_folder(small_dir), store, run_id="r1").run()
+        DailyRun(spark, Sources.in_folder(small_dir), store).run(stop_after=stop_after)
+    again = DailyRun(spark, Sources.in_folder(small_dir), store).run()
     assert _rows(again) == gold_rows
     assert dict(counter.totals(counter.read_ledger(store)).collect()) == totals
     assert totals["2026-12-02"] >= n
@@ -165,3 +165,22 @@ def test_second_run_without_fraud_file_uses_no_older_labels(spark, small_dir, tm
     assert labelled(full) > 0
     assert labelled(dataclasses.replace(full, fraud=str(tmp_path / "missing.parquet"))) == 0
     assert labelled(dataclasses.replace(full, fraud=str(broken))) == 0
+
+
+def test_runs_replace_layers_and_each_adds_to_the_counter(spark, small_dir, tmp_path):
+    store = LayerStore(spark, str(tmp_path))
+    day = lambda: dict(counter.totals(counter.read_ledger(store)).collect())["2026-12-02"]
+    first = DailyRun(spark, Sources.in_folder(small_dir), store).run()
+    rows, once = _rows(first), day()
+    again = DailyRun(spark, Sources.in_folder(small_dir), store).run()
+    assert _rows(again) == rows
+    assert day() == once + len(rows)
+
+
+def test_an_unfinished_run_of_another_day_is_not_resumed(spark, small_dir, tmp_path):
+    store = LayerStore(spark, str(tmp_path))
+    with pytest.raises(StageStopped):
+        DailyRun(spark, Sources.in_folder(small_dir), store, as_of="2026-12-01").run(stop_after="bronze")
+    today = DailyRun(spark, Sources.in_folder(small_dir), store, as_of="2026-12-02")
+    today.run()
+    assert {r[0] for r in store.read("marketing").select(F.col(store.read("marketing").columns[-1]).cast("string")).distinct().collect()} == {"2026-12-02"}

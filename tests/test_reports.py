@@ -6,6 +6,7 @@ import datetime as dt
 import unicodedata
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
@@ -88,3 +89,29 @@ def test_rollup_levels_add_up(spark):
         ("estado", "RJ", None): (1, 1),
         ("total", None, None): (3, 2),
     }
+
+
+def test_box_stats_of_written_out_amounts(spark):
+    """Ranks that fall between ranges of amounts, ties, single values, null labels and amounts."""
+    from decimal import Decimal
+
+    from ledgerflow.plans.reports import amount_box_stats
+
+    amounts = {("A", 0): ["1", "2", "3", "4"], ("A", None): ["7.50"], ("B", 1): ["10", "10", "250", "9999.99"], ("B", 0): [None]}
+    rows = [(bank, label, v and Decimal(v)) for (bank, label), values in amounts.items() for v in values]
+    gold = spark.createDataFrame(rows, "banco_origem_nome string, fraude bigint, valor decimal(12,2)")
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in amount_box_stats(gold).collect()}
+    assert got == {
+        ("A", 0): (4, 1.75, 2.5, 3.25, 1.0, 4.0, 0),
+        ("A", None): (1, 7.5, 7.5, 7.5, 7.5, 7.5, 0),
+        ("B", 1): (4, 10.0, 130.0, pytest.approx(2687.4975), 10.0, 250.0, 1),
+    }
+
+
+def test_frequent_values_are_those_of_a_full_count(spark):
+    from ledgerflow.operators.frequent import frequent_values
+
+    values = ["a"] * 300 + [None] * 100 + ["b"] * 99 + [f"c{i}" for i in range(501)]
+    df = spark.createDataFrame([(v,) for v in values], "k string").repartition(5)
+    assert dict(frequent_values(df, "k", 0.1).collect()) == {"a": 300, None: 100}
+    assert frequent_values(df.limit(0), "k", 0.1).count() == 0
