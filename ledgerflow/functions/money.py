@@ -17,10 +17,6 @@ def to_cents(amount: Column) -> Column:
     return F.round(amount.cast("double"), 2).cast(AMOUNT)
 
 
-def is_positive(amount: Column) -> Column:
-    return amount > 0
-
-
 def percent_text(rate: Column) -> Column:
     """Rate rounded half up to two decimals followed by '%', null stays null."""
     rounded = F.round(rate.cast("decimal(38,10)"), 2).cast("decimal(38,2)")

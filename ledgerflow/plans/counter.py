@@ -69,7 +69,3 @@ def update(store: LayerStore, log_entries: DataFrame | None, run_day: str, qtd_n
 def apply_run(store: LayerStore, log_entries: DataFrame | None, run_day: str, qtd: int, run_id: str) -> DataFrame:
     """Add a daily run's Gold row count under ``run_day`` exactly once per run id."""
     return update(store, log_entries, run_day, qtd, f"run:{run_id}")
-
-
-def empty_counter(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], schemas.COUNTER)

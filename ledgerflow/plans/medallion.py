@@ -44,7 +44,8 @@ OPEN_RUN = "aberta"
 
 @dataclass
 class Sources:
-    """Paths of the run's inputs."""
+    """Paths of the run's inputs.  The side tables ``fraud`` and ``marketing`` may be Parquet,
+    ``.csv`` or ``.zip``."""
 
     transactions: str
     municipalities: str
@@ -91,13 +92,16 @@ class DailyRun:
                 log.warning("side table %s is missing at %s; its columns stay null", name, path)
             return None
         try:
-            self.spark.read.option("mergeSchema", "true").parquet(path)  # reads the footers of all files
+            if path.endswith((".csv", ".zip")):
+                ingest.read_side_file(self.spark, path, schema).first()
+            else:
+                self.spark.read.option("mergeSchema", "true").parquet(path)  # reads the footers of all files
         except (PySparkException, Py4JJavaError) as error:
             if name not in self._warned:
                 self._warned.add(name)
                 log.warning("side table %s at %s cannot be read; its columns stay null: %s", name, path, str(error)[:200])
             return None
-        return self.spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
+        return ingest.read_side_file(self.spark, path, schema)
 
     def landed_side(self, layer: str, source: str | None, schema, name: str) -> DataFrame | None:
         """The landed copy of a side table when this run stored one, else its source.  Without

@@ -36,16 +36,16 @@ def fallback_entries(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(None, UNKNOWN_CITY, UNKNOWN_STATE)], "id bigint, cidade string, estado string")
 
 
-def load_municipalities(spark: SparkSession, path: str, fmt: str = "parquet", check_empty: bool = True) -> DataFrame:
+def load_municipalities(spark: SparkSession, path: str, fmt: str | None = None, check_empty: bool = True) -> DataFrame:
     """Read nested municipality records with a declared schema (Parquet, or a JSON
-    array with ``fmt="json"``) and flatten them.  A missing or empty input gives the
+    array with ``fmt="json"`` or a path ending in ``.json``) and flatten them.  A missing or empty input gives the
     single fallback row ``(null, "Desconhecido", "??")``.  Callers that count the
     entries anyway (the location draw) pass ``check_empty=False`` and handle an
     empty list themselves, saving a job."""
     if not fs.exists(spark, path):
         return fallback_entries(spark)
     reader = spark.read.schema(schemas.MUNICIPALITIES)
-    records = reader.option("multiLine", "true").json(path) if fmt == "json" else reader.parquet(path)
+    records = reader.option("multiLine", "true").json(path) if fmt == "json" or (fmt is None and path.endswith(".json")) else reader.parquet(path)
     flat = flatten_municipalities(records)
     if check_empty and flat.isEmpty():
         return fallback_entries(spark)

@@ -26,22 +26,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructTy
     return df
 
 
-def read_optional_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame | None:
-    """Like ``read_table`` but None when the table does not exist."""
-    if not fs.exists(spark, table_path(data_dir, name)):
-        return None
-    return read_table(spark, data_dir, name, schema)
-
-
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "transacoes", schemas.RAW_TRANSACTIONS)
 
 
-def scan_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)
-
-
 def scan_layer(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a stored layer in any of its layouts: one Parquet file, a flat folder of
     files, or a folder partitioned ``key=value`` (the key comes back typed as in
@@ -63,11 +51,3 @@ def union_layer_files(spark: SparkSession, folder: str) -> DataFrame:
     """Stack every Parquet file of a folder whose schemas drifted: columns align by
     name and a column a file lacks is null for its rows.  Repeated rows stay."""
     return spark.read.option("mergeSchema", "true").parquet(folder)
-
-
-def union_by_name(*dfs: DataFrame) -> DataFrame:
-    """Stack DataFrames by column name, filling missing columns with nulls."""
-    out = dfs[0]
-    for df in dfs[1:]:
-        out = out.unionByName(df, allowMissingColumns=True)
-    return out

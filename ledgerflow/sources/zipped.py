@@ -1,8 +1,8 @@
 """CSV files delivered inside zip archives.
 
 Archives are read as whole binary files and unpacked on the executors, so the
-work spreads across archives; an archive cannot be split, and each is held in
-memory by one task while it is unpacked.  Archives are never modified or
+work spreads across archives.  An archive cannot be split: one task holds it packed and
+unpacks it line by line.  Archives are never modified or
 removed.  Lines come out as ``(arquivo, num_linha, texto)``, the same shape
 as landed CSV lines, so parsing and quarantine are shared.
 """
@@ -10,6 +10,7 @@ as landed CSV lines, so parsing and quarantine are shared.
 from __future__ import annotations
 
 import io
+import itertools
 import zipfile
 from collections.abc import Iterator
 
@@ -22,7 +23,7 @@ LINES_SCHEMA = "arquivo string, num_linha int, texto string"
 BATCH_LINES = 100_000
 
 
-def _unpacker(root: str, member: str):
+def _unpacker(root: str, member: str | None):
     prefix = root.rstrip("/") + "/"
 
     def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -31,25 +32,19 @@ def _unpacker(root: str, member: str):
                 rel = path[len(prefix):] if path.startswith(prefix) else path
                 source = rel[: -len(".zip")] if rel.endswith(".zip") else rel
                 with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                    text = archive.read(member).decode("utf-8")
-                lines = text.split("\n")
-                if lines and lines[-1] == "":
-                    lines.pop()
-                for start in range(0, len(lines), BATCH_LINES):
-                    chunk = lines[start : start + BATCH_LINES]
-                    yield pd.DataFrame(
-                        {
-                            "arquivo": source,
-                            "num_linha": range(start + 1, start + 1 + len(chunk)),
-                            "texto": chunk,
-                        }
-                    ).astype({"num_linha": "int32"})
+                    name = member or next(n for n in archive.namelist() if n.endswith(".csv"))
+                    with io.TextIOWrapper(archive.open(name), "utf-8", newline="\n") as lines:
+                        start = 1
+                        while chunk := [line.removesuffix("\n") for line in itertools.islice(lines, BATCH_LINES)]:
+                            numbers = pd.Series(range(start, start + len(chunk)), dtype="int32")
+                            yield pd.DataFrame({"arquivo": source, "num_linha": numbers, "texto": chunk})
+                            start += len(chunk)
 
     return unpack
 
 
-def read_zipped_lines(spark: SparkSession, folder: str, member: str = "bank.csv") -> DataFrame:
-    """Lines of ``member`` in every ``*.zip`` under ``folder``.  ``arquivo`` is the
+def read_zipped_lines(spark: SparkSession, folder: str, member: str | None = "bank.csv") -> DataFrame:
+    """Lines of ``member`` (None: the first CSV file) in every ``*.zip`` under ``folder``.  ``arquivo`` is the
     archive's path relative to ``folder`` without the ``.zip`` ending (the path
     of the file the archive was made from); ``num_linha`` counts from 1 inside
     the member; texts keep any carriage return."""

@@ -197,3 +197,39 @@ def test_stray_quotes_split_only_outside_quotes(spark):
     rows = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, x string")
     got = [r.f for r in rows.select("i", split_fields(rows.x).alias("f")).orderBy("i").collect()]
     assert got == [['3"0,b,c'], ["a", 'b"x,c'], ["a", "b", 'ye"s'], ["a", "b,c", "d"], ["a", "b", ""], ["a", "b", "c"]]
+
+
+def test_side_tables_land_from_zip_and_csv(spark, small_dir, tmp_path):
+    import zipfile
+
+    import pandas as pd
+
+    from ledgerflow.plans.medallion import DailyRun, Sources
+    from ledgerflow.sources.store import LayerStore
+
+    fraud = pd.read_parquet(f"{small_dir}/fraude_cartao.parquet")
+    with zipfile.ZipFile(tmp_path / "creditcard.zip", "w") as archive:
+        archive.writestr("creditcard.csv", fraud.to_csv(index=False))
+    pd.read_parquet(f"{small_dir}/marketing_bancario.parquet").to_csv(tmp_path / "bank.csv", index=False)
+    sources = Sources.in_folder(small_dir)
+    sources.fraud, sources.marketing = str(tmp_path / "creditcard.zip"), str(tmp_path / "bank.csv")
+    landed = []
+    for name, found in {"files": sources, "tables": Sources.in_folder(small_dir)}.items():
+        store = LayerStore(spark, str(tmp_path / name))
+        run = DailyRun(spark, found, store)
+        run._stage_ingest_fraud()
+        run._stage_ingest_marketing()
+        landed.append([sorted(map(repr, store.read(layer).collect())) for layer in ("fraude", "marketing")])
+    assert landed[0] == landed[1]
+
+
+def test_municipalities_read_from_a_json_array(spark, small_dir, tmp_path):
+    import json
+
+    from ledgerflow.sources.municipalities import load_municipalities
+
+    rows = [r.asDict(recursive=True) for r in spark.read.parquet(f"{small_dir}/municipios.parquet").collect()]
+    (tmp_path / "municipios.json").write_text(json.dumps(rows), encoding="utf-8")
+    got = load_municipalities(spark, str(tmp_path / "municipios.json"))
+    want = load_municipalities(spark, f"{small_dir}/municipios.parquet")
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
