@@ -201,6 +201,20 @@ def test_quotes_link_replies(spark):
     assert other.thread.forwarded_from == second.thread.id and other.thread.depth == 0
 
 
+def test_quotes_find_the_answered_message_among_equal_signatures(spark):
+    # Made-up messages.
+    signed = "\nBob Example\nExample Street 1"
+    quote = lambda text: "> " + text.replace("\n", "\n> ") + "\nThanks."
+    said = ["Shall we meet?" + signed, "Where?", "Yes." + signed, quote("Yes." + signed), quote("Shall we meet?" + signed)]
+    # The lines of turn 5 come back one by one, but only it has both together.
+    said += ["one\ntwo", "one", "two", quote("one\ntwo")]
+    rows = [*[(5, turn, text) for turn, text in enumerate(said)], (1, 0, quote("Where?")), (1, 1, "Where?")]
+    found = {(r.conv_id, r.turn): r.thread for r in quotes.link_quotes(spark.createDataFrame(rows, "conv_id long, turn long, text string")).collect()}
+    answers = {at: found[5, of].id for at, of in [(3, 2), (4, 0), (8, 5)]}
+    assert {at: found[5, at].reply_to for at in answers} == answers
+    assert found[1, 0].reply_to is None and found[1, 0].forwarded_from == found[5, 1].id
+
+
 def test_empty_tables(spark, nothing):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<double>")
