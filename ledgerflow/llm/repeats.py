@@ -11,7 +11,8 @@ across all documents, without one suffix array of the whole corpus:
    neighbouring suffix shares at least ``WINDOW`` bytes.
 3. What a part repeats is carried over to every place where the part occurs.
 
-Anchors that very many different parts share are split on longer anchors first.
+Where very many different parts share an anchor, as at the edges of a passage that many
+documents hold, the hashes of their windows are counted instead, so no task holds them all.
 """
 
 from __future__ import annotations
@@ -33,16 +34,15 @@ from ledgerflow.session import work_root
 
 WINDOW = 200
 GRAM = 40
-#: Different parts that may share an anchor before it counts as crowded, and the length of
-#: the anchors that its parts are filed under instead.
+#: Different parts that may share an anchor before their windows are counted, not sorted.
 CROWD = 2_000
-LONGER_GRAM = 180
 #: Text that a task sorts in one go.
 SHARD_BYTES = 1 << 20
 
 # What the functions that run in tasks return.
 PARTS = "struct<h: array<bigint>, p: array<bigint>, start: array<int>>"
-CUT_PARTS = "array<struct<h: bigint, again: boolean, bytes: binary, owner: bigint, owner_p: bigint, shift: int>>"
+CUT_PARTS = "array<struct<h: bigint, again: boolean, bytes: binary, p: bigint>>"
+PART_WINDOWS = "array<struct<h: bigint, again: boolean, windows: array<bigint>, p: bigint>>"
 DIGEST = "struct<n_removed: bigint, n_spans: bigint, kept_sha256: string>"
 
 
@@ -78,27 +78,31 @@ def _parts_of(column: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, pa.array(c)) for c in columns], ["h", "p", "start"])
 
 
-_CUT = pa.list_(pa.struct([("h", pa.int64()), ("again", pa.bool_()), ("bytes", pa.binary()), ("owner", pa.int64()), ("owner_p", pa.int64()), ("shift", pa.int32())]))
+_CUT = pa.list_(pa.struct([("h", pa.int64()), ("again", pa.bool_()), ("bytes", pa.binary()), ("p", pa.int64())]))
+_WINDOWS = pa.list_(pa.struct([("h", pa.int64()), ("again", pa.bool_()), ("windows", pa.list_(pa.int64())), ("p", pa.int64())]))
 
 
 def _cut_parts(column: pa.Array, wanted: pa.Array) -> pa.Array:
-    """The bytes of the wanted parts of each text; parts of crowded anchors fall into smaller
-    ones, filed under longer anchors."""
+    """The bytes of the wanted parts of each text."""
     data, at = byte_column(column)
     rows = []
     for i, want in enumerate(wanted):
-        text, row = data[at[i] : at[i + 1]], []
-        for w in want.as_py():
-            part = text[w["start"] : w["stop"]]
-            if w["crowded"]:
-                smaller = zip(*(x.tolist() for x in parts(part, LONGER_GRAM)))
-            else:
-                smaller = [(w["h"], 0, 0, len(part))]
-            row += [{"h": h, "again": w["n"] > 1, "bytes": part[a:b].tobytes(), "owner": w["h"], "owner_p": w["p"], "shift": a} for h, _, a, b in smaller]
-        rows.append(row)
+        text = data[at[i] : at[i + 1]]
+        rows.append([{"h": w["h"], "again": w["n"] > 1, "bytes": text[w["start"] : w["stop"]].tobytes(), "p": w["p"]} for w in want.as_py()])
     return pa.array(rows, _CUT)
 
 
+def _hash_windows(column: pa.Array, wanted: pa.Array) -> pa.Array:
+    """The hashes of all windows in the wanted parts of each text, in order."""
+    data, at = byte_column(column)
+    rows = []
+    for i, want in enumerate(wanted):
+        start = np.arange(at[i + 1] - at[i] - WINDOW + 1)
+        hashes = byte_hash.substrings(byte_hash.prefix_sums(data[at[i] : at[i + 1]]), start, start + WINDOW).view(np.int64)
+        rows.append([{"h": w["h"], "again": w["n"] > 1, "windows": hashes[w["start"] : w["stop"] - WINDOW + 1], "p": w["p"]} for w in want.as_py()])
+    return pa.array(rows, _WINDOWS)
+
+
 def repeated_windows(texts: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Marks the positions of ``texts`` at which a window starts that starts elsewhere too.  Text
     ``i`` is ``texts[at[i]:at[i + 1]]`` and ends with a byte that no text holds otherwise."""
@@ -121,7 +125,7 @@ def _covered(starts: np.ndarray) -> np.ndarray:
 
 
 def _search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Covered ranges of rows (h, again, bytes, owner, owner_p, shift) sorted by anchor."""
+    """Covered ranges of rows (h, again, bytes, p) sorted by anchor."""
     for batch in groups_in_order(batches):
         keys = batch.column(0).to_numpy(zero_copy_only=False)
         groups = np.concatenate([[0], np.flatnonzero(np.diff(keys)) + 1, [len(keys)]])
@@ -144,9 +148,17 @@ def _search(rows: pa.RecordBatch, data: np.ndarray, at: np.ndarray) -> pa.Record
     marked |= again & (np.repeat(at[1:], np.diff(at)) - 1 - np.arange(len(texts)) >= WINDOW)
     edges = _covered(marked)
     part = np.searchsorted(at, edges[::2], "right") - 1
-    shift = rows.column(5).to_numpy(zero_copy_only=False)[part] - at[part]
     take = pa.array(part)
-    return pa.RecordBatch.from_arrays([rows.column(3).take(take), rows.column(4).take(take), pa.array(edges[::2] + shift), pa.array(edges[1::2] + shift)], ["h", "p", "low", "high"])
+    return pa.RecordBatch.from_arrays([rows.column(0).take(take), rows.column(3).take(take), pa.array(edges[::2] - at[part]), pa.array(edges[1::2] - at[part])], ["h", "p", "low", "high"])
+
+
+def _count_windows(parts_: DataFrame) -> DataFrame:
+    """Covered ranges of rows (h, again, windows, p), from how often each window occurs."""
+    windows = parts_.select("h", "p", "again", F.posexplode("windows").alias("at", "window"))
+    times = windows.groupBy("h", "window").agg(F.sum(F.when(F.col("again"), 2).otherwise(1)).alias("times"))
+    found = windows.drop("again").join(times.filter("times > 1"), ["h", "window"])
+    # All windows of a part hold its anchor, so they overlap and cover one range.
+    return found.groupBy("h", "p").agg(F.min("at").cast("bigint").alias("low"), (F.max("at") + WINDOW).cast("bigint").alias("high"))
 
 
 def find_repeats(docs: DataFrame, text: str = "text", into: str = "repeats") -> DataFrame:
@@ -174,8 +186,12 @@ def find_repeats(docs: DataFrame, text: str = "text", into: str = "repeats") ->
     wanted = wanted.join(texts.select("no", "id"), "no").select("id", "wanted")
 
     one = docs.filter(long).select(digest.alias("id"), F.col(text).alias("text")).dropDuplicates(["id"])
-    cut = one.join(wanted, "id").select(F.inline(arrow_udf(_cut_parts, CUT_PARTS)("text", "wanted")))
+    held = one.join(wanted, "id")
+    few, many = F.filter("wanted", lambda w: ~w["crowded"]), F.filter("wanted", lambda w: w["crowded"])
+    cut = held.select(F.inline(arrow_udf(_cut_parts, CUT_PARTS)("text", few)))
     covered = cut.repartition("h").sortWithinPartitions("h").mapInArrow(_search_shard, "h bigint, p bigint, low bigint, high bigint")
+    hashed = held.filter(F.size(many) > 0).select(F.inline(arrow_udf(_hash_windows, PART_WINDOWS)("text", many)))
+    covered = covered.unionByName(_count_windows(hashed))
 
     ranges = places.join(covered, ["h", "p"]).select("no", (F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high")).alias("end"))
     ranges = ranges.groupBy("no").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))

@@ -76,6 +76,23 @@ def test_repeats_match_brute_force(docs, crowd, monkeypatch):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_passage_of_many_texts_is_not_sorted_in_one_group(spark, monkeypatch):
+    rng = random.Random(6)
+    shared = _text(rng, 100)
+    texts = [f"{_text(rng, 60)} {shared} {_text(rng, 60)}" for _ in range(40)]
+    search = repeats._search_shard
+
+    def search_small_groups(batches):
+        for batch in batches:
+            assert max(Counter(batch.column(0).to_pylist()).values(), default=0) <= 5
+            yield from search(iter([batch]))
+
+    monkeypatch.setattr(repeats, "CROWD", 5)
+    monkeypatch.setattr(repeats, "_search_shard", search_small_groups)
+    left = repeats.remove_repeats(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert len(left) == 40 and not any(shared[:50] in r.text or shared[-50:] in r.text for r in left)
+
+
 def test_similar_groups_match_brute_force(docs, monkeypatch):
     monkeypatch.setattr(shingle_join, "BUCKET", 2)  # crowded buckets and blocks even here
     rows = docs.select("id", "text").collect()
