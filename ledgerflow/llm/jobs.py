@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import contamination, language, mixing, nearest, quality, repeats, shingle_join, text_model, url_filter
+from ledgerflow.llm import contamination, language, mixing, nearest, quality, repeats, shingle_join, text_model, text_rules, url_filter
 from ledgerflow.llm.samples import fold
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -92,3 +92,9 @@ def score_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", _in_fold("doc_id", 7, 2))
     scored = text_model.score_texts(docs.withColumn("learn", ~F.col("held_out")), "learn")
     return scored.select("doc_id", "held_out", "model.*")
+
+
+def check_text_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The counts of the quality rules for every document, and whether it is kept."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    return text_rules.check(docs, text_rules.language_references(docs)).select("doc_id", "rules.*")
