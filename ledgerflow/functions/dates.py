@@ -62,19 +62,3 @@ def event_time(datahora: Column) -> Column:
 def event_date(datahora: Column) -> Column:
     """Date in the first 10 characters of an ISO text, null when unreadable."""
     return parse_iso_date(F.substring(datahora, 1, 10))
-
-
-def split_datetime(instant: Column) -> dict[str, Column]:
-    """One instant rendered as the landed texts: day ``yyyy-MM-dd``, time
-    ``HH:mm:ss`` and ISO ``yyyy-MM-ddTHH:mm:ss``."""
-    return {
-        "data_transacao": F.date_format(instant, "yyyy-MM-dd"),
-        "hora_transacao": F.date_format(instant, "HH:mm:ss"),
-        "datahora": F.date_format(instant, "yyyy-MM-dd'T'HH:mm:ss"),
-    }
-
-
-def load_stamp(as_of=None) -> Column:
-    """The load time stamped on every row of one load: ``as_of`` when given (so a
-    rerun stamps the same value), else the query's start time."""
-    return F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")

@@ -6,19 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.sources.csv_lines import scan_csv
-from ledgerflow.sources.zipped import read_zipped_lines
+from ledgerflow.sources.csv_files import scan_csv
+from ledgerflow.sources.zipped import read_zipped_records
 
 
 def read_side_file(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Rows of a side table as delivered: CSV with a header (``.csv``), such a file in a zip
-    archive (``.zip``), or Parquet.  CSV columns come in the schema's order."""
+    archive (``.zip``), or Parquet."""
     if path.endswith(".csv"):
         return scan_csv(spark, path, schema)
     if path.endswith(".zip"):
-        rows = read_zipped_lines(spark, path, member=None).where("num_linha > 1")
-        return rows.select(F.from_csv("texto", schema.simpleString()[len("struct<"):-1].replace(":", " "), {"escape": '"'}).alias("row")).select("row.*")
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+        return read_zipped_records(spark, path, schema)
+    return spark.read.schema(schema).option("ignoreCorruptFiles", "false").parquet(path).select(*schema.names)
 
 
 def ingest_stamp(as_of: str):

@@ -40,6 +40,8 @@ STAGE_GROUPS = [["ingest_fraud", "ingest_marketing", "bronze"], ["silver"], ["go
 
 # The store's marker of the run that is not finished yet: its day and id.
 OPEN_RUN = "aberta"
+# What a run notes for a side table that it could not land.
+ABSENT = "ausente"
 
 
 @dataclass
@@ -77,7 +79,6 @@ class DailyRun:
     as_of: str = "2026-12-02"
     run_id: str | None = None
     numbering: dict = field(default_factory=dict)
-    _warned: set = field(default_factory=set)
 
     # -- inputs ---------------------------------------------------------------
     def raw(self) -> DataFrame:
@@ -85,34 +86,36 @@ class DailyRun:
             raise FileNotFoundError(f"landed transactions not found: {self.sources.transactions}")
         return self.spark.read.schema(schemas.RAW_TRANSACTIONS).parquet(self.sources.transactions)
 
-    def side(self, path: str | None, schema, name: str) -> DataFrame | None:
-        if path is None or not fs.exists(self.spark, path):
-            if name not in self._warned:
-                self._warned.add(name)
-                log.warning("side table %s is missing at %s; its columns stay null", name, path)
-            return None
+    def _land_side(self, layer: str, path: str | None, schema, name: str, land) -> None:
+        """Store today's copy of a side table and note where it lies.  A table that is missing or
+        damaged is noted as absent with one warning, and its columns stay null."""
+        landed = ABSENT
         try:
-            if path.endswith((".csv", ".zip")):
-                ingest.read_side_file(self.spark, path, schema).first()
+            if path is None or not fs.exists(self.spark, path):
+                log.warning("side table %s is missing at %s; its columns stay null", name, path)
             else:
-                self.spark.read.option("mergeSchema", "true").parquet(path)  # reads the footers of all files
+                landed = self.store.write(land(ingest.read_side_file(self.spark, path, schema), self.as_of), layer)
         except (PySparkException, Py4JJavaError) as error:
-            if name not in self._warned:
-                self._warned.add(name)
-                log.warning("side table %s at %s cannot be read; its columns stay null: %s", name, path, str(error)[:200])
+            if self._readable(path, schema):
+                raise  # the input is whole, so storing it failed
+            log.warning("side table %s at %s cannot be read; its columns stay null: %s", name, path, str(error)[:200])
+        self.store.mark(f"{self.run_id}.{layer}", landed)
+
+    def _readable(self, path: str, schema) -> bool:
+        """Whether every row of a side file can be read."""
+        try:
+            ingest.read_side_file(self.spark, path, schema).write.format("noop").mode("overwrite").save()
+        except (PySparkException, Py4JJavaError):
+            return False
+        return True
+
+    def landed_side(self, layer: str, schema) -> DataFrame | None:
+        """The copy of a side table that this run landed, or None.  An earlier run's is never used."""
+        landed = self.store.marker(f"{self.run_id}.{layer}")
+        if landed in (None, ABSENT):
             return None
-        return ingest.read_side_file(self.spark, path, schema)
-
-    def landed_side(self, layer: str, source: str | None, schema, name: str) -> DataFrame | None:
-        """The landed copy of a side table when this run stored one, else its source.  Without
-        a readable source nothing was landed today, and an earlier run's copy is not used."""
-        stored = self.store.read(layer) if self.side(source, schema, name) is not None else None
-        if stored is not None:
-            cols = [f.name for f in schema.fields]
-            if layer == "fraude":
-                stored = stored.withColumnRenamed("fraude", "Class")
-            return stored.select(*cols)
-        return self.side(source, schema, name)
+        stored = self.spark.read.parquet(landed)
+        return stored.withColumnsRenamed({"fraude": "Class"}).select(*schema.names)
 
     # -- stages ---------------------------------------------------------------
     def _done(self, stage: str) -> bool:
@@ -151,14 +154,10 @@ class DailyRun:
         log.info("stage %s finished in %.2fs", stage, time.time() - started)
 
     def _stage_ingest_fraud(self) -> None:
-        src = self.side(self.sources.fraud, schemas.FRAUD_CSV, "fraude_cartao")
-        if src is not None:
-            self.store.write(ingest.land_fraud_labels(src, self.as_of), "fraude")
+        self._land_side("fraude", self.sources.fraud, schemas.FRAUD_CSV, "fraude_cartao", ingest.land_fraud_labels)
 
     def _stage_ingest_marketing(self) -> None:
-        src = self.side(self.sources.marketing, schemas.MARKETING_CSV, "marketing_bancario")
-        if src is not None:
-            self.store.write(ingest.land_marketing(src, self.as_of), "marketing")
+        self._land_side("marketing", self.sources.marketing, schemas.MARKETING_CSV, "marketing_bancario", ingest.land_marketing)
 
     def _stage_bronze(self) -> None:
         self.store.write(build_bronze(self.raw()), "bronze", partition_by=["data_transacao"])
@@ -172,8 +171,8 @@ class DailyRun:
         # Counting the stored rows scans one column of the written files.
         n_valid = deduped.where(F.col("motivo").isNull()).count()
         entries = load_municipalities(self.spark, self.sources.municipalities, check_empty=False)
-        fraud = self.landed_side("fraude", self.sources.fraud, schemas.FRAUD_CSV, "fraude_cartao")
-        marketing = self.landed_side("marketing", self.sources.marketing, schemas.MARKETING_CSV, "marketing_bancario")
+        fraud = self.landed_side("fraude", schemas.FRAUD_CSV)
+        marketing = self.landed_side("marketing", schemas.MARKETING_CSV)
         valid = deduped.where(F.col("motivo").isNull()).drop("motivo")
         silver = enrich(
             typed_survivors(valid), entries, fraud, marketing, survivors_total=n_valid, **self.numbering

@@ -2,13 +2,15 @@
 
 Archives are read as whole binary files and unpacked on the executors, so the
 work spreads across archives.  An archive cannot be split: one task holds it packed and
-unpacks it line by line.  Archives are never modified or
-removed.  Lines come out as ``(arquivo, num_linha, texto)``, the same shape
-as landed CSV lines, so parsing and quarantine are shared.
+unpacks it bit by bit.  Archives are never modified or
+removed.  They can be read as lines ``(arquivo, num_linha, texto)``, the same shape
+as landed CSV lines, so parsing and quarantine are shared, or as whole records, whose
+quoted fields may hold line breaks.
 """
 
 from __future__ import annotations
 
+import csv
 import io
 import itertools
 import zipfile
@@ -16,8 +18,10 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from ledgerflow.sources import fs
+from ledgerflow.sources.csv_files import typed_by_name
 
 LINES_SCHEMA = "arquivo string, num_linha int, texto string"
 BATCH_LINES = 100_000
@@ -48,12 +52,31 @@ def read_zipped_lines(spark: SparkSession, folder: str, member: str | None = "ba
     archive's path relative to ``folder`` without the ``.zip`` ending (the path
     of the file the archive was made from); ``num_linha`` counts from 1 inside
     the member; texts keep any carriage return."""
-    root = fs.qualify(spark, folder)
-    archives = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.zip")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select("path", "content")
-    )
-    return archives.mapInPandas(_unpacker(root, member), LINES_SCHEMA)
+    return _archives(spark, folder).mapInPandas(_unpacker(fs.qualify(spark, folder), member), LINES_SCHEMA)
+
+
+def _archives(spark: SparkSession, path: str) -> DataFrame:
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").option("recursiveFileLookup", "true")
+    return reader.load(path).select("path", "content")
+
+
+def read_zipped_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Records of the first CSV file in every zip archive at ``path`` (an archive or a folder),
+    under the same rules as ``csv_files.scan_csv``."""
+    names = schema.names
+
+    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        csv.field_size_limit(2**31 - 1)
+        for content in (c for batch in batches for c in batch["content"]):
+            with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                name = next(n for n in archive.namelist() if n.endswith(".csv"))
+                with io.TextIOWrapper(archive.open(name), "utf-8-sig", newline="") as text:
+                    records = csv.reader(text)
+                    at = {column: place for place, column in reversed(list(enumerate(next(records, []))))}
+                    pick = [at.get(n) for n in names]
+                    while chunk := [r for r in itertools.islice(records, BATCH_LINES)]:
+                        rows = [[r[i] if i is not None and i < len(r) else None for i in pick] for r in chunk if r]
+                        yield pd.DataFrame(rows, columns=names, dtype=object)
+
+    texts = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    return typed_by_name(_archives(spark, path).mapInPandas(unpack, texts), schema)

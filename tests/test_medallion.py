@@ -184,3 +184,38 @@ def test_an_unfinished_run_of_another_day_is_not_resumed(spark, small_dir, tmp_p
     today = DailyRun(spark, Sources.in_folder(small_dir), store, as_of="2026-12-02")
     today.run()
     assert {r[0] for r in store.read("marketing").select(F.col(store.read("marketing").columns[-1]).cast("string")).distinct().collect()} == {"2026-12-02"}
+
+
+def test_damaged_pages_behind_a_whole_footer_cost_only_that_table(spark, small_dir, tmp_path, caplog):
+    import dataclasses
+    import logging
+    import shutil
+
+    damaged = tmp_path / "fraude.parquet"
+    shutil.copy(f"{small_dir}/fraude_cartao.parquet", damaged)
+    size = damaged.stat().st_size
+    with open(damaged, "r+b") as f:  # made-up damage to the first half of the pages
+        f.seek(100)
+        f.write(b"\x00" * (size // 2))
+    store = LayerStore(spark, str(tmp_path / "store"))
+    full = Sources.in_folder(small_dir)
+    first = DailyRun(spark, full, store).run()
+    ids, labelled = first.count(), first.where("fraude is not null").count()
+    with caplog.at_level(logging.WARNING, logger="ledgerflow.plans.medallion"):
+        second = DailyRun(spark, dataclasses.replace(full, fraud=str(damaged)), store).run()
+    assert len([r for r in caplog.records if r.levelno == logging.WARNING]) == 1
+    assert labelled > 0 and second.where("fraude is not null").count() == 0
+    assert second.count() == ids and second.where("emprestimo is not null").count() > 0
+
+
+def test_damaged_transactions_fail_the_run_and_keep_gold(spark, small_dir, tmp_path):
+    import dataclasses
+
+    store = LayerStore(spark, str(tmp_path / "store"))
+    full = Sources.in_folder(small_dir)
+    before = DailyRun(spark, full, store).run().count()
+    broken = tmp_path / "transacoes.parquet"
+    broken.write_bytes(b"not a Parquet file, made up for this test")
+    with pytest.raises(Exception):
+        DailyRun(spark, dataclasses.replace(full, transactions=str(broken)), store).run()
+    assert store.read("gold").count() == before

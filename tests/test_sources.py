@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow import jobs, schemas
 from ledgerflow.sources.counter_file import read_counter_json, write_counter_json
-from ledgerflow.sources.csv_lines import parse_csv_lines, scan_csv
+from ledgerflow.sources.csv_files import scan_csv
+from ledgerflow.sources.csv_lines import parse_csv_lines
 from ledgerflow.sources.municipalities import load_municipalities
 from ledgerflow.sources.store import LayerStore
 from ledgerflow.sources.tables import scan_layer, union_layer_files
@@ -233,3 +234,32 @@ def test_municipalities_read_from_a_json_array(spark, small_dir, tmp_path):
     got = load_municipalities(spark, str(tmp_path / "municipios.json"))
     want = load_municipalities(spark, f"{small_dir}/municipios.parquet")
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
+ODD_CSV = 'job,"age",loan,extra\n"admin, x",1,no,z\n"two\nlines",02,"say ""yes""",\n,x,"",\n  padded ,-3,YES ,\n'
+ODD_ROWS = [("admin, x", 1, "no", None), ("two\nlines", 2, 'say "yes"', None), (None, None, None, None), ("  padded ", -3, "YES ", None)]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("packed", [False, True])
+def test_csv_records_go_by_header_and_keep_quoted_line_breaks(spark, tmp_path, packed, line_end):
+    from ledgerflow.plans.ingest import read_side_file
+
+    # Made-up records; only breaks between records vary, the quoted one stays a line feed.
+    text = ODD_CSV.replace("\n", line_end).replace(f"two{line_end}lines", "two\nlines").encode("utf-8-sig")
+    path = tmp_path / ("bank.zip" if packed else "bank.csv")
+    if packed:
+        with zipfile.ZipFile(path, "w") as archive:
+            archive.writestr("bank.csv", text)
+    else:
+        path.write_bytes(text)
+    schema = spark.createDataFrame([], "age long, job string, loan string, missing string").schema
+    got = read_side_file(spark, str(path), schema).select("job", "age", "loan", "missing")
+    assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, ODD_ROWS))
+
+
+def test_csv_files_of_one_folder_may_order_their_columns_differently(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("code,name\n001,x\n")
+    (tmp_path / "b.csv").write_text("name,code\ny,002\n")
+    got = scan_csv(spark, str(tmp_path), "code string, name string")
+    assert sorted(map(tuple, got.collect())) == [("001", "x"), ("002", "y")]
