@@ -225,6 +225,65 @@ def municipality_weights_by_state(spark: SparkSession, data_dir: str) -> DataFra
 
 
 
+def dashboard_from_gold_folder(spark: SparkSession, data_dir: str, gold_path: str | None = None) -> DataFrame:
+    """Every figure of the fraud dashboard from the Gold layer stored at ``gold_path`` (one file, a
+    flat folder or a day-partitioned one), by default the one built from ``data_dir``."""
+    from ledgerflow.plans import dashboard
+    from ledgerflow.sources.tables import scan_layer
+
+    use_utc(spark)
+    if gold_path is None:
+        stored_gold(spark, data_dir)
+        gold_path = input_store(spark, data_dir).current("gold")
+    return dashboard.figures(scan_layer(spark, gold_path, schemas.GOLD))
+
+
+def anonymous_export(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Gold without ids and rare customer profiles, stored apart from Gold and read back."""
+    from ledgerflow.plans import exports
+
+    store = lasting_store(spark, "exportacao", data_dir)
+    store.write(exports.anonymous_export(stored_gold(spark, data_dir), k), "anonima")
+    return store.read("anonima")
+
+
+def impossible_travel_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean transactions too far from the same customer's previous one for the time between."""
+    from ledgerflow.plans import alerts
+
+    use_utc(spark)
+    return alerts.impossible_travel(stored_valid(spark, data_dir))
+
+
+# -- versions and erasure ----------------------------------------------------------
+
+
+def gold_version_diff(spark: SparkSession, data_dir: str, desde: str = "2026-12-01 00:00:00") -> DataFrame:
+    """What the loads stamped ``desde`` (UTC) or later changed in Gold."""
+    from ledgerflow.plans.versions import compare_versions
+
+    new = stored_gold(spark, data_dir)
+    earlier = read_transactions(spark, data_dir).where(F.col("timestamp_carga") < F.lit(desde).cast("timestamp"))
+    silver = layers.build_silver(earlier, entries(spark, data_dir), fraud_rows(spark, data_dir), marketing_rows(spark, data_dir))
+    store = fresh_store(spark, "gold-anterior")
+    store.write(layers.build_gold(silver), "gold", partition_by=["data_part"])
+    return compare_versions(store.read("gold", schemas.GOLD), new)
+
+
+def erase_customer(spark: SparkSession, data_dir: str, clientes: list[str] | None = None) -> DataFrame:
+    """Layers built from ``data_dir``, then rid of ``clientes`` (by default the customer with the most
+    rows); returns what is left of Gold, read back from storage."""
+    from ledgerflow.plans import erasure
+
+    store = fresh_store(spark, "exclusao")
+    DailyRun(spark, Sources.in_folder(data_dir), store, as_of=DEFAULT_AS_OF).run()
+    if clientes is None:
+        customers = erasure.busiest_customer(read_transactions(spark, data_dir))
+    else:
+        customers = spark.createDataFrame([(c,) for c in clientes], "id_cliente string")
+    erasure.erase_customers(store, customers)
+    return store.read("gold", schemas.GOLD)
+
 
 # -- lookups and single operators over the landed rows ---------------------------
 

@@ -435,10 +435,38 @@ DATA_QUALITY_REPORT_SQL = layered(_DATA_QUALITY_CHECKS)
 LOAD_MUNICIPALITIES_SQL = MUNICIPALITY_ENTRIES
 COUNTER_JSON_ROUNDTRIP_SQL = COUNTER_TOTALS_SQL
 
+IMPOSSIBLE_TRAVEL_ALERTS_SQL = layered(f"""
+SELECT * FROM (
+    SELECT id_transacao, id_cliente, id_anterior, date_diff('second', antes, quando) AS segundos,
+        2 * 6371.0 * asin(sqrt(least(1, pow(sin(radians(latitude - lat) / 2), 2)
+            + cos(radians(latitude)) * cos(radians(lat)) * pow(sin(radians(longitude - lon) / 2), 2)))) AS km
+    FROM (
+        SELECT id_transacao, id_cliente, quando, latitude, longitude, lag(id_transacao) OVER w AS id_anterior,
+            lag(quando) OVER w AS antes, lag(latitude) OVER w AS lat, lag(longitude) OVER w AS lon
+        FROM (SELECT *, {EVENT_TIME} AS quando FROM valid)
+        WHERE quando IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+        WINDOW w AS (PARTITION BY id_cliente ORDER BY quando, id_transacao)
+    ) WHERE id_anterior IS NOT NULL
+) WHERE km > segundos / 4.0""")
+
+ANONYMOUS_EXPORT_SQL = layered("""
+SELECT genero, faixa_idade, estado, data_part, tipo, banco_origem_nome, banco_destino_nome, valor, fraude
+FROM (
+    SELECT *, list_unique(list(id_cliente) OVER (PARTITION BY genero, faixa_idade, estado)) AS clientes
+    FROM (SELECT *, CASE WHEN idade >= 0 THEN (idade // 10 * 10) || '-' || (idade // 10 * 10 + 9) END AS faixa_idade FROM gold)
+) WHERE clientes >= 5""")
+
+ERASE_CUSTOMER_SQL = layered("""
+SELECT * FROM gold WHERE id_cliente NOT IN (
+    SELECT id_cliente FROM (SELECT id_cliente, count(*) AS n FROM transacoes GROUP BY ALL ORDER BY n DESC, id_cliente LIMIT 1))""")
+
 
 def queries() -> dict[str, str]:
     """Query name to DuckDB SQL over the landed tables registered as views."""
     return {
+        "impossible_travel_alerts": IMPOSSIBLE_TRAVEL_ALERTS_SQL,
+        "anonymous_export": ANONYMOUS_EXPORT_SQL,
+        "erase_customer": ERASE_CUSTOMER_SQL,
         "report_headline": REPORT_HEADLINE_SQL,
         "daily_counts_by_fraud": DAILY_COUNTS_BY_FRAUD_SQL,
         "frauds_by_state": FRAUDS_BY_STATE_SQL,

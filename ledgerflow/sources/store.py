@@ -36,6 +36,7 @@ class LayerStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()
 
     def path(self, layer: str) -> str:
         return f"{self.root}/{layer}"
@@ -71,6 +72,7 @@ class LayerStore:
     ) -> str:
         """Store ``df`` as the new version of ``layer``, replacing the old one for readers."""
         target = self.next_version(layer)
+        self._written.add(target)
         out = df
         if partition_by and rebalance:
             # Spread each day over several files sized by adaptive execution,
@@ -83,6 +85,20 @@ class LayerStore:
         log.info("stored %s at %s", layer, target)
         return target
 
+    def discard_old(self, layer: str) -> list[str]:
+        """Delete the versions of ``layer`` that its newest one replaced, if this store object wrote
+        them; return the folders of the others."""
+        current = self.current(layer)
+        replaced = [path for _, _, path in self._version_dirs(layer) if current is not None and path < current]
+        own = {path.rsplit("/", 1)[1] for path in self._written}
+        left = []
+        for path in replaced:
+            if path.rsplit("/", 1)[1] in own:
+                fs.delete(self.spark, path)
+            else:
+                left.append(path)
+        return left
+
     def read(self, layer: str, schema: T.StructType | None = None) -> DataFrame | None:
         path = self.current(layer)
         if path is None:
