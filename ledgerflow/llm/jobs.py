@@ -82,7 +82,7 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document, learned from the labels outside the held-out fold."""
     docs = _table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", _in_fold("doc_id", 3, 1))
     labels = _table(spark, folder, "labels").select("doc_id", "quality")
-    model = quality.fit(docs.filter(~F.col("held_out")).join(labels, "doc_id"))
+    model = quality.fit(docs.filter(~F.col("held_out")), labels=labels)
     scored = quality.score(docs, model, into="score")
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

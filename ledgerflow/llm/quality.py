@@ -128,10 +128,13 @@ def fit_arrays(features: np.ndarray, first: np.ndarray, labels: np.ndarray, hidd
     return QualityModel({k: np.asarray(v, np.float32) for k, v in p.items()})
 
 
-def fit(docs: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id", per_label: int = 2000) -> QualityModel | None:
+def fit(docs: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id", per_label: int = 2000, labels: DataFrame | None = None) -> QualityModel | None:
     """Train on about ``per_label`` documents of each label (0 and 1), ``4 * per_label`` in
-    all at most.  Rows with a null key or label are left out; a null text is an empty one.
-    Without rows of both labels there is no model."""
+    all at most.  Labels are a column of ``docs``, or of the table ``labels`` with the same key.
+    Rows with a null key or label are left out; a null text is an empty one, and of documents
+    with the same key one counts.  Without rows of both labels there is no model.
+
+    Keys and labels alone are sampled; then only the sampled documents' texts are fetched."""
 
     @arrow_udf("struct<passages: int, features: binary>")
     def bags(column: pa.Array) -> pa.Array:
@@ -140,9 +143,12 @@ def fit(docs: DataFrame, text: str = "text", label: str = "quality", key: str =
         found = [x[np.linspace(0, len(x) - 1, min(len(x), 64)).astype(int)] for x in found]
         return pa.StructArray.from_arrays([pa.array([len(x) for x in found], pa.int32()), pa.array([x.astype(np.float16).tobytes() for x in found], pa.binary())], ["passages", "features"])
 
-    known = docs.select(key, text, label).filter(F.col(label).isin(0, 1) & F.col(key).isNotNull())
-    picked = per_class_sample(known, label, key, per_label, 2)
-    rows = picked.select(bags(F.col(text)).alias("bag"), F.col(label).alias("label")).select("bag.*", "label").collect()
+    known = docs.select(key, label) if labels is None else docs.select(key).join(labels.select(key, label), key)
+    known = known.filter(F.col(label).isin(0, 1) & F.col(key).isNotNull())
+    picked = per_class_sample(known, label, key, per_label, 2).dropDuplicates([key])
+    texts = docs.select(F.col(key), F.col(text)).join(F.broadcast(picked), key).dropDuplicates([key])
+    rows = texts.select(F.col(key).cast("string").alias("key"), bags(F.col(text)).alias("bag"), F.col(label).alias("label")).select("key", "bag.*", "label").collect()
+    rows.sort(key=lambda r: r.key)  # the order of training must not depend on the shuffle
     labels = np.array([r.label for r in rows], float)
     if len(set(labels)) < 2:
         return None
