@@ -3,8 +3,8 @@
 Candidates come from a chosen-path search.  In each run every document samples about
 ``1 / SIMILARITY`` of its shingles by a hash shared by all, so similar documents sample
 the same one with a probability of at least 63 %; the documents that sampled a shingle
-form a bucket.  Large buckets are split further on shared min-hash values, small ones are
-compared by their min-hash sketches.  ``RUNS`` runs leave no more than one similar pair in
+form a bucket.  Very large buckets are split further on shared min-hash values; the rest are
+compared by their min-hash sketches, and each document gets one link to its group.  ``RUNS`` runs leave no more than one similar pair in
 about ``1 / MISS`` apart.
 
 The candidates' connected groups are then compared exactly, each shingle set once.  Equal
@@ -35,8 +35,13 @@ MISS = 1e-6
 SKETCH = 128
 #: Sketches of a similar pair agree in fewer places than this once in 30,000 times.
 SKETCH_AGREES = SKETCH * (SIMILARITY - 4 * np.sqrt(SIMILARITY * (1 - SIMILARITY) / SKETCH))
-#: Documents that are compared with each other in one go.
-BUCKET = 400
+#: Documents whose sketches, and whose whole shingle sets, are compared with each other in one go.
+SKETCH_BLOCK = 8192
+SET_BLOCK = 400
+#: Text ids, 32 characters each, that are sent to all tasks; more of them are joined by a shuffle.
+BROADCAST_IDS = 500_000
+#: Similar pairs of a bucket that are held before they are joined to groups.
+PAIRS_HELD = 1 << 20
 _CODES = np.frombuffer(_WORD_BYTES, np.uint8)
 _rng = np.random.default_rng(23)
 _RUN_FACTORS = _rng.integers(1, 1 << 63, RUNS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -132,12 +137,19 @@ def _spanning(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = new
 
 
+def _joined(root: np.ndarray, left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Groups after more links between rows; ``root`` holds the groups so far."""
+    if not left:
+        return root
+    return _spanning(len(root), np.concatenate([np.arange(len(root)), *left]), np.concatenate([root, *right]))
+
+
 def _compare_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Link the rows (bucket, same, sketch) of each bucket whose sketches agree."""
     for batch in groups_in_order(batches):
         keys = batch.column(0).to_numpy(zero_copy_only=False)
         sketches = byte_column(batch.column(2))[0].reshape(-1, SKETCH)
-        left, right = [], []
+        root, left, right, held = np.arange(len(keys)), [], [], 0
         at, shift = np.arange(len(keys)), 1
         while len(at):
             at = at[at < len(keys) - shift]
@@ -147,8 +159,11 @@ def _compare_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 part = part[agree >= SKETCH_AGREES]
                 left.append(part)
                 right.append(part + shift)
+                held += len(part)
+            if held > PAIRS_HELD:
+                root, left, right, held = _joined(root, left, right), [], [], 0
             shift += 1
-        root = _spanning(len(keys), np.concatenate(left), np.concatenate(right)) if left else np.arange(len(keys))
+        root = _joined(root, left, right)
         moved = np.flatnonzero(root != np.arange(len(keys)))
         same = batch.column(1)
         yield pa.RecordBatch.from_arrays([same.take(pa.array(moved)), same.take(pa.array(root[moved]))], ["a", "b"])
@@ -163,18 +178,18 @@ def _candidates(classes: DataFrame) -> DataFrame:
     at = lambda t, k: (F.pmod(F.xxhash64("path", t, F.lit(k)), F.lit(SKETCH)) + 1).cast("int")
     value = lambda t, k: F.substring("sketch", at(t, k), 1)
     split = F.transform(F.array(*[F.lit(t) for t in range(4)]), lambda t: F.xxhash64("path", t, value(t, 1), value(t, 2)))
-    crowded = met.filter(F.col("n") > BUCKET).join(classes.select("same", "sketch"), "same").select("same", F.explode(split).alias("path"))
-    buckets = met.filter(F.col("n") <= BUCKET).select("same", "path").unionAll(crowded).checkpoint()
+    crowded = met.filter(F.col("n") > SKETCH_BLOCK).join(classes.select("same", "sketch"), "same").select("same", F.explode(split).alias("path"))
+    buckets = met.filter(F.col("n") <= SKETCH_BLOCK).select("same", "path").unionAll(crowded).checkpoint()
 
-    cells = _in_cells(buckets, "path").join(classes.select("same", "sketch"), "same")
+    cells = _in_cells(buckets, "path", SKETCH_BLOCK).join(classes.select("same", "sketch"), "same")
     laid_out = cells.select("cell", "same", "sketch").repartition("cell").sortWithinPartitions("cell")
     return laid_out.mapInArrow(_compare_sketches, "a binary, b binary").distinct()
 
 
-def _in_cells(rows: DataFrame, group: str) -> DataFrame:
-    """Cut groups (of two rows at least) into blocks of about ``BUCKET`` rows, and give every
+def _in_cells(rows: DataFrame, group: str, size: int) -> DataFrame:
+    """Cut groups (of two rows at least) into blocks of about ``size`` rows, and give every
     pair of blocks a ``cell`` that holds both; ``apart`` marks cells of two different blocks."""
-    sizes = rows.groupBy(group).agg(F.ceil(F.count("*") / BUCKET).cast("int").alias("blocks"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    sizes = rows.groupBy(group).agg(F.ceil(F.count("*") / size).cast("int").alias("blocks"), F.count("*").alias("n")).filter("n > 1").drop("n")
     block = F.pmod(F.xxhash64("same", F.lit("block")), F.col("blocks")).cast("int")
     pairs = rows.join(sizes, group).withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     cell = F.xxhash64(group, F.least("block", "other"), F.greatest("block", "other"))
@@ -242,16 +257,20 @@ def similar_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", int
     ).checkpoint()
 
     near = components(_candidates(classes))
-    members = near.join(classes.select(F.col("same").alias("node"), "docs", "text_id"), "node")
-    members = _in_cells(members.withColumnRenamed("node", "same"), "root")
+    members = near.join(classes.select(F.col("same").alias("node"), "docs", "text_id"), "node").checkpoint()
+    wanted = members.select("text_id").distinct()
+    if members.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
+    members = _in_cells(members.withColumnRenamed("node", "same"), "root", SET_BLOCK)
 
     @arrow_udf("binary")
     def grams(column: pa.Array) -> pa.Array:
         data, at = byte_column(column)
         return pa.array([shingles(data[a:b]).tobytes() for a, b in zip(at[:-1], at[1:])], pa.binary())
 
-    texts = docs.select(digest.alias("text_id"), F.col(text).alias("text")).dropDuplicates(["text_id"])
-    texts = texts.join(members.select("text_id").distinct(), "text_id").select("text_id", grams("text").alias("grams"))
+    # Only texts of candidates move.
+    texts = docs.select(digest.alias("text_id"), F.col(text).alias("text")).join(wanted, "text_id", "left_semi")
+    texts = texts.dropDuplicates(["text_id"]).select("text_id", grams("text").alias("grams"))
     sets = members.join(texts, "text_id").select("cell", "same", "block", "apart", "docs", "grams")
     pairs = sets.repartition("cell").sortWithinPartitions("cell").mapInArrow(_compare_sets, "a binary, b binary, links bigint").checkpoint()
 

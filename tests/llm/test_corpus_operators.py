@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,7 +95,8 @@ def test_passage_of_many_texts_is_not_sorted_in_one_group(spark, monkeypatch):
 
 
 def test_similar_groups_match_brute_force(docs, monkeypatch):
-    monkeypatch.setattr(shingle_join, "BUCKET", 2)  # crowded buckets and blocks even here
+    monkeypatch.setattr(shingle_join, "SKETCH_BLOCK", 2)  # crowded buckets and blocks even here
+    monkeypatch.setattr(shingle_join, "SET_BLOCK", 2)
     rows = docs.select("id", "text").collect()
     sets = []
     for r in rows:
@@ -244,3 +246,25 @@ def test_empty_tables(spark, nothing):
         nearest.search(vectors, vectors), url_filter.judge(pages, {"net/": "block"}), quotes.link_quotes(messages),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_a_crowd_of_near_copies_gets_one_link_each(monkeypatch):
+    monkeypatch.setattr(shingle_join, "PAIRS_HELD", 10_000)
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 256, shingle_join.SKETCH).astype(np.uint8)
+    copies = np.tile(base, (3_000, 1))
+    copies[np.arange(3_000), rng.integers(0, shingle_join.SKETCH, 3_000)] += 1
+    others = rng.integers(0, 256, (50, shingle_join.SKETCH)).astype(np.uint8)
+    sketches = [x.tobytes() for x in np.concatenate([copies, others])]
+    names = [str(i).encode() for i in range(len(sketches))]
+    rows = pa.RecordBatch.from_arrays([pa.array([7] * len(names)), pa.array(names, pa.binary()), pa.array(sketches, pa.binary())], ["cell", "same", "sketch"])
+    found = pa.Table.from_batches(shingle_join._compare_sketches(iter([rows[:1_000], rows[1_000:]])))
+    assert found.num_rows == 2_999 and set(found["b"].to_pylist()) == {b"0"}
+
+
+def test_quality_takes_labels_from_another_table(spark):
+    texts = [(i, "Plain words in a row. " * 9 if i % 2 else "### $$ || ## " * 15) for i in range(60)]
+    docs = spark.createDataFrame([*texts, texts[0]], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(70)], "doc_id long, quality int")
+    scored = quality.score(docs, quality.fit(docs, labels=labels))
+    assert all((r.quality_score > 0.5) == (r.doc_id % 2 == 1) for r in scored.collect())
