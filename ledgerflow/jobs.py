@@ -638,19 +638,29 @@ def restart_daily_run(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_A
     return again.run()
 
 
+def split_loads(store: LayerStore, raw: DataFrame) -> dict:
+    """Store landed transactions in one folder per load; return the folders by
+    ``timestamp_carga``, ascending."""
+    stored = store.write(raw.withColumn("carga", F.unix_micros("timestamp_carga")), "cargas", partition_by=["carga"])
+    stamps = raw.select("timestamp_carga", F.unix_micros("timestamp_carga").alias("carga")).distinct()
+    return {r["timestamp_carga"]: f"{stored}/carga={r['carga']}" for r in stamps.orderBy("carga").collect()}
+
+
 def incremental_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each load in ascending order, the last one twice (which changes nothing), and
+    """Merge every load into the stored table, the last one twice (which changes nothing), and
     return the kept ids."""
     from ledgerflow.plans import incremental
 
-    use_utc(spark)
+    store = fresh_store(spark, "upsert")
     raw = read_transactions(spark, data_dir)
-    stamps = [r[0] for r in raw.select("timestamp_carga").distinct().orderBy("timestamp_carga").collect()]
-    if not stamps:
+    paths = split_loads(store, raw)
+    if not paths:
         return incremental.clean_view(raw)
-    table = incremental.IncrementalTable(fresh_store(spark, "upsert"))
-    for stamp in [*stamps, stamps[-1]]:
-        table.merge(raw.where(F.col("timestamp_carga") == F.lit(stamp)), stamp)
+    loads = {stamp: spark.read.schema(schemas.RAW_TRANSACTIONS).parquet(path) for stamp, path in paths.items()}
+    table = incremental.IncrementalTable(store)
+    table.merge_all(loads)
+    last = max(loads)
+    table.merge(loads[last], last)
     return incremental.clean_view(table.current())
 
 

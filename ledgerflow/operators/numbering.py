@@ -7,9 +7,9 @@ sorts globally:
 1. range-partition the rows by the order (a random salt breaks ties, so a group
    of identical rows holding a third of the table is still spread out), sort
    within partitions and checkpoint, which fixes the layout once;
-2. count the rows of each partition (a tiny result, one number per partition)
-   and turn the counts into offsets;
-3. give each row its partition's offset plus its index inside the partition.
+2. count the rows of each partition and turn the counts into a table of offsets, one row
+   per partition;
+3. join it, and give each row its partition's offset plus its index inside the partition.
 
 Rows equal in every ordering column are interchangeable, so the salt does not
 change the output when the order covers all columns.  The salt makes the
@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.ordering import ascending
@@ -59,10 +59,9 @@ def global_row_number(
     indexed = laid_out.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_idx", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("bigint"), 33)
     )
-    counts = dict(indexed.groupBy("_pid").count().collect())
-    offsets, running = [], 0
-    for p in range(max(counts, default=-1) + 1):
-        offsets.append(running)
-        running += counts.get(p, 0)
-    offset_of = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets or [0]]), F.col("_pid") + 1)
-    return indexed.withColumn(name, offset_of + F.col("_idx") + 1).drop("_salt", "_pid", "_idx")
+    # One row per partition: few enough for one task, and for a broadcast.
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    counts = indexed.groupBy("_pid").agg(F.count("*").alias("_rows"))
+    offsets = counts.select("_pid", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")).checkpoint()
+    numbered = indexed.join(F.broadcast(offsets), "_pid")
+    return numbered.select(*df.columns, (F.col("_offset") + F.col("_idx") + 1).alias(name))

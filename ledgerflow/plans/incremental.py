@@ -9,13 +9,17 @@ one delta per merged load, resolved with ``replay`` when read.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow import schemas
 from ledgerflow.functions.banks import bank_name
 from ledgerflow.functions.money import to_cents
 from ledgerflow.operators.dedup import first_per_key
 from ledgerflow.plans.layers import is_valid
+from ledgerflow.sources import fs
 
 
 def load_versions(load: DataFrame) -> DataFrame:
@@ -53,8 +57,10 @@ def clean_view(stored: DataFrame) -> DataFrame:
     )
 
 
-#: Deltas that may pile up before they are folded into the base.
-MAX_DELTAS = 10
+#: Deltas are folded into the base once they reach this share of its size.
+FOLD_SHARE = 0.5
+#: Deltas written side by side when several loads are merged.
+WRITERS = 8
 
 
 class IncrementalTable:
@@ -63,8 +69,9 @@ class IncrementalTable:
     Merging a load writes only that load's versions (one per id), so a daily
     merge costs the size of the day, not of the table; merging the same load
     again rewrites the same delta, so it is idempotent.  Reading resolves the
-    latest version of every id over base and deltas in one aggregation; once
-    ``MAX_DELTAS`` have piled up, a merge folds them into a new base.  Each write
+    latest version of every id over base and deltas in one aggregation.  The base is
+    rewritten only when the deltas reach ``FOLD_SHARE`` of its size, so over time each row is
+    rewritten a few times, however many loads there are.  Each write
     is a new committed version in the ``LayerStore``, so readers never see a
     half-written delta or base.
     """
@@ -77,8 +84,6 @@ class IncrementalTable:
         return "delta-" + load_stamp.strftime("%Y%m%dT%H%M%S%f")
 
     def _deltas(self) -> list[str]:
-        from ledgerflow.sources import fs
-
         names = sorted(e.name for e in fs.list_dir(self.store.spark, self.store.root) if e.name.startswith("delta-"))
         folded = self._folded()
         return [n for n in names if n not in folded and self.store.has(n)]
@@ -89,13 +94,23 @@ class IncrementalTable:
 
     def merge(self, load: DataFrame, load_stamp) -> None:
         """Merge one load (all rows sharing ``timestamp_carga == load_stamp``)."""
-        name = self._key(load_stamp)
-        self.store.write(load_versions(load), name)
-        if name in self._folded():  # delivered again after it was folded
-            self.store.mark("base_deltas", " ".join(sorted(self._folded() - {name})))
-        if len(self._deltas()) >= MAX_DELTAS:
+        self.merge_all({load_stamp: load})
+
+    def merge_all(self, loads: dict) -> None:
+        """Merge several loads, given by their stamps.  Which version of an id counts follows from
+        the stamps alone, so the deltas are written side by side."""
+        with ThreadPoolExecutor(WRITERS) as pool:
+            list(pool.map(lambda stamp: self.store.write(load_versions(loads[stamp]), self._key(stamp)), loads))
+        again = self._folded() & {self._key(stamp) for stamp in loads}
+        if again:  # delivered again after they were folded
+            self.store.mark("base_deltas", " ".join(sorted(self._folded() - again)))
+        if not self.store.has("base") or self._size(self._deltas()) >= FOLD_SHARE * self._size(["base"]):
             self.compact()
 
+    def _size(self, names: list[str]) -> int:
+        """Bytes of the current versions of some tables."""
+        return sum(e.size for name in names for e in fs.list_dir(self.store.spark, self.store.current(name)))
+
     def backfill(self, loads: DataFrame) -> None:
         """Store the result of merging every given load as the base.  Loads that arrive
         later are merged by their own stamp, older ones than the base's too."""
@@ -103,13 +118,10 @@ class IncrementalTable:
 
     def current(self) -> DataFrame:
         """One row per id: its latest stored version."""
-        parts = [self.store.read(name) for name in ["base"] + self._deltas() if self.store.has(name)]
+        parts = [self.store.current(name) for name in ["base"] + self._deltas() if self.store.has(name)]
         if not parts:
             raise ValueError("nothing merged yet")
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        return replay(union)
+        return replay(self.store.spark.read.schema(schemas.RAW_TRANSACTIONS).parquet(*parts))
 
     def compact(self) -> None:
         """Fold all deltas into a new base."""

@@ -109,6 +109,29 @@ def test_incremental_table_merges_loads_as_deltas(spark, small_dir, tmp_path):
     assert _rows(table.current()) == _rows(incremental.replay(raw.where(F.col("timestamp_carga") <= stamps[14])))
 
 
+def test_loads_merged_side_by_side_equal_loads_merged_one_by_one(spark, tmp_path):
+    from datetime import datetime
+
+    from ledgerflow import schemas
+    from ledgerflow.plans import incremental
+
+    # Made-up rows: id "a" comes in every load, "b" only in the first one, twice.
+    columns = schemas.RAW_TRANSACTIONS.names
+    row = lambda day, key, amount: tuple(
+        {"id_transacao": key, "valor": amount, "timestamp_carga": datetime(2026, 11, day, 2)}.get(c) for c in columns
+    )
+    days = {
+        day: spark.createDataFrame(rows, schemas.RAW_TRANSACTIONS)
+        for day, rows in {1: [row(1, "a", 1.0), row(1, "b", 7.0), row(1, "b", 5.0)], 2: [row(2, "a", 2.0)], 3: [row(3, "a", 3.0)]}.items()
+    }
+    together, single = (incremental.IncrementalTable(LayerStore(spark, str(tmp_path / name))) for name in ["together", "single"])
+    together.merge_all({datetime(2026, 11, day, 2): load for day, load in days.items()})
+    for day in [2, 1, 3, 1]:
+        single.merge(days[day], datetime(2026, 11, day, 2))
+    for table in [together, single]:
+        assert {(r["id_transacao"], r["valor"]) for r in table.current().collect()} == {("a", 3.0), ("b", 5.0)}
+
+
 def test_each_missing_side_warns_once(spark, small_dir, tmp_path, caplog):
     import logging
 
