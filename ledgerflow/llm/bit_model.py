@@ -1,14 +1,18 @@
-"""A context-mixing model of words: how likely each is, bit by bit.
+"""Context mixing: how likely a run of yes-or-no choices is.
 
-A word is a string of bytes with an end mark, and every byte is eight yes-or-no choices.
-Several predictors, each knowing how its own hashed context went before (the whole word so
-far, or its last bytes), vote on a choice.  A gated logistic mix weighs the votes; which set
-of weights applies depends on how much the longest context has seen.  A last table corrects
-what the mix gets wrong on average.  Weights and corrections are learned online.
+Several predictors, each knowing how its own hashed context went before, vote on a choice.  A
+gated logistic mix weighs the votes; which set of weights applies depends on how much the
+contexts have seen.  A last table corrects what the mix gets wrong on average.  Weights and
+corrections are learned online from a sample; how contexts went is counted over everything
+there is to learn from, in tables that add up.
+
+What is predicted is a word's spelling (its bytes and an end mark, eight choices each) or the
+next word of a text (the bits of its code).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,22 +20,23 @@ import numpy as np
 from ledgerflow.llm import byte_hash
 
 SLOT_BITS = 20
-CONTEXTS = 5
-#: Words handled in one go; each makes about 70 choices.
+#: Words handled in one go; each makes about 70 choices when spelled and 10 when coded.
 CHUNK = 6000
 TRUST = 12
-#: Sets of weights, by what the longest context has seen and, in four steps, the next one.
+#: Sets of weights, by what the first context has seen and, in four steps, the last one.
 GATES = TRUST * 4
 _END = 32  # words hold no white space
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _squash(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -12, 12)))
 
 
-def _bits(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def spelling_choices(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For all words ``data[at[i]:at[i + 1]]`` with their end marks: the slots of every choice's
-    contexts (context x choice), the choice made, and the word it belongs to."""
+    contexts (context x choice), the choice made, and the word it belongs to.  Contexts are the
+    word so far and its last one to four bytes."""
     size = np.diff(at) + 1
     word = np.repeat(np.arange(len(size)), size)
     first = np.concatenate([[0], np.cumsum(size)])
@@ -52,84 +57,98 @@ def _bits(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
     shift = np.arange(7, -1, -1)
     node = (byte[:, None] | 256) >> (shift + 1)
     made = ((byte[:, None] >> shift) & 1).astype(bool)
-    mixed = (contexts[:, :, None] + node.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-    slots = (mixed >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
-    return slots.reshape(CONTEXTS, -1), made.ravel(), np.repeat(word, 8)
+    slots = ((contexts[:, :, None] + node.astype(np.uint64)) * _STEP >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
+    return slots.reshape(len(contexts), -1), made.ravel(), np.repeat(word, 8)
+
+
+def code_choices(code: np.ndarray, size: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same for words given by the ``size`` bits of their codes, each with its contexts' hashes
+    (context x word)."""
+    word = np.repeat(np.arange(len(size)), size)
+    left = np.repeat(np.cumsum(size), size) - np.arange(len(word)) - 1
+    bits = (code | (1 << size))[word] >> left
+    slots = (contexts[:, word] + (bits >> 1).astype(np.uint64)) * _STEP >> np.uint64(64 - SLOT_BITS)
+    return slots.astype(np.int32), (bits & 1).astype(bool), word
+
+
+def shannon_codes(times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A code for each of some symbols and its length in bits; no code begins another, and the more
+    frequent a symbol the shorter its code."""
+    order = np.argsort(-times, kind="stable")
+    share = times[order] / times.sum()
+    size = np.maximum(np.ceil(-np.log2(share) - 1e-9), 1).astype(np.int64)
+    before = np.concatenate([[0.0], np.cumsum(share)[:-1]])
+    out = np.zeros((2, len(times)), np.int64)
+    out[:, order] = np.floor(before * 2.0**size + 1e-9), size
+    return out[0], out[1]
+
+
+def no_counts(contexts: int) -> np.ndarray:
+    """Context x slot x choice."""
+    return np.zeros((contexts, 2 << SLOT_BITS), np.int32)
+
+
+def count(counts: np.ndarray, slots: np.ndarray, made: np.ndarray) -> None:
+    for table, slot in zip(counts, slots):
+        np.add.at(table, slot.astype(np.intp) * 2 + made, np.int32(1))  # other types are added far more slowly
+
+
+def _trusted(n: np.ndarray) -> np.ndarray:
+    """How much a slot has seen, in powers of four."""
+    return np.where(n < 0.5, 0, np.minimum(np.log2(np.maximum(n, 0.5)) / 2 + 1.5, TRUST - 1)).astype(np.int8)
+
+
+def _voted(yes: np.ndarray, no: np.ndarray) -> np.ndarray:
+    """The odds of a yes, as a logarithm."""
+    return np.clip(np.log((yes + 0.1) / (no + 0.1)), -10, 10)
 
 
 @dataclass
-class WordModel:
-    vote: np.ndarray  # context x slot: stretched probability of a yes
-    trust: np.ndarray  # context x slot: how much the slot has seen, in powers of four
+class Mixer:
+    vote: np.ndarray  # context x slot
+    trust: np.ndarray  # context x slot
     weights: np.ndarray  # gate x context
     fix: np.ndarray  # gate x step: corrected probability
 
-    def _mix(self, votes: np.ndarray, trust: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def mix(self, votes: np.ndarray, trust: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         inputs = votes * (trust > 0)
         gate = trust[0].astype(np.int64) * 4 + np.minimum(trust[-1] // 2, 3)
         return inputs, gate, np.einsum("ck,kc->k", inputs, self.weights[gate])
 
-    def log10(self, data: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Log10 probability of every word."""
-        out = np.zeros(len(at) - 1)
-        for low in range(0, len(out), CHUNK):
-            ends = at[low : low + CHUNK + 1]
-            slots, made, word = _bits(data[ends[0] : ends[-1]], ends - ends[0])
-            votes = np.stack([self.vote[k][slots[k]] for k in range(CONTEXTS)]).astype(np.float32)
-            trust = np.stack([self.trust[k][slots[k]] for k in range(CONTEXTS)])
-            _, gate, z = self._mix(votes, trust)
-            p = self._corrected(z, gate)
-            out[low : low + len(ends) - 1] = np.bincount(word, np.log10(np.where(made, p, 1 - p)), minlength=len(ends) - 1)
-        return out
-
-    def _corrected(self, z: np.ndarray, gate: np.ndarray) -> np.ndarray:
+    def log10(self, slots: np.ndarray, made: np.ndarray) -> np.ndarray:
+        """Log10 probability of every choice made."""
+        votes = np.stack([table[slot] for table, slot in zip(self.vote, slots)]).astype(np.float32)
+        _, gate, z = self.mix(votes, np.stack([table[slot] for table, slot in zip(self.trust, slots)]))
         place = (np.clip(z, -7.99, 7.99) + 8) * 2
-        left = place.astype(np.int64)
-        part = place - left
-        fixed = self.fix[gate, left] * (1 - part) + self.fix[gate, left + 1] * part
-        return np.clip((_squash(z) + fixed) / 2, 1e-5, 1 - 1e-5)
-
-
-def fit(data: np.ndarray, at: np.ndarray, times: np.ndarray, weight: np.ndarray, steps: int = 1500, batch: int = 2048, seed: int = 7) -> WordModel:
-    """Learn from words seen ``times`` times each.  A word that stands for others like it counts
-    ``weight`` times as much."""
-    yes, seen = np.zeros((CONTEXTS, 1 << SLOT_BITS), np.float32), np.zeros((CONTEXTS, 1 << SLOT_BITS), np.float32)
-    for low in range(0, len(times), CHUNK):
-        ends = at[low : low + CHUNK + 1]
-        slots, made, word = _bits(data[ends[0] : ends[-1]], ends - ends[0])
-        mass = (times * weight)[low : low + CHUNK][word].astype(np.float32)
-        for k in range(CONTEXTS):
-            np.add.at(seen[k], slots[k], mass)
-            np.add.at(yes[k], slots[k][made], mass[made])
-    trusted = lambda n: np.where(n < 0.5, 0, np.minimum(np.log2(np.maximum(n, 0.5)) / 2 + 1.5, TRUST - 1)).astype(np.int8)
-    voted = lambda y, n: np.clip(np.log((y + 0.1) / (n - y + 0.1)), -10, 10)
-    model = WordModel(np.zeros(0), np.zeros(0), np.tile([0.6, 0.0, 0.1, 0.1, 0.3], (GATES, 1)), np.tile(_squash(np.arange(34) / 2 - 8), (GATES, 1)))
+        low = place.astype(np.int64)
+        part = place - low
+        fixed = self.fix[gate, low] * (1 - part) + self.fix[gate, low + 1] * part
+        p = np.clip((_squash(z) + fixed) / 2, 1e-5, 1 - 1e-5)
+        return np.log10(np.where(made, p, 1 - p))
+
+
+def fit(counts: np.ndarray, draw: Callable[[np.random.Generator], tuple[np.ndarray, np.ndarray]] | None, start: list[float], steps: int = 1500, seed: int = 7) -> Mixer:
+    """A mixer of contexts that went as counted.  ``draw`` gives slots and choices of a few counted
+    words; ``start`` are the weights to begin with, which stay without a ``draw``."""
+    model = Mixer(np.zeros(0), np.zeros(0), np.tile(start, (GATES, 1)), np.tile(_squash(np.arange(34) / 2 - 8), (GATES, 1)))
     rng = np.random.default_rng(seed)
-    mass = np.cumsum(times * weight)
-    speed = np.zeros((GATES, CONTEXTS))
-    if not len(times) or mass[-1] <= 0:
-        steps = 0
-    for step in range(steps):
-        # Words come as often as in the corpus, and none has seen itself.
-        picked = np.minimum(np.searchsorted(mass, rng.random(batch // 8) * mass[-1], "right"), len(times) - 1)
-        size = np.diff(at)[picked]
-        ends = np.concatenate([[0], np.cumsum(size)])
-        slots, made, word = _bits(data[np.arange(ends[-1]) + np.repeat(at[picked] - ends[:-1], size)], ends)
-        own = weight[picked][word]
-        n = np.stack([np.maximum(seen[k][slots[k]] - own, 0) for k in range(CONTEXTS)])
-        y = np.clip(np.stack([yes[k][slots[k]] - own * made for k in range(CONTEXTS)]), 0, n)
-        inputs, gate, z = model._mix(voted(y, n), trusted(n))
+    speed = np.zeros(model.weights.shape)
+    for step in range(steps if draw else 0):
+        slots, made = draw(rng)
+        # No choice has seen itself.
+        no = np.maximum(np.stack([table[slot * 2] for table, slot in zip(counts, slots)]) - ~made, 0)
+        yes = np.maximum(np.stack([table[slot * 2 + 1] for table, slot in zip(counts, slots)]) - made, 0)
+        inputs, gate, z = model.mix(_voted(yes, no), _trusted(yes + no))
         off = made - _squash(z)
-        change = np.stack([np.bincount(gate, off * inputs[k], minlength=GATES) for k in range(CONTEXTS)], axis=1)
+        change = np.stack([np.bincount(gate, off * x, minlength=GATES) for x in inputs], axis=1)
         speed = 0.98 * speed + 0.02 * change**2
         model.weights += 0.02 * (1 - step / steps) * change / np.sqrt(speed + 1e-6)
         if step > steps // 2:
-            near = np.rint((np.clip(z, -7.99, 7.99) + 8) * 2).astype(np.int64)
-            cell = gate * 34 + near
-            count = np.bincount(cell, minlength=GATES * 34).reshape(GATES, 34)
+            cell = gate * 34 + np.rint((np.clip(z, -7.99, 7.99) + 8) * 2).astype(np.int64)
+            times = np.bincount(cell, minlength=GATES * 34).reshape(GATES, 34)
             hits = np.bincount(cell, made, minlength=GATES * 34).reshape(GATES, 34)
-            model.fix += (hits - count * model.fix) / (count + 200)
-    model.vote = np.stack([voted(y, n).astype(np.float16) for y, n in zip(yes, seen)])
-    model.trust = np.stack([trusted(n) for n in seen])
+            model.fix += (hits - times * model.fix) / (times + 200)
+    model.vote = np.stack([_voted(t[1::2].astype(np.float32), t[::2]).astype(np.float16) for t in counts])
+    model.trust = np.stack([_trusted(t[::2] + t[1::2]) for t in counts])
     model.weights, model.fix = model.weights.astype(np.float32), model.fix.astype(np.float32)
     return model

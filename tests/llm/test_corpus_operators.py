@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import contamination, language, mixing, nearest, quality, quotes, repeats, shingle_join, text_model, url_filter
+from ledgerflow.llm import bit_model, contamination, language, mixing, nearest, quality, quotes, repeats, shingle_join, text_model, url_filter
 from ledgerflow.llm.suffix_array import common_prefixes, suffix_array
 
 SCHEMA = "doc_id long, text string, lang string, source string, row string, id long"
@@ -183,6 +183,37 @@ def test_text_model_counts_exactly_and_scores_below_certainty(docs):
         assert r.train_tokens == total and r.base_score == pytest.approx(base[r.id]) and r.score < 0
 
 
+def test_text_model_reads_words_in_order(spark):
+    # Made-up texts: each word is followed by one of two others.
+    rng = np.random.default_rng(3)
+    names = [a + b + c for a in "bdfgk" for b in "aeiou" for c in "lmnr"]
+
+    def walk(size):
+        at = [int(rng.integers(len(names)))]
+        while len(at) < size:
+            at.append((at[-1] * 7 + int(rng.integers(2)) + 1) % len(names))
+        return [names[i] for i in at]
+
+    rows = [(i, " ".join(walk(60)), True) for i in range(300)]
+    for i in range(20):
+        new = walk(60)
+        rows += [(1000 + i, " ".join(new), False), (2000 + i, " ".join(rng.permutation(new)), False)]
+    docs = spark.createDataFrame(rows, "id bigint, text string, learn boolean")
+    found = {r.id: r for r in text_model.score_texts(docs, "learn").select("id", "model.*").collect()}
+    for i in range(20):
+        assert found[1000 + i].base_score == pytest.approx(found[2000 + i].base_score)
+        assert found[1000 + i].score > found[2000 + i].score + 20
+        assert found[1000 + i].score > found[1000 + i].base_score + 20
+
+
+def test_codes_never_begin_one_another():
+    times = np.random.default_rng(4).zipf(1.2, 500).clip(1, 10**6).astype(float)
+    code, size = bit_model.shannon_codes(times)
+    texts = sorted(format(c, f"0{n}b") for c, n in zip(code, size))
+    assert all(not b.startswith(a) for a, b in zip(texts, texts[1:]))
+    assert (size * times).sum() / times.sum() < -(times / times.sum() * np.log2(times / times.sum())).sum() + 1
+
+
 def test_nearest_matches_brute_force(spark):
     rng = np.random.default_rng(6)
     good = rng.normal(size=(300, 16))
