@@ -13,9 +13,9 @@ next word of a text (the bits of its code).
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 from ledgerflow.llm import byte_hash
 
@@ -103,52 +103,66 @@ def _voted(yes: np.ndarray, no: np.ndarray) -> np.ndarray:
     return np.clip(np.log((yes + 0.1) / (no + 0.1)), -10, 10)
 
 
-@dataclass
-class Mixer:
-    vote: np.ndarray  # context x slot
-    trust: np.ndarray  # context x slot
-    weights: np.ndarray  # gate x context
-    fix: np.ndarray  # gate x step: corrected probability
+def _mix(weights: np.ndarray, votes: np.ndarray, trust: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    inputs = votes * (trust > 0)
+    gate = trust[0].astype(np.int64) * 4 + np.minimum(trust[-1] // 2, 3)
+    return inputs, gate, np.einsum("ck,kc->k", inputs, weights[gate])
 
-    def mix(self, votes: np.ndarray, trust: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        inputs = votes * (trust > 0)
-        gate = trust[0].astype(np.int64) * 4 + np.minimum(trust[-1] // 2, 3)
-        return inputs, gate, np.einsum("ck,kc->k", inputs, self.weights[gate])
 
-    def log10(self, slots: np.ndarray, made: np.ndarray) -> np.ndarray:
-        """Log10 probability of every choice made."""
-        votes = np.stack([table[slot] for table, slot in zip(self.vote, slots)]).astype(np.float32)
-        _, gate, z = self.mix(votes, np.stack([table[slot] for table, slot in zip(self.trust, slots)]))
+class Mixer:
+    """A fitted mix, with everything that does not depend on the text worked out: votes, gates, and
+    the log10 probability of either choice for every gate and 1/64 of mixed odds."""
+
+    def __init__(self, counts: np.ndarray, weights: np.ndarray, fix: np.ndarray):
+        self.vote = np.stack([_voted(t[1::2].astype(np.float32), t[::2]) * (t[::2] + t[1::2] > 0) for t in counts]).astype(np.float32)
+        trusted = lambda t: _trusted(t[::2] + t[1::2])
+        self.first, self.last = trusted(counts[0]) * np.int8(4), np.minimum(trusted(counts[-1]) // 2, 3)
+        self.weights = weights.T.astype(np.float32).copy()
+        z = np.arange(-12 * 64, 12 * 64 + 1) / 64
         place = (np.clip(z, -7.99, 7.99) + 8) * 2
         low = place.astype(np.int64)
-        part = place - low
-        fixed = self.fix[gate, low] * (1 - part) + self.fix[gate, low + 1] * part
+        fixed = fix[:, low] * (1 - (place - low)) + fix[:, low + 1] * (place - low)
         p = np.clip((_squash(z) + fixed) / 2, 1e-5, 1 - 1e-5)
-        return np.log10(np.where(made, p, 1 - p))
+        self.odds = np.log10(np.stack([1 - p, p], axis=2)).astype(np.float32)
+
+    def __getstate__(self) -> dict:
+        """Packed, as it travels to every task."""
+        small = {**self.__dict__, "vote": self.vote.astype(np.float16)}
+        return {k: (v.dtype.str, v.shape, pa.compress(v.tobytes(), "zstd", asbytes=True)) for k, v in small.items()}
+
+    def __setstate__(self, state: dict) -> None:
+        for k, (kind, shape, packed) in state.items():
+            size = int(np.prod(shape)) * np.dtype(kind).itemsize
+            setattr(self, k, np.frombuffer(pa.decompress(packed, size, "zstd"), kind).reshape(shape))
+        self.vote = self.vote.astype(np.float32)
+
+    def log10(self, slots: np.ndarray, made: np.ndarray) -> np.ndarray:
+        """Log10 probability of every choice made."""
+        gate = (self.first[slots[0]] + self.last[slots[-1]]).astype(np.int32)
+        z = sum(weight[gate] * vote[slot] for weight, vote, slot in zip(self.weights, self.vote, slots))
+        cell = (np.clip(z, -12, 12) * 64 + (12 * 64 + 0.5)).astype(np.int32)
+        return self.odds.ravel()[(gate * self.odds.shape[1] + cell) * 2 + made]
 
 
 def fit(counts: np.ndarray, draw: Callable[[np.random.Generator], tuple[np.ndarray, np.ndarray]] | None, start: list[float], steps: int = 1500, seed: int = 7) -> Mixer:
     """A mixer of contexts that went as counted.  ``draw`` gives slots and choices of a few counted
     words; ``start`` are the weights to begin with, which stay without a ``draw``."""
-    model = Mixer(np.zeros(0), np.zeros(0), np.tile(start, (GATES, 1)), np.tile(_squash(np.arange(34) / 2 - 8), (GATES, 1)))
+    weights, fix = np.tile(start, (GATES, 1)), np.tile(_squash(np.arange(34) / 2 - 8), (GATES, 1))
     rng = np.random.default_rng(seed)
-    speed = np.zeros(model.weights.shape)
+    speed = np.zeros(weights.shape)
     for step in range(steps if draw else 0):
         slots, made = draw(rng)
         # No choice has seen itself.
         no = np.maximum(np.stack([table[slot * 2] for table, slot in zip(counts, slots)]) - ~made, 0)
         yes = np.maximum(np.stack([table[slot * 2 + 1] for table, slot in zip(counts, slots)]) - made, 0)
-        inputs, gate, z = model.mix(_voted(yes, no), _trusted(yes + no))
+        inputs, gate, z = _mix(weights, _voted(yes, no), _trusted(yes + no))
         off = made - _squash(z)
         change = np.stack([np.bincount(gate, off * x, minlength=GATES) for x in inputs], axis=1)
         speed = 0.98 * speed + 0.02 * change**2
-        model.weights += 0.02 * (1 - step / steps) * change / np.sqrt(speed + 1e-6)
+        weights += 0.02 * (1 - step / steps) * change / np.sqrt(speed + 1e-6)
         if step > steps // 2:
             cell = gate * 34 + np.rint((np.clip(z, -7.99, 7.99) + 8) * 2).astype(np.int64)
             times = np.bincount(cell, minlength=GATES * 34).reshape(GATES, 34)
             hits = np.bincount(cell, made, minlength=GATES * 34).reshape(GATES, 34)
-            model.fix += (hits - times * model.fix) / (times + 200)
-    model.vote = np.stack([_voted(t[1::2].astype(np.float32), t[::2]).astype(np.float16) for t in counts])
-    model.trust = np.stack([_trusted(t[::2] + t[1::2]) for t in counts])
-    model.weights, model.fix = model.weights.astype(np.float32), model.fix.astype(np.float32)
-    return model
+            fix += (hits - times * fix) / (times + 200)
+    return Mixer(counts, weights, fix)
