@@ -255,6 +255,48 @@ def impossible_travel_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.impossible_travel(stored_valid(spark, data_dir))
 
 
+def transaction_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean transaction described by the same customer's earlier ones."""
+    from ledgerflow.plans import history
+
+    use_utc(spark)
+    return history.history_features(stored_valid(spark, data_dir))
+
+
+def fraud_patterns(spark: SparkSession, data_dir: str, suporte: float = 1.0) -> DataFrame:
+    """Combinations of up to three traits with more fraud than usual, each covering at least
+    ``suporte`` percent of the labelled rows."""
+    from ledgerflow.plans import patterns
+
+    return patterns.fraud_patterns(stored_gold(spark, data_dir), suporte)
+
+
+def recover_rejected_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected transactions that another copy or a repaired taxpayer number saves, stored apart from
+    Silver and read back."""
+    from ledgerflow.plans import corrections
+
+    rejected = quarantine_invalid_transactions(spark, data_dir)
+    store = lasting_store(spark, "recuperadas", data_dir)
+    store.write(corrections.recover_rejected(read_transactions(spark, data_dir), rejected), "recuperadas")
+    return store.read("recuperadas")
+
+
+def customer_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions of every customer's profile: first those of all loads but the last, then, on the
+    stored history, that of the last one, as every day adds its load."""
+    from ledgerflow.plans import history
+
+    use_utc(spark)
+    raw, store = read_transactions(spark, data_dir), fresh_store(spark, "perfis")
+    last = raw.agg(F.max("timestamp_carga").alias("ultima"))
+    latest = raw.join(F.broadcast(last), F.col("timestamp_carga") == F.col("ultima"), "left_semi")
+    earlier = raw.join(F.broadcast(last), F.col("timestamp_carga") < F.col("ultima"), "left_semi")
+    store.write(history.extend_profiles(None, earlier), "perfis")
+    store.write(history.extend_profiles(store.read("perfis"), latest), "perfis")
+    return store.read("perfis")
+
+
 # -- versions and erasure ----------------------------------------------------------
 
 

@@ -461,9 +461,80 @@ SELECT * FROM gold WHERE id_cliente NOT IN (
     SELECT id_cliente FROM (SELECT id_cliente, count(*) AS n FROM transacoes GROUP BY ALL ORDER BY n DESC, id_cliente LIMIT 1))""")
 
 
+TRANSACTION_HISTORY_FEATURES_SQL = layered(f"""
+, timed AS (
+    SELECT id_transacao, id_cliente, banco_destino, CAST(round(CAST(valor AS DOUBLE), 2) AS DECIMAL(12, 2)) AS valor,
+        CAST(epoch({EVENT_TIME}) AS BIGINT) AS s
+    FROM valid
+)
+SELECT id_transacao, s - max(s) OVER earlier AS segundos_anterior, count(*) OVER hour AS qtd_1h, count(*) OVER day AS qtd_24h,
+    coalesce(sum(valor) OVER day, 0) AS soma_24h, count(*) OVER week AS qtd_7d,
+    CAST(valor AS DOUBLE) / nullif(CAST(sum(valor) OVER week AS DOUBLE) / nullif(count(*) OVER week, 0), 0) AS razao_7d,
+    count(*) OVER (PARTITION BY id_cliente, banco_destino ORDER BY s RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) = 0 AS banco_novo
+FROM timed WHERE s IS NOT NULL
+WINDOW earlier AS (PARTITION BY id_cliente ORDER BY s RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+    hour AS (PARTITION BY id_cliente ORDER BY s RANGE BETWEEN 3600 PRECEDING AND 1 PRECEDING),
+    day AS (PARTITION BY id_cliente ORDER BY s RANGE BETWEEN 86400 PRECEDING AND 1 PRECEDING),
+    week AS (PARTITION BY id_cliente ORDER BY s RANGE BETWEEN 604800 PRECEDING AND 1 PRECEDING)
+UNION ALL SELECT id_transacao, NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM timed WHERE s IS NULL""")
+
+FRAUD_PATTERNS_SQL = layered("""
+, labelled AS (SELECT * FROM gold WHERE fraude IS NOT NULL)
+, overall AS (SELECT count(*) AS n, count(*) FILTER (WHERE fraude = 1) AS f FROM labelled)
+SELECT p.*, (fraudes / rotuladas) / (f / n) AS razao
+FROM (
+    SELECT genero, escolaridade, tipo, clima, banco_origem_nome, banco_destino_nome, estado,
+        count(*) AS rotuladas, count(*) FILTER (WHERE fraude = 1) AS fraudes
+    FROM labelled
+    GROUP BY CUBE (genero, escolaridade, tipo, clima, banco_origem_nome, banco_destino_nome, estado)
+    HAVING bit_count(GROUPING(genero, escolaridade, tipo, clima, banco_origem_nome, banco_destino_nome, estado)) BETWEEN 4 AND 6
+        AND (GROUPING(genero) = 1 OR genero IS NOT NULL) AND (GROUPING(escolaridade) = 1 OR escolaridade IS NOT NULL)
+        AND (GROUPING(tipo) = 1 OR tipo IS NOT NULL) AND (GROUPING(clima) = 1 OR clima IS NOT NULL)
+        AND (GROUPING(banco_origem_nome) = 1 OR banco_origem_nome IS NOT NULL)
+        AND (GROUPING(banco_destino_nome) = 1 OR banco_destino_nome IS NOT NULL) AND (GROUPING(estado) = 1 OR estado IS NOT NULL)
+) p, overall
+WHERE rotuladas * 100 >= n AND fraudes * n > f * rotuladas""")
+
+RECOVER_REJECTED_TRANSACTIONS_SQL = layered(f"""
+, rejected AS (
+    SELECT id_transacao, CASE WHEN valor IS NULL OR NOT valor > 0 THEN 'valor' WHEN cpf IS NULL OR length(cpf) <> 14 THEN 'cpf_tamanho' ELSE 'cpf_pontuacao' END AS motivo
+    FROM dedup WHERE id_transacao NOT IN (SELECT id_transacao FROM valid)
+)
+, usable AS (
+    SELECT *, CASE WHEN length(cpf) = 14 AND contains(cpf, '.') AND contains(cpf, '-') THEN 'copia'
+                   WHEN regexp_full_match(cpf, '[ .-]*([0-9][ .-]*){{11}}') THEN 'cpf' END AS origem
+    FROM transacoes JOIN rejected USING (id_transacao) WHERE valor > 0
+)
+SELECT id_transacao, motivo, origem, id_cliente,
+    CASE origem WHEN 'copia' THEN cpf ELSE regexp_replace(regexp_replace(cpf, '[^0-9]', '', 'g'), '(...)(...)(...)(..)', '\\1.\\2.\\3-\\4') END AS cpf,
+    CAST(round(CAST(valor AS DOUBLE), 2) AS DECIMAL(12, 2)) AS valor, timestamp_carga
+FROM usable WHERE origem IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id_transacao ORDER BY origem <> 'copia', {_LATEST_ORDER}) = 1""")
+
+_PROFILE = ["genero", "idade", "escolaridade", "profissao", "score_credito"]
+CUSTOMER_PROFILE_HISTORY_SQL = f"""
+WITH loads AS (
+    SELECT id_cliente, timestamp_carga,
+        {", ".join(f"last({c} ORDER BY datahora, id_transacao, {c}) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in _PROFILE)}
+    FROM transacoes GROUP BY id_cliente, timestamp_carga
+), filled AS (
+    SELECT id_cliente, timestamp_carga, {", ".join(f"last_value({c} IGNORE NULLS) OVER w AS {c}" for c in _PROFILE)}
+    FROM loads WINDOW w AS (PARTITION BY id_cliente ORDER BY timestamp_carga ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), changed AS (
+    SELECT *, row_number() OVER w = 1 OR {" OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in _PROFILE)} AS starts
+    FROM filled WINDOW w AS (PARTITION BY id_cliente ORDER BY timestamp_carga)
+)
+SELECT id_cliente, row_number() OVER w AS versao, {", ".join(_PROFILE)}, timestamp_carga AS valido_de, lead(timestamp_carga) OVER w AS valido_ate
+FROM changed WHERE starts WINDOW w AS (PARTITION BY id_cliente ORDER BY timestamp_carga)"""
+
+
 def queries() -> dict[str, str]:
     """Query name to DuckDB SQL over the landed tables registered as views."""
     return {
+        "transaction_history_features": TRANSACTION_HISTORY_FEATURES_SQL,
+        "fraud_patterns": FRAUD_PATTERNS_SQL,
+        "recover_rejected_transactions": RECOVER_REJECTED_TRANSACTIONS_SQL,
+        "customer_profile_history": CUSTOMER_PROFILE_HISTORY_SQL,
         "impossible_travel_alerts": IMPOSSIBLE_TRAVEL_ALERTS_SQL,
         "anonymous_export": ANONYMOUS_EXPORT_SQL,
         "erase_customer": ERASE_CUSTOMER_SQL,
