@@ -100,18 +100,24 @@ def fit_arrays(
 
 
 def fit(docs: DataFrame, text: str = "text", label: str = "lang", key: str = "doc_id", per_language: int = 400, languages: int = 8) -> LanguageModel | None:
-    """Train on about ``per_language`` labelled texts of each language and on
-    ``2 * per_language * languages`` in all at most.  Rows whose text, label or key is
-    null are left out; without any row there is no model."""
+    """Train on about ``per_language`` labelled texts of each language.  Beyond ``languages`` languages
+    each gets an equal part of ``per_language * languages`` texts, so the sample stays bounded and
+    no language is left out for being rare.  Rows whose text, label or key is null are left out, and
+    of rows with the same key one counts; without any row there is no model.
+
+    Keys and labels alone are sampled; then only the sampled texts are fetched."""
 
     @arrow_udf("binary")
     def shares(column: pa.Array) -> pa.Array:
         data, at = byte_column(column)
         return pa.array([subword_shares(data[a:b]).tobytes() for a, b in zip(at[:-1], at[1:])], pa.binary())
 
-    known = docs.select(key, text, label).filter(has_letter(F.col(text)) & F.col(label).isNotNull() & F.col(key).isNotNull())
-    picked = per_class_sample(known, label, key, per_language, languages)
-    rows = picked.select(shares(F.col(text)).alias("shares"), F.col(label).alias("label")).collect()
+    known = docs.filter(has_letter(F.col(text)) & F.col(label).isNotNull() & F.col(key).isNotNull())
+    found = max(docs.select(label).distinct().count(), 1)
+    picked = per_class_sample(known.select(key, label), label, key, per_language * min(1, languages / found), found).dropDuplicates([key])
+    texts = known.select(key, text).join(F.broadcast(picked), key).dropDuplicates([key])
+    rows = texts.select(F.col(key).cast("string").alias("key"), shares(F.col(text)).alias("shares"), F.col(label).alias("label")).collect()
+    rows.sort(key=lambda r: r.key)  # the order of training must not depend on the shuffle
     if not rows:
         return None
     return fit_arrays(np.stack([np.frombuffer(r.shares, np.float32) for r in rows]), [r.label for r in rows])

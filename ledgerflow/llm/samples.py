@@ -11,7 +11,7 @@ def fold(key: Column, folds: int) -> Column:
     return F.crc32(key.cast("string")) % folds
 
 
-def per_class_sample(rows: DataFrame, label: str, key: str, per_class: int, classes: int) -> DataFrame:
+def per_class_sample(rows: DataFrame, label: str, key: str, per_class: float, classes: int) -> DataFrame:
     """About ``per_class`` rows of every value of ``label`` (all rows of rarer ones), and
     never more than ``2 * per_class * classes`` rows in all.
 
@@ -20,4 +20,4 @@ def per_class_sample(rows: DataFrame, label: str, key: str, per_class: int, clas
     spread = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
     picked = rows.join(share, F.col(label) == F.col("_label")).withColumn("_spread", spread)
     picked = picked.filter(F.col("_spread") < F.col("_share"))
-    return picked.orderBy("_spread", key).limit(2 * per_class * classes).drop("_label", "_share", "_spread")
+    return picked.orderBy("_spread", key).limit(round(2 * per_class * classes)).drop("_label", "_share", "_spread")

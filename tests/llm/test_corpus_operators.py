@@ -149,6 +149,20 @@ def test_mix_reaches_targets_and_repeats(docs):
         assert abs(sum(r.size * r.copies for r in own) - own[0].target) <= 0.1 * own[0].target
 
 
+def test_every_one_of_many_languages_is_learned(spark):
+    """Invented languages, each with letters of its own; one has most texts, and the sample is smaller
+    than all texts."""
+    rng, alphabet = random.Random(6), "abcdefghijklmnopqrstuvwxyz"
+    alphabets = ["".join(rng.sample(alphabet, 5)) for _ in range(20)]
+    rows = [(_text(rng, 40, letters), f"l{i:02}") for i, letters in enumerate(alphabets) for _ in range(600 if i == 0 else 50)]
+    known = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string")
+    model = language.fit(known.filter("doc_id % 5 > 0"), per_language=80, languages=8)
+    assert len(model.languages) == 20
+    found = language.identify(known.filter("doc_id % 5 = 0"), model, into="found").select("lang", "found.lang").toDF("truth", "lang").collect()
+    right = Counter(r.truth for r in found if r.lang == r.truth)
+    assert len(right) == 20 and sum(right.values()) > 0.9 * len(found)
+
+
 def test_language_is_learned_and_unknown_without_letters(spark):
     rng = random.Random(2)
     rows = [(i, _text(rng, 30, "abcdef" if i % 2 else "uvwxyzé"), "aa" if i % 2 else "zz") for i in range(120)]
