@@ -1,7 +1,11 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes what the one before it kept, as a table written and read again, so a lost
-executor costs no more than the stage at hand."""
+executor costs no more than the stage at hand.
+
+Documents with a null or empty text, or one without letters, go in the first stage.  Repeated rows are
+near copies, so one of them stays.  A null source is a source of its own.  Without documents, or
+when none is left, the mix is empty."""
 
 from __future__ import annotations
 
