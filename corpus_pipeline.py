@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm import contamination, language, mixing, repeats, shingle_join
 from ledgerflow.llm.jobs import SOURCE_WEIGHTS
+from ledgerflow.llm.names import spare_name
 from ledgerflow.session import work_root
 
 
@@ -25,8 +26,9 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those too unlike every known language."""
-    found = language.identify(docs, language.fit(docs), into="_language")
-    return found.filter("_language.accepted").drop("_language")
+    mark = spare_name(docs, "_language")
+    found = language.identify(docs, language.fit(docs), into=mark)
+    return found.filter(F.col(f"{mark}.accepted")).drop(mark)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

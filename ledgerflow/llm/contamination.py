@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from ledgerflow.llm.names import spare_name
+
 WINDOW = 10
 #: Words of test items that one automaton holds; more items take further automata.
 AUTOMATON_WORDS = 100_000
@@ -231,7 +233,7 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", min_
     def cut(column: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array([_without(t.as_py(), s.as_py()) for t, s in zip(column.cast(pa.binary()), spans)], pa.string())
 
-    mark = "_leaks"
+    mark = spare_name(docs, "_leaks")
     found = find_leaks(docs, benchmark, text, into=mark, **options)
     long = F.filter(F.col(f"{mark}.spans"), lambda s: s["end"] - s["start"] >= min_span)
     covered = F.aggregate(long, F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])

@@ -26,6 +26,7 @@ from ledgerflow.llm import byte_hash
 from ledgerflow.llm.arrow_text import byte_column
 from ledgerflow.llm.contamination import _WORD_BYTES
 from ledgerflow.llm.graph import components
+from ledgerflow.llm.names import spare_name
 from ledgerflow.session import work_root
 
 WORDS = 5
@@ -297,5 +298,6 @@ def similar_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", int
 def keep_one(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``docs`` with one document of each group of similar ones, that with the smallest key.  Of
     rows equal in key and text one stays."""
-    marked = similar_groups(docs, text, key, into="_near").filter("_near.first").withColumn("_near", F.md5(F.coalesce(F.col(text), F.lit(""))))
-    return marked.dropDuplicates([key, "_near"]).drop("_near")
+    mark = spare_name(docs, "_near")
+    marked = similar_groups(docs, text, key, into=mark).filter(F.col(f"{mark}.first")).withColumn(mark, F.md5(F.coalesce(F.col(text), F.lit(""))))
+    return marked.dropDuplicates([key, mark]).drop(mark)

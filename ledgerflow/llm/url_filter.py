@@ -114,20 +114,21 @@ def judge(pages: DataFrame, rules: dict[str, str], url: str = "url", into: str =
     where a rule decides).  A null URL has an empty host and path and is judged by the
     trees.  An existing column ``into`` is replaced."""
     work_root(pages.sparkSession)
-    described = _described(pages.drop(into), rules, url)
+    # The caller's columns travel in one struct, so no name of theirs can clash.
+    kept = F.struct(*[F.col(c) for c in pages.columns if c != into])
+    described = _described(pages.select(kept.alias("row"), F.col(url).alias("url")), rules, "url")
     counts = _suffix_counts(described).checkpoint()
     full = _with_suffix(described, counts)
-    decided = full.filter(F.col("_url.verdict").isNotNull() & F.col(url).isNotNull())
-    model = fit(decided.select(F.col(url).alias("url"), (F.col("_url.verdict") == BLOCK).cast("double").alias("blocked"), *[F.col(f"_url.{c}") for c in FEATURES]), **training)
+    decided = full.filter(F.col("_url.verdict").isNotNull() & F.col("url").isNotNull())
+    model = fit(decided.select("url", (F.col("_url.verdict") == BLOCK).cast("double").alias("blocked"), *[F.col(f"_url.{c}") for c in FEATURES]), **training)
     if isinstance(model, str):
         score = F.lit(1.0 if model == BLOCK else 0.0)
     else:
-        # The model reads its features as columns; the rows travel beside them.
-        rows = full.select(F.struct(*[F.col(c) for c in pages.columns if c != into]).alias("_row"), "_url", *[F.col(f"_url.{c}") for c in FEATURES])
-        full = model.transform(rows).select("_row.*", "_url", vector_to_array("probability")[1].alias("_score"))
+        rows = full.select("row", "_url", *[F.col(f"_url.{c}") for c in FEATURES])
+        full = model.transform(rows).select("row", "_url", vector_to_array("probability")[1].alias("_score"))
         score = F.col("_score")
     by_rule = F.col("_url.verdict")
     score = F.when(by_rule.isNull(), score).otherwise((by_rule == BLOCK).cast("double"))
     verdict = F.coalesce(by_rule, F.when(score >= 0.5, BLOCK).otherwise(ALLOW))
     result = F.struct("_url.host", "_url.path", "_url.rule", verdict.alias("verdict"), score.alias("score"))
-    return full.withColumn(into, result).drop("_url", "_score")
+    return full.select("row.*", result.alias(into))

@@ -313,3 +313,16 @@ def test_quality_takes_labels_from_another_table(spark):
     labels = spark.createDataFrame([(i, i % 2) for i in range(70)], "doc_id long, quality int")
     scored = quality.score(docs, quality.fit(docs, labels=labels))
     assert all((r.quality_score > 0.5) == (r.doc_id % 2 == 1) for r in scored.collect())
+
+
+def test_columns_named_like_helpers_survive(spark):
+    extra = ["_url", "_suffix", "_score", "row", "_near", "_leaks", "url"]
+    rows = [(i, f"https://{host}/{i}?a={i}", *[f"{c}{i}" for c in extra]) for i, host in enumerate(["a.net", "b.org", "c.com", "x.org"] * 5)]
+    table = spark.createDataFrame(rows, ["doc_id", "text", *extra])
+    want = sorted(rows)
+    judged = url_filter.judge(table, {"net/": "block", "org/": "allow"}, url="text")
+    assert judged.columns == [*table.columns, "filter"]
+    assert sorted(tuple(r)[:-1] for r in judged.collect()) == want
+    benchmark = spark.createDataFrame([("a", _text(random.Random(1), 12))], "item_id string, text string")
+    for kept in (shingle_join.keep_one(table), contamination.remove_leaks(table, benchmark)):
+        assert kept.columns == table.columns and sorted(map(tuple, kept.collect())) == want
