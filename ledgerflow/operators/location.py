@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.hashing import md5_int60
 from ledgerflow.operators.numbering import global_row_number
 
+#: Up to so many entries go to every task, so that the rows stay where they are.
+SENT_ENTRIES = 200_000
+
 
 def index_entries(entries: DataFrame) -> tuple[DataFrame, int]:
     """Entries ordered by id, numbered from 0; returns them with their count.  An
@@ -35,4 +38,5 @@ def assign_location(df: DataFrame, entries: DataFrame, key: str = "id_transacao"
 def locate(df: DataFrame, indexed: DataFrame, n: int, key: str = "id_transacao", salt: str = "geo") -> DataFrame:
     """As ``assign_location``, with the result of ``index_entries`` at hand."""
     tagged = df.withColumn("_entry", F.pmod(md5_int60(salt, F.col(key)), F.lit(n)))
-    return tagged.join(indexed, on="_entry", how="left").drop("_entry")
+    places = F.broadcast(indexed) if n <= SENT_ENTRIES else indexed
+    return tagged.join(places, on="_entry", how="left").drop("_entry")

@@ -131,13 +131,14 @@ def enrich(
 ) -> DataFrame:
     """Location, fraud label and loan flag for typed survivors; a missing side gives a
     typed null column."""
-    return attach_labels(
-        assign_location(typed, entries),
+    labelled = attach_labels(
+        typed,
         None if fraud is None else number_fraud_side(fraud, **numbering),
         None if marketing is None else number_marketing_side(marketing, **numbering),
         total=survivors_total,
         **numbering,
     )
+    return assign_location(labelled, entries)
 
 
 def attach_labels(

@@ -160,7 +160,7 @@ class DailyRun:
         self._land_side("marketing", self.sources.marketing, schemas.MARKETING_CSV, "marketing_bancario", ingest.land_marketing)
 
     def _stage_bronze(self) -> None:
-        self.store.write(build_bronze(self.raw()), "bronze", partition_by=["data_transacao"])
+        self.store.write_scanned(build_bronze(self.raw()), "bronze", ["data_transacao"])
 
     def _stage_silver(self) -> None:
         # The deduplicated rows are stored once with their rejection reason; Silver,
@@ -183,7 +183,7 @@ class DailyRun:
 
     def _stage_gold(self) -> None:
         silver = self.store.read("silver", schemas.SILVER)
-        self.store.write(build_gold(silver), "gold", partition_by=["data_part"])
+        self.store.write_scanned(build_gold(silver), "gold", ["data_part"])
 
     def _stage_counter(self) -> None:
         gold = self.store.read("gold", schemas.GOLD)
