@@ -2,9 +2,9 @@
 
 Several predictors, each knowing how its own hashed context went before, vote on a choice.  A
 gated logistic mix weighs the votes; which set of weights applies depends on how much the
-contexts have seen.  A last table corrects what the mix gets wrong on average.  Weights and
-corrections are learned online from a sample; how contexts went is counted over everything
-there is to learn from, in tables that add up.
+contexts have seen.  A last table corrects what the mix gets wrong on average.  All of it is learned from everything there is:
+how contexts went is counted in tables that add up, and each task goes on learning weights and
+corrections from a first guess, to be averaged by how many choices it has seen.
 
 What is predicted is a word's spelling (its bytes and an end mark, eight choices each) or the
 next word of a text (the bits of its code).
@@ -144,25 +144,52 @@ class Mixer:
         return self.odds.ravel()[(gate * self.odds.shape[1] + cell) * 2 + made]
 
 
-def fit(counts: np.ndarray, draw: Callable[[np.random.Generator], tuple[np.ndarray, np.ndarray]] | None, start: list[float], steps: int = 1500, seed: int = 7) -> Mixer:
-    """A mixer of contexts that went as counted.  ``draw`` gives slots and choices of a few counted
-    words; ``start`` are the weights to begin with, which stay without a ``draw``."""
-    weights, fix = np.tile(start, (GATES, 1)), np.tile(_squash(np.arange(34) / 2 - 8), (GATES, 1))
-    rng = np.random.default_rng(seed)
-    speed = np.zeros(weights.shape)
-    for step in range(steps if draw else 0):
-        slots, made = draw(rng)
+class Learner:
+    """Weights and corrections while they are learned, from choices that were counted."""
+
+    def __init__(self, counts: np.ndarray, weights: np.ndarray):
+        self.counts, self.weights, self.speed = counts, weights.copy(), np.zeros(weights.shape)
+        self.times, self.hits = np.zeros((2, GATES, 34))
+
+    def take(self, slots: np.ndarray, made: np.ndarray, rate: float) -> tuple[np.ndarray, np.ndarray]:
+        """Learn from some choices; returns how often each cell of the corrections was met, and met by a yes."""
         # No choice has seen itself.
-        no = np.maximum(np.stack([table[slot * 2] for table, slot in zip(counts, slots)]) - ~made, 0)
-        yes = np.maximum(np.stack([table[slot * 2 + 1] for table, slot in zip(counts, slots)]) - made, 0)
-        inputs, gate, z = _mix(weights, _voted(yes, no), _trusted(yes + no))
+        no = np.maximum(np.stack([table[slot * 2] for table, slot in zip(self.counts, slots)]) - ~made, 0)
+        yes = np.maximum(np.stack([table[slot * 2 + 1] for table, slot in zip(self.counts, slots)]) - made, 0)
+        inputs, gate, z = _mix(self.weights, _voted(yes, no), _trusted(yes + no))
         off = made - _squash(z)
         change = np.stack([np.bincount(gate, off * x, minlength=GATES) for x in inputs], axis=1)
-        speed = 0.98 * speed + 0.02 * change**2
-        weights += 0.02 * (1 - step / steps) * change / np.sqrt(speed + 1e-6)
+        self.speed = 0.98 * self.speed + 0.02 * change**2
+        self.weights += rate * change / np.sqrt(self.speed + 1e-6)
+        cell = gate * 34 + np.rint((np.clip(z, -7.99, 7.99) + 8) * 2).astype(np.int64)
+        times = np.bincount(cell, minlength=GATES * 34).reshape(GATES, 34)
+        hits = np.bincount(cell, made, minlength=GATES * 34).reshape(GATES, 34)
+        self.times += times
+        self.hits += hits
+        return times, hits
+
+    def packed(self) -> bytes:
+        """What it has learned, weighed by the choices seen with each set of weights."""
+        return np.hstack([self.weights * self.times.sum(axis=1, keepdims=True), self.times, self.hits]).tobytes()
+
+
+def average(learned: list[bytes], weights: np.ndarray, fix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and corrections from those of all tasks; sets of weights that no choice used stay."""
+    total = np.zeros((GATES, weights.shape[1] + 68))
+    for part in learned:
+        total += np.frombuffer(part).reshape(GATES, -1)
+    times, hits = total[:, -68:-34], total[:, -34:]
+    seen = times.sum(axis=1, keepdims=True)
+    return np.where(seen > 0, total[:, :-68] / np.maximum(seen, 1), weights), (hits + 200 * fix) / (times + 200)
+
+
+def first_guess(counts: np.ndarray, draw: Callable[[np.random.Generator], tuple[np.ndarray, np.ndarray]] | None, start: list[float], steps: int = 1500, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and corrections to begin with.  ``draw`` gives slots and choices of a few counted
+    words; ``start`` are the first weights, which stay without a ``draw``."""
+    weights, fix = np.tile(start, (GATES, 1)), np.tile(_squash(np.arange(34) / 2 - 8), (GATES, 1))
+    rng, learner = np.random.default_rng(seed), Learner(counts, weights)
+    for step in range(steps if draw else 0):
+        times, hits = learner.take(*draw(rng), 0.02 * (1 - step / steps))
         if step > steps // 2:
-            cell = gate * 34 + np.rint((np.clip(z, -7.99, 7.99) + 8) * 2).astype(np.int64)
-            times = np.bincount(cell, minlength=GATES * 34).reshape(GATES, 34)
-            hits = np.bincount(cell, made, minlength=GATES * 34).reshape(GATES, 34)
             fix += (hits - times * fix) / (times + 200)
-    return Mixer(counts, weights, fix)
+    return learner.weights, fix

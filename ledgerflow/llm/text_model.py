@@ -31,9 +31,11 @@ from ledgerflow.session import work_root
 FREQUENT = 150_000
 #: Kinds of text, and the groups of words they are told apart by.
 KINDS, GROUPS = 8, 4096
-#: About how much the kinds and the weights of the mixes are fitted on: texts, words of each, and
-#: words to spell.  Everything that is counted covers all training texts.
+#: About how much gives the first guess at the kinds and the weights of the mixes: texts, words of each,
+#: and words to spell.  From there on, all training texts and words are learned from.
 SAMPLE_TEXTS, SAMPLE_WORDS, SAMPLE_SPELLED = 1000, 400, 60_000
+#: Times that all training texts are read to find the kinds, and how fast weights still change.
+KIND_ROUNDS, RATE = 2, 0.002
 BLOCK_BYTES = 1 << 20
 SLICE = 1 << 16
 _TABLE_BITS = 20
@@ -198,12 +200,31 @@ def _sum_counts(rows: DataFrame, contexts: int, choices: Callable[[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array(packed, pa.binary())], ["slice", "counts"])
 
     kind = "slice bigint, counts binary"
-    out = np.zeros((contexts * (2 << bit_model.SLOT_BITS) // SLICE, SLICE), np.int64)
+    out = np.zeros((contexts * (2 << bit_model.SLOT_BITS) // SLICE, SLICE), np.float32)
     for row in rows.mapInArrow(count, kind).repartition("slice").mapInArrow(add, kind).collect():
         out[row["slice"]] = np.frombuffer(pa.decompress(bytes(row["counts"]), SLICE * 8, "zstd"), np.int64)
     return out.reshape(contexts, -1)
 
 
+def _learn_mix(rows: DataFrame, counts: np.ndarray, choices: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]], guess: tuple[np.ndarray, np.ndarray]) -> bit_model.Mixer:
+    """A mixer whose weights and corrections all choices of the rows have a part in."""
+    packed, shape, (weights, fix) = pa.compress(counts.tobytes(), "zstd", asbytes=True), counts.shape, guess
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learner = None
+        for batch in batches:
+            for slots, made in choices(batch):
+                if learner is None:
+                    table = np.frombuffer(pa.decompress(packed, int(np.prod(shape)) * 4, "zstd"), np.float32).reshape(shape)
+                    learner = bit_model.Learner(table, weights)
+                learner.take(slots, made, RATE)
+        if learner is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([learner.packed()], pa.binary())], ["learned"])
+
+    learned = [bytes(r[0]) for r in rows.mapInArrow(learn, "learned binary").collect()]
+    return bit_model.Mixer(counts, *bit_model.average(learned, weights, fix))
+
+
 def _drawn(key: str, size: int, of: int) -> Column:
     """Whether a row belongs to an even sample of about ``size`` among ``of``."""
     return F.pmod(F.xxhash64(F.md5(F.col(key))), F.lit(1 << 30)) < int(min(1.0, size / max(of, 1)) * (1 << 30))
@@ -226,11 +247,12 @@ def _fit_spelling(vocabulary: DataFrame, distinct: int) -> bit_model.Mixer:
         picked = [sample[i] for i in rng.integers(0, len(sample), 256)]
         return bit_model.spelling_choices(np.frombuffer(b"".join(picked), np.uint8), np.cumsum([0] + [len(w) for w in picked]))[:2]
 
-    return bit_model.fit(counts, draw if sample else None, [0.6, 0.0, 0.1, 0.1, 0.3])
+    return _learn_mix(seen, counts, choices, bit_model.first_guess(counts, draw if sample else None, [0.6, 0.0, 0.1, 0.1, 0.3]))
 
 
 def _fit_reading(texts: DataFrame, sample: DataFrame, lexicon: Lexicon) -> bit_model.Mixer:
-    """Learn which words follow in all ``texts``, and how to mix the contexts on a ``sample``."""
+    """Learn which words follow, and how to mix the contexts, from all ``texts``; a ``sample`` gives the
+    first guess at the mix."""
 
     def choices(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for a, b, found in _blocks(batch.column(0)):
@@ -258,7 +280,7 @@ def _fit_reading(texts: DataFrame, sample: DataFrame, lexicon: Lexicon) -> bit_m
         at = rng.integers(0, tokens.shape[1], 512)
         return lexicon.choices(tokens[0, at].astype(np.int64), tokens[1:, at])[:2]
 
-    return bit_model.fit(counts, draw if tokens.size else None, [0.3, 0.4, 0.3])
+    return _learn_mix(texts, counts, choices, bit_model.first_guess(counts, draw if tokens.size else None, [0.3, 0.4, 0.3]))
 
 
 def _kind_counts(sample: DataFrame) -> np.ndarray:
@@ -274,6 +296,35 @@ def _kind_counts(sample: DataFrame) -> np.ndarray:
     return np.stack([np.frombuffer(r, np.float32) for r in rows]) if rows else np.zeros((0, GROUPS), np.float32)
 
 
+def learn_kinds(texts: DataFrame, share: np.ndarray, usual: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The kinds of all ``texts``, by further rounds of expectation maximisation from a first guess."""
+    for _ in range(KIND_ROUNDS):
+        odds, before = np.log(usual).T.astype(np.float32), np.log(share)
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros((len(before), GROUPS + 1))
+            for batch in batches:
+                for a, b, (letters, at, text, _) in _blocks(batch.column(0)):
+                    group = _groups(letters, at)
+                    said = np.stack([np.bincount(text, kind[group], minlength=b - a) for kind in odds.T], axis=1) + before
+                    member = np.exp(said - said.max(axis=1, keepdims=True))
+                    member /= member.sum(axis=1, keepdims=True)
+                    for k, part in enumerate(member.T):
+                        sums[k, :GROUPS] += np.bincount(group, part[text], minlength=GROUPS)
+                    sums[:, GROUPS] += member.sum(axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array([sums.astype(np.float32).tobytes()], pa.binary())], ["sums"])
+
+        total = np.zeros((len(share), GROUPS + 1))
+        for row in texts.mapInArrow(count, "sums binary").collect():
+            total += np.frombuffer(bytes(row[0]), np.float32).reshape(total.shape)
+        words_of, members = total[:, :GROUPS], total[:, GROUPS]
+        overall = (words_of.sum(axis=0) + 0.5) / (words_of.sum() + 0.5 * GROUPS)
+        share = (members + 1) / (members.sum() + len(share))
+        usual = words_of + 200 * overall
+        usual /= usual.sum(axis=1, keepdims=True)
+    return share, usual
+
+
 def score_texts(docs: DataFrame, learn: str, text: str = "text", into: str = "model") -> DataFrame:
     """``docs`` with, in place of the text, a struct column ``into``: ``n_tokens``, the words and one end; ``n_known``, those seen
     in training; ``train_tokens``; ``base_score``, the log10 likelihood under counts plus one;
@@ -295,7 +346,7 @@ def score_texts(docs: DataFrame, learn: str, text: str = "text", into: str = "mo
     floor = float(np.log10(total + distinct + 1))
 
     sample = texts.filter(F.length("text") > 0).filter(_drawn("text", SAMPLE_TEXTS, ends))
-    share, usual = find_kinds(_kind_counts(sample))
+    share, usual = learn_kinds(texts, *find_kinds(_kind_counts(sample)))
     # Words seen once stand for those never seen, so they have no code.
     frequent = vocabulary.filter("times > 1").orderBy(F.desc("times"), "word").limit(FREQUENT).toArrow()
     letters, at = byte_column(frequent.column(0).combine_chunks() if len(frequent) else pa.array([], pa.binary()))

@@ -220,6 +220,22 @@ def test_text_model_reads_words_in_order(spark):
         assert found[1000 + i].score > found[1000 + i].base_score + 20
 
 
+def test_text_model_learns_kinds_and_mixes_from_all_texts(spark, monkeypatch):
+    # Made-up texts of two kinds; the first guess sees none of them.
+    rows = [(i, " ".join(f"{'ab'[i % 2]}{(i * 7 + j * j) % 40}x" for j in range(50)), True) for i in range(200)]
+    docs = spark.createDataFrame(rows, "id bigint, text string, learn boolean")
+    mixers, average = [], bit_model.average
+    monkeypatch.setattr(bit_model, "average", lambda learned, *guess: mixers.append((guess, average(learned, *guess))) or mixers[-1][1])
+    monkeypatch.setattr(text_model, "_drawn", lambda *_: F.lit(False))
+    text_model.score_texts(docs, "learn").count()
+    assert len(mixers) == 2 and all(not np.allclose(guess[0], found[0]) for guess, found in mixers)
+
+    apart = np.full((2, text_model.GROUPS), 1.0)
+    apart[0, ::2] = 1.5
+    share, usual = text_model.learn_kinds(docs.select("text"), np.array([0.5, 0.5]), apart / apart.sum(axis=1, keepdims=True))
+    assert share.sum() == pytest.approx(1) and usual.sum(axis=1) == pytest.approx(1) and np.abs(usual[0] - usual[1]).sum() > 0.5
+
+
 def test_codes_never_begin_one_another():
     times = np.random.default_rng(4).zipf(1.2, 500).clip(1, 10**6).astype(float)
     code, size = bit_model.shannon_codes(times)
