@@ -59,6 +59,8 @@ def clean_view(stored: DataFrame) -> DataFrame:
 
 #: Deltas are folded into the base once they reach this share of its size.
 FOLD_SHARE = 0.5
+#: Bytes of deltas up to which hashes of their ids are sent to the rows of the base.
+SENT_BYTES = 256 << 20
 #: Deltas written side by side when several loads are merged.
 WRITERS = 8
 
@@ -117,11 +119,22 @@ class IncrementalTable:
         self.store.write(replay(loads), "base")
 
     def current(self) -> DataFrame:
-        """One row per id: its latest stored version."""
-        parts = [self.store.current(name) for name in ["base"] + self._deltas() if self.store.has(name)]
-        if not parts:
+        """One row per id: its latest stored version.
+
+        The base holds each id once, so while the deltas are small only its rows that may have
+        another version are moved; hashes of the deltas' ids tell which."""
+        deltas, has_base = self._deltas(), self.store.has("base")
+        if not deltas and not has_base:
             raise ValueError("nothing merged yet")
-        return replay(self.store.spark.read.schema(schemas.RAW_TRANSACTIONS).parquet(*parts))
+        read = lambda names: self.store.spark.read.schema(schemas.RAW_TRANSACTIONS).parquet(*map(self.store.current, names))
+        if not deltas:
+            return read(["base"])
+        if not has_base or self._size(deltas) > SENT_BYTES:
+            return replay(read(["base", *deltas] if has_base else deltas))
+        base, newer = read(["base"]).withColumn("_hash", F.hash("id_transacao")), read(deltas)
+        touched = F.broadcast(newer.select(F.hash("id_transacao").alias("_hash")).distinct())
+        again = base.join(touched, "_hash", "left_semi").drop("_hash")
+        return base.join(touched, "_hash", "left_anti").drop("_hash").unionByName(replay(again.unionByName(newer)))
 
     def compact(self) -> None:
         """Fold all deltas into a new base."""

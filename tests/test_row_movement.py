@@ -1,9 +1,13 @@
 """Large tables stay where they are as far as possible: how often their rows move between tasks."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from ledgerflow import schemas
 from ledgerflow.operators.location import assign_location
 from ledgerflow.plans.erasure import erase_customers
+from ledgerflow.plans.incremental import IncrementalTable
 from ledgerflow.plans.versions import compare_versions
 from ledgerflow.sources.store import LayerStore
 from ledgerflow.streaming.first_arrivals import first_arrivals
@@ -56,3 +60,18 @@ def test_erasing_few_customers_moves_no_rows(spark, tmp_path, monkeypatch):
     erase_customers(store, spark.createDataFrame([("c1",)], "id_cliente string"))
     assert plans and all("BroadcastHashJoin" in p and "SortMergeJoin" not in p for p in plans)
     assert [r.id_cliente for r in store.read("silver").collect()] == ["c2"]
+
+
+def test_a_small_load_leaves_most_of_the_merged_table_in_place(spark, tmp_path, capsys):
+    def load(ids, day, amount):
+        values = {"id_transacao": None, "valor": amount, "timestamp_carga": dt.datetime(2026, 11, day)}
+        row = lambda i: tuple(values.get(c) if c != "id_transacao" else i for c in schemas.RAW_TRANSACTIONS.names)
+        return spark.createDataFrame([row(i) for i in ids], schemas.RAW_TRANSACTIONS)
+
+    table = IncrementalTable(LayerStore(spark, str(tmp_path)))
+    table.backfill(load([f"t{i}" for i in range(5000)] + [None], 2, 1.0))
+    table.merge(load(["t1", "new"], 3, 2.0), dt.datetime(2026, 11, 3))
+    table.merge(load(["t2", "old", None], 1, 3.0), dt.datetime(2026, 11, 1))
+    found = {r.id_transacao: r.valor for r in table.current().collect()}
+    assert "Union" in _plan(table.current(), capsys)
+    assert found == {f"t{i}": 1.0 for i in range(5000)} | {None: 1.0, "t1": 2.0, "new": 2.0, "old": 3.0}
