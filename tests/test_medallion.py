@@ -215,7 +215,7 @@ def test_damaged_pages_behind_a_whole_footer_cost_only_that_table(spark, small_d
     import shutil
 
     damaged = tmp_path / "fraude.parquet"
-    shutil.copy(f"{small_dir}/fraude_cartao.parquet", damaged)
+    shutil.copyfile(f"{small_dir}/fraude_cartao.parquet", damaged)
     size = damaged.stat().st_size
     with open(damaged, "r+b") as f:  # made-up damage to the first half of the pages
         f.seek(100)
