@@ -3,13 +3,15 @@ the customer's profile."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import event_time
 from ledgerflow.functions.money import to_cents
 
 HOUR, DAY, WEEK = 3600, 86_400, 604_800
+#: The rows of a customer with more than this are spread over many tasks.
+ROWS_TOGETHER = 200_000
 PROFILE = ["genero", "idade", "escolaridade", "profissao", "score_credito"]
 
 
@@ -46,7 +48,48 @@ def _first_uses(known: DataFrame) -> DataFrame:
     return hours.withColumn("primeiro", F.min("primeiro").over(Window.partitionBy("id_cliente", "banco_destino")))
 
 
-def history_features(valid: DataFrame) -> DataFrame:
+def _described(rows: DataFrame, before: dict[int, Column], first: Column) -> DataFrame:
+    """The features of ``rows``, from the totals ``qtd, soma, ultimo`` before a row's second and before the
+    hour, day and week up to it, and the second in which the customer first paid the bank."""
+    within = lambda part, back: before[0][part] - before[back][part]
+    mean = within("soma", WEEK).cast("double") / F.nullif(within("qtd", WEEK), F.lit(0))
+    return rows.select(
+        "id_transacao",
+        (F.col("segundo") - before[0]["ultimo"]).alias("segundos_anterior"),
+        within("qtd", HOUR).alias("qtd_1h"),
+        within("qtd", DAY).alias("qtd_24h"),
+        within("soma", DAY).cast("decimal(22,2)").alias("soma_24h"),
+        within("qtd", WEEK).alias("qtd_7d"),
+        (F.col("valor").cast("double") / F.nullif(mean, F.lit(0.0))).alias("razao_7d"),
+        (F.col("segundo") == first).alias("banco_novo"),
+    )
+
+
+def _describe_together(rows: DataFrame) -> DataFrame:
+    """Features where each customer's rows fit one task: they move once, to be put in order."""
+    time = Window.partitionBy("id_cliente").orderBy("segundo")
+
+    def totals(back: int) -> Column:
+        until = time.rangeBetween(Window.unboundedPreceding, -back - 1)
+        soma = F.coalesce(F.sum("valor").over(until), F.lit(0))
+        return F.struct(F.count(F.lit(1)).over(until).alias("qtd"), soma.alias("soma"), F.max("segundo").over(until).alias("ultimo"))
+
+    placed = rows.select("*", *[totals(b).alias(f"b{b}") for b in (0, HOUR, DAY, WEEK)])
+    placed = placed.withColumn("primeiro", F.min("segundo").over(Window.partitionBy("id_cliente", "banco_destino")))
+    return _described(placed, {b: F.col(f"b{b}") for b in (0, HOUR, DAY, WEEK)}, F.col("primeiro"))
+
+
+def _describe_spread(rows: DataFrame) -> DataFrame:
+    """The same for customers with very many rows, spread by the hour."""
+    known = rows.withColumn("hora", F.floor(F.col("segundo") / HOUR))
+    seconds = known.groupBy("id_cliente", "segundo").agg(F.count(F.lit(1)).alias("qtd"), F.sum("valor").alias("soma"))
+    first = _first_uses(known).select(F.col("id_cliente").alias("_c"), F.col("banco_destino").alias("_b"), F.col("hora").alias("_h"), "primeiro")
+    same = (F.col("id_cliente") == F.col("_c")) & F.col("banco_destino").eqNullSafe(F.col("_b")) & (F.col("hora") == F.col("_h"))
+    joined = known.join(_totals_before(seconds), ["id_cliente", "segundo"], "left").join(first, same, "left")
+    return _described(joined, {b: F.col(f"b{b}") for b in (0, HOUR, DAY, WEEK)}, F.col("primeiro"))
+
+
+def history_features(valid: DataFrame, rows_together: int = ROWS_TOGETHER) -> DataFrame:
     """Every clean transaction described by the same customer's earlier ones, not those of the same
     second: ``segundos_anterior`` since the latest; how many came at most an hour, a day and a
     week before (``qtd_1h``, ``qtd_24h``, ``qtd_7d``); ``soma_24h``, the day's exact amount;
@@ -57,24 +100,13 @@ def history_features(valid: DataFrame) -> DataFrame:
     transaction has only nulls and is in no history."""
     second = F.unix_seconds(event_time(F.col("datahora")))
     rows = valid.select("id_transacao", "id_cliente", "banco_destino", to_cents(F.col("valor")).alias("valor"), second.alias("segundo"))
-    rows = rows.withColumn("hora", F.floor(F.col("segundo") / HOUR))
-    known = rows.where(F.col("segundo").isNotNull())
-    seconds = known.groupBy("id_cliente", "segundo").agg(F.count(F.lit(1)).alias("qtd"), F.sum("valor").alias("soma"))
-    first = _first_uses(known).select(F.col("id_cliente").alias("_c"), F.col("banco_destino").alias("_b"), F.col("hora").alias("_h"), "primeiro")
-    same = (F.col("id_cliente") == F.col("_c")) & F.col("banco_destino").eqNullSafe(F.col("_b")) & (F.col("hora") == F.col("_h"))
-    joined = rows.join(_totals_before(seconds), ["id_cliente", "segundo"], "left").join(first, same, "left")
-    within = lambda part, back: F.col(f"b0.{part}") - F.col(f"b{back}.{part}")
-    mean = within("soma", WEEK).cast("double") / F.nullif(within("qtd", WEEK), F.lit(0))
-    return joined.select(
-        "id_transacao",
-        (F.col("segundo") - F.col("b0.ultimo")).alias("segundos_anterior"),
-        within("qtd", HOUR).alias("qtd_1h"),
-        within("qtd", DAY).alias("qtd_24h"),
-        within("soma", DAY).cast("decimal(22,2)").alias("soma_24h"),
-        within("qtd", WEEK).alias("qtd_7d"),
-        (F.col("valor").cast("double") / F.nullif(mean, F.lit(0.0))).alias("razao_7d"),
-        (F.col("segundo") == F.col("primeiro")).alias("banco_novo"),
-    )
+    placeable = F.col("segundo").isNotNull() & F.col("id_cliente").isNotNull()
+    known = rows.where(placeable).withColumn("_hash", F.xxhash64("id_cliente"))
+    busy = F.broadcast(known.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > rows_together).select("_hash"))
+    together = _describe_together(known.join(busy, "_hash", "left_anti").drop("_hash"))
+    spread = _describe_spread(known.join(busy, "_hash", "left_semi").drop("_hash"))
+    unplaced = rows.where(~placeable).select("id_transacao")
+    return together.unionByName(spread).unionByName(unplaced, allowMissingColumns=True)
 
 
 def extend_profiles(history: DataFrame | None, rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow import jobs, schemas
 from ledgerflow.plans.corrections import apply_fraud_notices, recover_rejected
-from ledgerflow.plans.history import PROFILE, extend_profiles, history_features
+from ledgerflow.plans.history import PROFILE, _describe_together, extend_profiles, history_features
 from ledgerflow.plans.patterns import fraud_patterns
 from ledgerflow.sources.store import LayerStore
 
@@ -48,6 +48,17 @@ def test_history_features_equal_brute_force(spark):
         assert new == (r["banco_destino"] not in {o["banco_destino"] for _, o in before})
 
 
+def test_history_features_move_rows_once_and_spread_busy_customers(spark, capsys):
+    rng = random.Random(5)
+    moments = [DAY1 + dt.timedelta(seconds=900 * rng.randrange(0, 400)) for _ in range(300)]
+    rows = [{"id_transacao": f"t{i}", "id_cliente": f"c{i % 2 * i % 7}", "valor": 2.5, "banco_destino": rng.choice(["001", None]), "datahora": m.isoformat()} for i, m in enumerate(moments)]
+    raw = _raw(spark, rows)
+    assert _sorted(history_features(raw)) == _sorted(history_features(raw, rows_together=60)) == _sorted(history_features(raw, rows_together=0))
+    capsys.readouterr()
+    _describe_together(raw.select("id_transacao", "id_cliente", "banco_destino", F.col("valor").cast("decimal(12,2)").alias("valor"), F.lit(1).cast("bigint").alias("segundo"))).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_profiles_change_load_by_load(spark):
     row = lambda c, load, hour, i="a", **values: {"id_transacao": i, "id_cliente": c, "datahora": f"2026-10-01T{hour}", "timestamp_carga": load, **values}
     rows = [
