@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.hashing import md5_int60
 from ledgerflow.operators.numbering import global_row_number
 
-#: Up to so many entries go to every task, so that the rows stay where they are.
-SENT_ENTRIES = 200_000
+#: Up to so many entries go to every task, so that the rows of a whole table stay where they are.
+SENT_ENTRIES = 5_000_000
+#: The same for the rows of one load, as every load sends the entries again.
+SENT_PER_LOAD = 200_000
 
 
 def index_entries(entries: DataFrame) -> tuple[DataFrame, int]:
@@ -32,11 +34,14 @@ def assign_location(df: DataFrame, entries: DataFrame, key: str = "id_transacao"
     with ``h`` the 60-bit MD5 number of ``"geo:" + key``.  City and state always
     come from the same entry, so a state's share tends to its share of entries.
     """
-    return locate(df, *index_entries(entries), key=key, salt=salt)
+    return locate(df, *index_entries(entries), key=key, salt=salt, sent=SENT_ENTRIES)
 
 
-def locate(df: DataFrame, indexed: DataFrame, n: int, key: str = "id_transacao", salt: str = "geo") -> DataFrame:
-    """As ``assign_location``, with the result of ``index_entries`` at hand."""
+def locate(
+    df: DataFrame, indexed: DataFrame, n: int, key: str = "id_transacao", salt: str = "geo", sent: int = SENT_PER_LOAD
+) -> DataFrame:
+    """As ``assign_location``, with the result of ``index_entries`` at hand.  Up to ``sent`` entries go
+    to the rows; of more, both move."""
     tagged = df.withColumn("_entry", F.pmod(md5_int60(salt, F.col(key)), F.lit(n)))
-    places = F.broadcast(indexed) if n <= SENT_ENTRIES else indexed
+    places = F.broadcast(indexed) if n <= sent else indexed
     return tagged.join(places, on="_entry", how="left").drop("_entry")

@@ -53,8 +53,9 @@ def global_row_number(
         total = df.count()
     work_root(df.sparkSession)  # makes sure the checkpoint folder is set
     parts = max(1, math.ceil(total / rows_per_partition))
-    salted = df.withColumn("_salt", F.rand(seed))
-    by = orders + [F.col("_salt").asc()]
+    # Rows that the order tells apart need no salt.
+    salted = df.withColumn("_salt", F.rand(seed)) if tie_break else df
+    by = orders + [F.col("_salt").asc()] if tie_break else orders
     laid_out = salted.repartitionByRange(parts, *by).sortWithinPartitions(*by).checkpoint(eager=True)
     indexed = laid_out.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_idx", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("bigint"), 33)

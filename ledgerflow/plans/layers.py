@@ -15,7 +15,7 @@ from ledgerflow.functions.banks import bank_name
 from ledgerflow.functions.cpf import has_cpf_length, has_cpf_punctuation, mask_cpf
 from ledgerflow.functions.dates import display_date, midnight, parse_iso_date
 from ledgerflow.functions.money import to_cents
-from ledgerflow.operators.dedup import first_per_key
+from ledgerflow.operators.dedup import first_per_key, first_per_key_in_place
 from ledgerflow.operators.location import assign_location
 from ledgerflow.operators.numbering import global_row_number
 from ledgerflow.operators.positional import number_side
@@ -48,6 +48,11 @@ def dedup_transactions(raw: DataFrame) -> DataFrame:
     return first_per_key(raw, ["id_transacao"])
 
 
+def dedup_stored(raw: DataFrame) -> DataFrame:
+    """As ``dedup_transactions``, for landed files: only rows whose id may be repeated move."""
+    return first_per_key_in_place(raw, ["id_transacao"])
+
+
 def rejection_reason() -> Column:
     """The first rule a deduplicated row fails, or null when it passes:
     'valor' (null or not above 0), 'cpf_tamanho' (null or not 14 characters),
@@ -153,17 +158,23 @@ def attach_labels(
     position, null past a side's end.  Rows are numbered by ``id_transacao`` from
     ``after + 1``; each id must occur once.
 
-    Only ids are sorted and numbered.  At most as many of them find a label as the sides
-    have rows, and just those are joined back to the full rows.
+    Only ids are sorted and numbered.  The sides' rows go to the first ids, as many as they are; full
+    rows with a later id get nulls where they are, and just the others are moved to their labels.
     """
     types = {"fraude": T.LongType(), "emprestimo": T.StringType()}
     sides = [side for side in (fraud_side, loan_side) if side is not None]
-    if sides:
+    end = max([side.agg(F.max("row_num")).first()[0] or 0 for side in sides], default=0)
+    if end > after:
         ids = global_row_number(rows.select("id_transacao"), ["id_transacao"], tie_break=False, total=total, **numbering)
         ids = ids.select(F.col("id_transacao").alias("_id"), (F.col("row_num") + after).alias("row_num"))
+        ids = ids.where(F.col("row_num") <= end)
+        last = F.lit(ids.agg(F.max("_id")).first()[0]).cast("string")
         labels = sides[0] if len(sides) == 1 else sides[0].join(sides[1], "row_num", "full")
         labelled = ids.join(labels, "row_num").drop("row_num")
-        rows = rows.join(labelled, rows["id_transacao"].eqNullSafe(labelled["_id"]), "left").drop("_id")
+        early = F.coalesce(F.col("id_transacao") <= last, F.col("id_transacao").isNull())  # null is the first id
+        first = rows.where(early)
+        first = first.join(labelled, first["id_transacao"].eqNullSafe(labelled["_id"]), "left").drop("_id")
+        rows = first.unionByName(rows.where(~early), allowMissingColumns=True)
     return rows.withColumns({c: (F.col(c) if c in rows.columns else F.lit(None)).cast(t) for c, t in types.items()})
 
 

@@ -22,7 +22,7 @@ from ledgerflow.plans import ingest
 from ledgerflow.plans.layers import (
     build_bronze,
     build_gold,
-    dedup_transactions,
+    dedup_stored,
     enrich,
     rejection_reason,
     typed_survivors,
@@ -165,7 +165,7 @@ class DailyRun:
     def _stage_silver(self) -> None:
         # The deduplicated rows are stored once with their rejection reason; Silver,
         # the quarantine and later profiles read them instead of recomputing the dedup.
-        checked = dedup_transactions(self.raw()).withColumn("motivo", rejection_reason())
+        checked = dedup_stored(self.raw()).withColumn("motivo", rejection_reason())
         self.store.write(checked, "dedup")
         deduped = self.store.read("dedup")
         # Counting the stored rows scans one column of the written files.

@@ -5,9 +5,11 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
+from ledgerflow.operators.dedup import first_per_key_in_place
 from ledgerflow.operators.location import assign_location
 from ledgerflow.plans.erasure import erase_customers
 from ledgerflow.plans.incremental import IncrementalTable
+from ledgerflow.plans.layers import attach_labels
 from ledgerflow.plans.versions import compare_versions
 from ledgerflow.sources.store import LayerStore
 from ledgerflow.streaming.first_arrivals import first_arrivals
@@ -27,6 +29,25 @@ def test_places_are_sent_to_the_rows(spark, capsys):
     assert located.where("cidade is not null").count() == 100
 
 
+def test_only_copies_move_to_be_compared(spark, capsys):
+    rows = spark.createDataFrame([("a", 2), ("a", 1), ("b", 5), (None, 4), (None, 3), ("c", None)], "id string, v int")
+    kept = first_per_key_in_place(rows, ["id"])
+    assert _plan(kept, capsys).count("LeftAnti") == 1 and "LeftSemi" in _plan(kept, capsys)
+    assert sorted(map(tuple, kept.collect()), key=str) == [("a", 1), ("b", 5), ("c", None), (None, 3)]
+
+
+def test_rows_past_the_labels_stay_where_they_are(spark, capsys):
+    rows = spark.createDataFrame([("d",), ("b",), (None,), ("c",)], "id_transacao string")
+    fraud = spark.createDataFrame([(1, 1), (2, 0)], "row_num long, fraude long")
+    loans = spark.createDataFrame([(1, "yes")], "row_num long, emprestimo string")
+    labelled = attach_labels(rows, fraud, loans)
+    assert "Union" in _plan(labelled, capsys)
+    found = {r.id_transacao: (r.fraude, r.emprestimo) for r in labelled.collect()}
+    assert found == {None: (1, "yes"), "b": (0, None), "c": (None, None), "d": (None, None)}
+    later = attach_labels(rows, fraud, loans, after=2)
+    assert "Join" not in _plan(later, capsys) and later.where("fraude is null and emprestimo is null").count() == 4
+
+
 def test_scanned_rows_are_written_by_day_where_they_are(spark, tmp_path):
     spark.range(0, 1000, 1, 2).select("id", (F.col("id") % 5).alias("dia")).write.parquet(f"{tmp_path}/rows")
     rows, store = spark.read.parquet(f"{tmp_path}/rows"), LayerStore(spark, f"{tmp_path}/store")
