@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
+from ledgerflow.session import work_root
 from ledgerflow.sources import fs
 
 UNKNOWN_CITY = "Desconhecido"
@@ -45,8 +46,12 @@ def load_municipalities(spark: SparkSession, path: str, fmt: str | None = None,
     if not fs.exists(spark, path):
         return fallback_entries(spark)
     reader = spark.read.schema(schemas.MUNICIPALITIES)
-    records = reader.option("multiLine", "true").json(path) if fmt == "json" or (fmt is None and path.endswith(".json")) else reader.parquet(path)
-    flat = flatten_municipalities(records)
+    if fmt == "json" or (fmt is None and path.endswith(".json")):
+        # One task reads an array, so it is read once and its few columns are kept.
+        work_root(spark)
+        flat = flatten_municipalities(reader.option("multiLine", "true").json(path)).checkpoint()
+    else:
+        flat = flatten_municipalities(reader.parquet(path))
     if check_empty and flat.isEmpty():
         return fallback_entries(spark)
     return flat

@@ -258,6 +258,28 @@ def test_csv_records_go_by_header_and_keep_quoted_line_breaks(spark, tmp_path, p
     assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, ODD_ROWS))
 
 
+def test_an_archive_larger_than_a_value_is_read_whole(spark, tmp_path):
+    from ledgerflow.sources.zipped import read_zipped_records
+
+    # Made-up records; the third lacks a field and the fourth has one too many.
+    rows = [(str(i * 7919 % 10007), f"line {i}\nof two") for i in range(3000)]
+    text = "a,b\n" + "".join(f'{a},"{b}"\n' for a, b in rows) + "5\n6,x,y\n"
+    with zipfile.ZipFile(tmp_path / "large.zip", "w", zipfile.ZIP_DEFLATED) as archive:
+        archive.writestr("large.csv", text)
+    limits = {"spark.sql.sources.binaryFile.maxLength": "2000", "spark.sql.files.maxPartitionBytes": "1000"}
+    before = {k: spark.conf.get(k) for k in limits}
+    try:
+        for k, v in limits.items():
+            spark.conf.set(k, v)
+        schema = spark.createDataFrame([], "a string, b string").schema
+        for path in (tmp_path / "large.zip", tmp_path):
+            got = read_zipped_records(spark, str(path), schema).collect()
+            assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, [*rows, ("5", None), ("6", "x")]))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_csv_files_of_one_folder_may_order_their_columns_differently(spark, tmp_path):
     (tmp_path / "a.csv").write_text("code,name\n001,x\n")
     (tmp_path / "b.csv").write_text("name,code\ny,002\n")
