@@ -280,6 +280,16 @@ def test_an_archive_larger_than_a_value_is_read_whole(spark, tmp_path):
             spark.conf.set(k, v)
 
 
+def test_an_empty_file_is_no_archive(spark, tmp_path):
+    from pyspark.errors import PySparkException
+
+    from ledgerflow.sources.zipped import read_zipped_records
+
+    (tmp_path / "none.zip").touch()
+    with pytest.raises(PySparkException):
+        read_zipped_records(spark, str(tmp_path / "none.zip"), spark.createDataFrame([], "a string").schema).collect()
+
+
 def test_csv_files_of_one_folder_may_order_their_columns_differently(spark, tmp_path):
     (tmp_path / "a.csv").write_text("code,name\n001,x\n")
     (tmp_path / "b.csv").write_text("name,code\ny,002\n")
