@@ -18,7 +18,10 @@ from ledgerflow.functions.money import to_cents
 from ledgerflow.operators.dedup import first_per_key, first_per_key_in_place
 from ledgerflow.operators.location import assign_location
 from ledgerflow.operators.numbering import global_row_number
-from ledgerflow.operators.positional import number_side
+from ledgerflow.operators.positional import number_side, number_values
+
+#: Up to so many labels other than the usual one go to every task, so that labelled rows stay where they are.
+SENT_LABELS = 1_000_000
 
 # --- Bronze ---------------------------------------------------------------
 
@@ -118,7 +121,7 @@ def survivors(raw: DataFrame) -> DataFrame:
 
 def number_fraud_side(fraud: DataFrame, **numbering) -> DataFrame:
     """Card-fraud rows numbered by Time, V1..V28, Amount, Class; keeps ``fraude``."""
-    return number_side(fraud, FRAUD_ORDER, {"Class": "fraude"}, **numbering)
+    return number_values(fraud, FRAUD_ORDER, "Class", "fraude", **numbering)
 
 
 def number_marketing_side(marketing: DataFrame, **numbering) -> DataFrame:
@@ -158,23 +161,38 @@ def attach_labels(
     position, null past a side's end.  Rows are numbered by ``id_transacao`` from
     ``after + 1``; each id must occur once.
 
-    Only ids are sorted and numbered.  The sides' rows go to the first ids, as many as they are; full
-    rows with a later id get nulls where they are, and just the others are moved to their labels.
+    Only ids are sorted and numbered.  Rows up to the id at a side's end take its most frequent value where
+    they are, and just the ids of the other values are sent to them.  If these are too many, the rows up to
+    the last side's end move to their labels; later ones get nulls and never move.
     """
     types = {"fraude": T.LongType(), "emprestimo": T.StringType()}
-    sides = [side for side in (fraud_side, loan_side) if side is not None]
-    end = max([side.agg(F.max("row_num")).first()[0] or 0 for side in sides], default=0)
-    if end > after:
+    sides, ends, usual = {}, {}, {}
+    for name, side in zip(types, (fraud_side, loan_side)):
+        if side is not None:
+            end, value = side.agg(F.max("row_num"), F.mode(name, deterministic=True)).first()
+            if (end or 0) > after:
+                sides[name], ends[name], usual[name] = side, end, F.lit(value).cast(types[name])
+    if sides:
         ids = global_row_number(rows.select("id_transacao"), ["id_transacao"], tie_break=False, total=total, **numbering)
         ids = ids.select(F.col("id_transacao").alias("_id"), (F.col("row_num") + after).alias("row_num"))
-        ids = ids.where(F.col("row_num") <= end)
-        last = F.lit(ids.agg(F.max("_id")).first()[0]).cast("string")
-        labels = sides[0] if len(sides) == 1 else sides[0].join(sides[1], "row_num", "full")
-        labelled = ids.join(labels, "row_num").drop("row_num")
-        early = F.coalesce(F.col("id_transacao") <= last, F.col("id_transacao").isNull())  # null is the first id
-        first = rows.where(early)
-        first = first.join(labelled, first["id_transacao"].eqNullSafe(labelled["_id"]), "left").drop("_id")
-        rows = first.unionByName(rows.where(~early), allowMissingColumns=True)
+        last = ids.agg(*[F.max(F.when(F.col("row_num") <= end, F.col("_id"))).alias(name) for name, end in ends.items()]).first()
+        # A null id is the first one.
+        early = {c: F.coalesce(F.col("id_transacao") <= F.lit(last[c]).cast("string"), F.col("id_transacao").isNull()) for c in sides}
+        # In a struct, a label that is null differs from none.
+        others = [
+            side.where((F.col("row_num") > after) & ~F.col(c).eqNullSafe(usual[c])).select("row_num", F.struct(c).alias(f"_{c}"))
+            for c, side in sides.items()
+        ]
+        other = others[0] if len(others) == 1 else others[0].join(others[1], "row_num", "full")
+        few = sum(o.count() for o in others) <= SENT_LABELS
+        labelled = ids.join(F.broadcast(other) if few else other, "row_num").drop("row_num")
+        any_side = early[max(ends, key=ends.get)]
+        first = rows.where(any_side)
+        first = first.join(F.broadcast(labelled) if few else labelled, first["id_transacao"].eqNullSafe(labelled["_id"]), "left")
+        first = first.withColumns(
+            {c: F.when(F.col(f"_{c}").isNotNull(), F.col(f"_{c}.{c}")).when(early[c], usual[c]) for c in sides}
+        ).drop("_id", *[f"_{c}" for c in sides])
+        rows = first.unionByName(rows.where(~any_side), allowMissingColumns=True)
     return rows.withColumns({c: (F.col(c) if c in rows.columns else F.lit(None)).cast(t) for c, t in types.items()})
 
 

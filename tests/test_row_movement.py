@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from ledgerflow import schemas
 from ledgerflow.operators.dedup import first_per_key_in_place
 from ledgerflow.operators.location import assign_location
+from ledgerflow.operators.positional import number_values
 from ledgerflow.plans.erasure import erase_customers
 from ledgerflow.plans.incremental import IncrementalTable
 from ledgerflow.plans.layers import attach_labels
@@ -96,3 +97,31 @@ def test_a_small_load_leaves_most_of_the_merged_table_in_place(spark, tmp_path,
     found = {r.id_transacao: r.valor for r in table.current().collect()}
     assert "Union" in _plan(table.current(), capsys)
     assert found == {f"t{i}": 1.0 for i in range(5000)} | {None: 1.0, "t1": 2.0, "new": 2.0, "old": 3.0}
+
+
+def test_rows_with_labels_stay_where_they_are(spark, capsys):
+    rows = spark.createDataFrame([(i,) for i in ["e", "d", "b", None, "c", "f"]], "id_transacao string")
+    fraud = spark.createDataFrame([(1, 0), (2, 1), (3, 0), (4, None), (5, 0)], "row_num long, fraude long")
+    loans = spark.createDataFrame([(1, "no"), (2, "no"), (3, "yes")], "row_num long, emprestimo string")
+    labelled = attach_labels(rows, fraud, loans)
+    plan = _plan(labelled, capsys)
+    assert "BroadcastHashJoin" in plan and "id_transacao#" in plan and "hashpartitioning(coalesce(id_transacao" not in plan
+    expected = {None: (0, "no"), "b": (1, "no"), "c": (0, "yes"), "d": (None, None), "e": (0, None), "f": (None, None)}
+    assert {r.id_transacao: (r.fraude, r.emprestimo) for r in labelled.collect()} == expected
+    later = {r.id_transacao: (r.fraude, r.emprestimo) for r in attach_labels(rows, fraud, loans, after=2).collect()}
+    assert later == {None: (0, "yes"), "b": (None, None), "c": (0, None), "d": (None, None), "e": (None, None), "f": (None, None)}
+
+
+def test_many_other_labels_are_not_sent(spark, monkeypatch):
+    monkeypatch.setattr("ledgerflow.plans.layers.SENT_LABELS", 0)
+    rows = spark.createDataFrame([("b",), (None,), ("a",), ("c",)], "id_transacao string")
+    fraud = spark.createDataFrame([(1, 0), (2, 1), (3, 0)], "row_num long, fraude long")
+    assert {r.id_transacao: r.fraude for r in attach_labels(rows, fraud, None).collect()} == {None: 0, "a": 1, "b": 0, "c": None}
+
+
+def test_only_groups_with_several_values_carry_their_whole_order(spark, capsys):
+    rows = [(2.0, 1.0, 0), (2.0, None, 1), (1.0, 5.0, 0), (1.0, 4.0, 0), (None, 2.0, None), (None, 1.0, 1), (2.0, 0.5, 0)]
+    side = spark.createDataFrame(rows, "t double, v double, label long")
+    found = number_values(side, ["t", "v", "label"], "label", "valor")
+    assert [r.valor for r in found.orderBy("row_num").collect()] == [1, None, 0, 0, 1, 0, 0]
+    assert "v#" not in _plan(found, capsys)
